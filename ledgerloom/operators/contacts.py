@@ -86,14 +86,14 @@ MART_COLUMNS = (
 def select_individuals(parties: DataFrame, types: DataFrame) -> DataFrame:
     """Every version of master parties whose master type is a natural person.
 
-    The type dictionary is a handful of rows, so it is broadcast; a semi
-    join keeps each party row once even if the code were listed twice.
+    A semi join keeps each party row once even if the code were listed
+    twice; the planner broadcasts the dictionary when its size allows.
     """
     person_types = types.where(
         (F.col("src_cd") == MASTER_SOURCE) & (F.col("counterparty_type_desc") == NATURAL_PERSON)
     ).select("counterparty_type_cd")
     masters = parties.where(F.col("src_cd") == MASTER_SOURCE)
-    return masters.join(F.broadcast(person_types), "counterparty_type_cd", "left_semi").select(*PERSON_COLUMNS)
+    return masters.join(person_types, "counterparty_type_cd", "left_semi").select(*PERSON_COLUMNS)
 
 
 def contact_features(contacts: DataFrame) -> DataFrame:

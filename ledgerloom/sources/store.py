@@ -95,7 +95,7 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame, mode: str, tag: str | None,
                partition_by: list[str] | None, observe: list[Column] | None,
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, accept=None) -> DataFrame | None:
         commits = self.commits(name)
         seq = (commits[-1].seq + 1) if commits else 1
         path = f"{self._table_dir(name)}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
@@ -108,6 +108,8 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.last_metrics = dict(counter.get)
+        if accept is not None and not accept(self.last_metrics):
+            return None
         rows = self.last_metrics.get("rows")
         entry = (seq, path, mode, tag, rows, _dt.datetime.now(_dt.timezone.utc))
         record = self.spark.createDataFrame([entry], _COMMIT_SCHEMA)
@@ -117,14 +119,16 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None,
                 partition_by: list[str] | None = None, observe: list[Column] | None = None,
-                columns: list[str] | None = None) -> DataFrame:
+                columns: list[str] | None = None, accept=None) -> DataFrame | None:
         """Make ``df`` the whole table in one commit and return the committed table.
 
         ``observe`` takes aggregate columns computed while writing; their
         values, and the row count, are left in ``last_metrics``.  ``columns``
-        keeps only those columns, after observing.
+        keeps only those columns, after observing.  ``accept``, given the
+        metrics, decides whether the written version is committed; when it
+        refuses, the previous version stays the table and None is returned.
         """
-        return self._write(name, df, "replace", tag, partition_by, observe, columns)
+        return self._write(name, df, "replace", tag, partition_by, observe, columns, accept)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None,
                observe: list[Column] | None = None) -> DataFrame:
