@@ -32,7 +32,7 @@ MODEL_NULLABLE = {"bank_account": ("account_close_date",)}
 
 # Account number layout: 20 digits, the second-order ledger account in
 # places 1 to 5 and the currency code in places 6 to 8.
-ACCOUNT_NUM_PATTERN = r"^[0-9]{20}$"
+ACCOUNT_NUM_PATTERN = r"^[0-9]{20}\z"
 LEDGER_PLACES = (1, 5)
 CURRENCY_PLACES = (6, 3)
 
