@@ -33,10 +33,14 @@ def epoch_text(ts: Column) -> Column:
 
     The integer part, then a point and the microseconds without trailing
     zeros; no point for whole seconds.  1683280800.12 stays 1683280800.12.
+    Integer arithmetic on the microseconds, no decimals or regular
+    expressions, since it runs three times per change.
     """
-    exact = F.unix_micros(ts).cast("decimal(24,0)") / F.lit(1000000)
-    text = exact.cast("string")
-    return F.regexp_replace(text, r"\.?0+$", "")
+    micros = F.unix_micros(ts)
+    fraction = F.pmod(micros, F.lit(1000000))
+    seconds = ((micros - fraction) / F.lit(1000000)).cast("long")
+    digits = F.rtrim(F.lpad(fraction.cast("string"), 6, "0"), F.lit("0"))
+    return F.concat(seconds.cast("string"), F.when(fraction == 0, F.lit("")).otherwise(F.concat(F.lit("."), digits)))
 
 
 def change_hash(status: Column, created: Column, updated: Column, operation: Column,

@@ -30,8 +30,10 @@ CAPTURE_BUCKET = "hour"
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
-    """One row per ``change_lsn``; repeated deliveries are identical rows."""
-    return log.dropDuplicates(["change_lsn"])
+    """One row per ``change_lsn``.  Repeated deliveries are identical rows,
+    so a distinct over the log's columns removes them with a hash
+    aggregate (all columns are grouping keys, no per-group buffers)."""
+    return log.select(*LOG_COLUMNS).distinct()
 
 
 def with_hash(log: DataFrame) -> DataFrame:

@@ -8,13 +8,18 @@ into buckets that rise with the sort order (an hour of the capture time, a
 month of a start date):
 
 1. the window runs per (key, bucket), so a hot key spreads over many tasks;
-2. a small summary per (key, bucket) holds the bucket's edge rows or totals;
+2. a small summary per (key, bucket) holds the bucket's edge row or total,
+   read off the same window (its last or first row);
 3. a window over the summary, per key, carries values across buckets; it
    holds one row per bucket, so even the hottest key stays small there;
 4. the summary joins back on (key, bucket).
 
-The bucket must never decrease along the order.  Keys may be NULL: a NULL
-key is a group of its own, matched null-safely.
+The bucket must never decrease along the order.  Keys and buckets may be
+NULL: each is wrapped in a struct, and structs compare NULL fields as
+equal, so NULL is a group of its own while every join stays a plain
+equi-join.  The window, the summary and the join all use the same two
+struct columns, so the rows are shuffled once and the join reuses that
+partitioning; only the small summary moves again.
 """
 
 from __future__ import annotations
@@ -27,7 +32,9 @@ from pyspark.sql import functions as F
 # An ordering term: a column and whether its NULLs sort last.
 OrderTerm = tuple[Column, bool]
 
+_KEY = "_seq_key"
 _BUCKET = "_seq_bucket"
+_JOIN_KEY = "_join_key"
 
 
 def _sort_exprs(order: Sequence[OrderTerm]) -> list[Column]:
@@ -43,16 +50,40 @@ def _order_key(order: Sequence[OrderTerm]) -> Column:
     return F.struct(*parts)
 
 
+def key_struct(keys: Sequence[str]) -> Column:
+    """The key columns as one struct, equal when all fields are equal or both NULL."""
+    return F.struct(*[F.col(k) for k in keys])
+
+
 def join_on_keys(df: DataFrame, summary: DataFrame, keys: Sequence[str], cols: Sequence[str],
                  how: str = "left") -> DataFrame:
-    """Join ``summary`` (one row per key) onto ``df`` null-safely, adding ``cols``."""
-    renamed = summary.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *cols)
-    on = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    return df.join(renamed, on, how).drop(*[f"_k{i}" for i in range(len(keys))])
+    """Join ``summary`` (one row per key) onto ``df``, adding ``cols``;
+    NULL keys match NULL keys."""
+    left = df.withColumn(_JOIN_KEY, key_struct(keys))
+    right = summary.select(key_struct(keys).alias(_JOIN_KEY), *cols)
+    return left.join(right, _JOIN_KEY, how).drop(_JOIN_KEY)
+
+
+def _stage(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    return df.withColumn(_KEY, key_struct(keys)).withColumn(_BUCKET, F.struct(bucket.alias("b")))
+
+
+def _bucket_sort(order: Sequence[OrderTerm]) -> Column:
+    b = F.col(_BUCKET)["b"]
+    return b.asc_nulls_last() if order[0][1] else b.asc_nulls_first()
+
 
+def _join_back(staged: DataFrame, summary: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return staged.join(summary.select(_KEY, _BUCKET, *cols), [_KEY, _BUCKET], "left").drop(_KEY, _BUCKET)
 
-def _join_back(df: DataFrame, summary: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    return join_on_keys(df, summary, [*keys, _BUCKET], cols)
+
+def _bucket_edges(staged: DataFrame, w_in, last: bool) -> Column:
+    """True on the last (or first) row of each (key, bucket) in window order.
+
+    Taken from the same window as the per-row values, so the summary is a
+    filter of the window's output and shares its shuffle, instead of a
+    separate aggregate that would scan and shuffle the input again."""
+    return (F.lead if last else F.lag)(F.lit(1)).over(w_in).isNull()
 
 
 def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], bucket: Column,
@@ -66,22 +97,20 @@ def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], buc
     """
     previous = direction == "previous"
     payload = F.struct(*[F.col(v) for v in values])
-    bucket_last = order[0][1]
-    staged = df.withColumn(_BUCKET, bucket)
-    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*_sort_exprs(order))
-    inner = (F.lag if previous else F.lead)(payload).over(w_in)
-    staged = staged.withColumn("_seq_inner", inner)
-
-    edge = (F.max_by if previous else F.min_by)(payload, _order_key(order))
-    summary = staged.groupBy(*keys, _BUCKET).agg(edge.alias("_seq_edge"))
-    b_sort = F.col(_BUCKET).asc_nulls_last() if bucket_last else F.col(_BUCKET).asc_nulls_first()
-    w_b = Window.partitionBy(*keys).orderBy(b_sort)
-    across = (F.lag if previous else F.lead)("_seq_edge").over(w_b)
-    summary = summary.select(*keys, _BUCKET, across.alias("_seq_across"))
-
-    joined = _join_back(staged, summary, keys, ["_seq_across"])
+    staged = _stage(df, keys, bucket)
+    w_in = Window.partitionBy(_KEY, _BUCKET).orderBy(*_sort_exprs(order))
+    staged = staged.withColumns({
+        "_seq_inner": (F.lag if previous else F.lead)(payload).over(w_in),
+        "_seq_edge_row": _bucket_edges(staged, w_in, last=previous),
+        "_seq_edge": payload,
+    })
+    summary = staged.where("_seq_edge_row").select(_KEY, _BUCKET, "_seq_edge")
+    w_b = Window.partitionBy(_KEY).orderBy(_bucket_sort(order))
+    summary = summary.select(_KEY, _BUCKET, (F.lag if previous else F.lead)("_seq_edge").over(w_b).alias("_seq_across"))
+
+    joined = _join_back(staged, summary, ["_seq_across"])
     return joined.withColumn(name, F.coalesce("_seq_inner", "_seq_across")).drop(
-        "_seq_inner", "_seq_across", _BUCKET
+        "_seq_inner", "_seq_across", "_seq_edge_row", "_seq_edge"
     )
 
 
@@ -92,34 +121,51 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm],
 
     Rows tied in the whole order are taken in an arbitrary but fixed order.
     """
-    bucket_last = order[0][1]
-    staged = df.withColumn(_BUCKET, bucket).withColumn("_seq_value", value.cast("bigint"))
-    end = Window.currentRow if inclusive else -1
-    w_in = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(*_sort_exprs(order))
-        .rowsBetween(Window.unboundedPreceding, end)
-    )
-    staged = staged.withColumn("_seq_inner", F.coalesce(F.sum("_seq_value").over(w_in), F.lit(0)))
-
-    summary = staged.groupBy(*keys, _BUCKET).agg(F.sum("_seq_value").alias("_seq_total"))
-    b_sort = F.col(_BUCKET).asc_nulls_last() if bucket_last else F.col(_BUCKET).asc_nulls_first()
-    w_b = Window.partitionBy(*keys).orderBy(b_sort).rowsBetween(Window.unboundedPreceding, -1)
+    staged = _stage(df, keys, bucket).withColumn("_seq_value", value.cast("bigint"))
+    w_in = Window.partitionBy(_KEY, _BUCKET).orderBy(*_sort_exprs(order))
+    upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = staged.withColumns({
+        "_seq_upto": F.coalesce(F.sum("_seq_value").over(upto), F.lit(0)),
+        "_seq_edge_row": _bucket_edges(staged, w_in, last=True),
+    })
+    summary = staged.where("_seq_edge_row").select(_KEY, _BUCKET, F.col("_seq_upto").alias("_seq_total"))
+    w_b = Window.partitionBy(_KEY).orderBy(_bucket_sort(order)).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        *keys, _BUCKET, F.coalesce(F.sum("_seq_total").over(w_b), F.lit(0)).alias("_seq_before")
+        _KEY, _BUCKET, F.coalesce(F.sum("_seq_total").over(w_b), F.lit(0)).alias("_seq_before")
     )
-    joined = _join_back(staged, summary, keys, ["_seq_before"])
-    return joined.withColumn(name, (F.col("_seq_before") + F.col("_seq_inner")).cast("bigint")).drop(
-        "_seq_inner", "_seq_before", "_seq_value", _BUCKET
+    joined = _join_back(staged, summary, ["_seq_before"])
+    own = F.lit(0) if inclusive else F.coalesce(F.col("_seq_value"), F.lit(0))
+    return joined.withColumn(name, (F.col("_seq_before") + F.col("_seq_upto") - own).cast("bigint")).drop(
+        "_seq_upto", "_seq_before", "_seq_value", "_seq_edge_row"
+    )
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], bucket: Column,
+                value: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` over the rows of the same key that
+    come strictly before this row in ``order``; NULL for the first row."""
+    staged = _stage(df, keys, bucket).withColumn("_seq_value", value)
+    w_in = Window.partitionBy(_KEY, _BUCKET).orderBy(*_sort_exprs(order))
+    staged = staged.withColumns({
+        "_seq_inner": F.max("_seq_value").over(w_in.rowsBetween(Window.unboundedPreceding, -1)),
+        "_seq_upto": F.max("_seq_value").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_seq_edge_row": _bucket_edges(staged, w_in, last=True),
+    })
+    summary = staged.where("_seq_edge_row").select(_KEY, _BUCKET, F.col("_seq_upto").alias("_seq_top"))
+    w_b = Window.partitionBy(_KEY).orderBy(_bucket_sort(order)).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(_KEY, _BUCKET, F.max("_seq_top").over(w_b).alias("_seq_before"))
+    joined = _join_back(staged, summary, ["_seq_before"])
+    return joined.withColumn(name, F.greatest("_seq_before", "_seq_inner")).drop(
+        "_seq_inner", "_seq_before", "_seq_value", "_seq_upto", "_seq_edge_row"
     )
 
 
 def group_max_join(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the largest non-NULL ``value`` among rows of the same key.
 
-    A grouped aggregate joined back null-safely instead of a window, so the
-    aggregate combines map-side and adaptive execution can split a hot key
-    on the join.
+    A grouped aggregate joined back instead of a window, so the aggregate
+    combines map-side and adaptive execution can split a hot key on the
+    join (or broadcast the summary when it turns out small).
     """
     summary = df.groupBy(*keys).agg(F.max(value).alias(name))
     return join_on_keys(df, summary, keys, [name])
@@ -129,25 +175,3 @@ def group_count_join(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     """Add ``name``: the number of rows sharing the key, via aggregate and join."""
     summary = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     return join_on_keys(df, summary, keys, [name])
-
-
-def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], bucket: Column,
-                value: Column, name: str) -> DataFrame:
-    """Add ``name``: the largest ``value`` over the rows of the same key that
-    come strictly before this row in ``order``; NULL for the first row."""
-    bucket_last = order[0][1]
-    staged = df.withColumn(_BUCKET, bucket).withColumn("_seq_value", value)
-    w_in = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(*_sort_exprs(order))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    staged = staged.withColumn("_seq_inner", F.max("_seq_value").over(w_in))
-    summary = staged.groupBy(*keys, _BUCKET).agg(F.max("_seq_value").alias("_seq_top"))
-    b_sort = F.col(_BUCKET).asc_nulls_last() if bucket_last else F.col(_BUCKET).asc_nulls_first()
-    w_b = Window.partitionBy(*keys).orderBy(b_sort).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, _BUCKET, F.max("_seq_top").over(w_b).alias("_seq_before"))
-    joined = _join_back(staged, summary, keys, ["_seq_before"])
-    return joined.withColumn(name, F.greatest("_seq_before", "_seq_inner")).drop(
-        "_seq_inner", "_seq_before", "_seq_value", _BUCKET
-    )

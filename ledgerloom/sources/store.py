@@ -112,8 +112,10 @@ class TableStore:
             return None
         rows = self.last_metrics.get("rows")
         entry = (seq, path, mode, tag, rows, _dt.datetime.now(_dt.timezone.utc))
-        record = self.spark.createDataFrame([entry], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self._table_dir(name)}/_commits")
+        record = self.spark.range(1, numPartitions=1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(entry, _COMMIT_SCHEMA.fields)]
+        )
+        record.write.mode("append").parquet(f"{self._table_dir(name)}/_commits")
         self._known[name] = [*commits, Row(**dict(zip(_COMMIT_SCHEMA.names, entry)))]
         return self.read(name, None if partition_by else observed.schema)
 
