@@ -11,6 +11,7 @@ end dates) use the bucketed neighbour operator, bucketed by start year.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import OPEN_DATE, current_at, flag
 from ledgerloom.operators.sequence import group_count_join, group_max_join, neighbor
 
+# A step that makes a DataFrame's rows durable and cuts its lineage.
+Materialize = Callable[[DataFrame], DataFrame]
+
 # The master system, and the five systems whose contacts the mart reads.
 MASTER_SOURCE = "MDMP"
 KNOWN_SOURCES = ("MDMP", "WAYN", "RTLL", "RTLS", "CFTB")
@@ -269,13 +273,22 @@ def scored_contacts(parties: DataFrame, types: DataFrame, contacts: DataFrame, b
 
 
 def collapsed_contacts(parties: DataFrame, types: DataFrame, contacts: DataFrame, bridge: DataFrame,
-                       as_of: _dt.datetime) -> DataFrame:
-    """Scored contacts with the two main flags and ``keep``."""
-    return mark_unchanged(main_flags(scored_contacts(parties, types, contacts, bridge, as_of)))
+                       as_of: _dt.datetime, materialize: Materialize | None = None) -> DataFrame:
+    """Scored contacts with the two main flags and ``keep``.
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to
+    the flagged rows before the ordered step reads them twice."""
+    cut = materialize or (lambda df: df)
+    return mark_unchanged(cut(main_flags(scored_contacts(parties, types, contacts, bridge, as_of))))
 
 
 def phone_mart(parties: DataFrame, types: DataFrame, contacts: DataFrame, bridge: DataFrame,
-               as_of: _dt.datetime, by_number: bool = False) -> DataFrame:
-    """The versioned phone mart, end to end."""
-    collapsed = collapsed_contacts(parties, types, contacts, bridge, as_of)
-    return rebuild_validity(collapsed.where(F.col("keep") == 1), by_number)
+               as_of: _dt.datetime, by_number: bool = False, materialize: Materialize | None = None) -> DataFrame:
+    """The versioned phone mart, end to end.
+
+    Both ordered steps (collapsing, then end dates) read their input twice,
+    once per row and once for the bucket edges; ``materialize`` is applied
+    to each input so the steps before it run once."""
+    cut = materialize or (lambda df: df)
+    collapsed = collapsed_contacts(parties, types, contacts, bridge, as_of, materialize)
+    return rebuild_validity(cut(collapsed.where(F.col("keep") == 1)), by_number)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import contact_checks as checks
 from ledgerloom.operators import contacts as steps
 from ledgerloom.operators.components import clusters
-from ledgerloom.session import new_workspace, prepare
+from ledgerloom.session import materialize, new_workspace, prepare
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table
 
@@ -28,6 +28,12 @@ REPORT_DAY = _dt.date(2024, 4, 1)
 CLUSTER_MAX_CUSTOMERS = 100
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Write rows that later steps read more than once under the session's
+    shared folder, so the steps before them run once."""
+    return materialize(df, "phone_mart")
+
+
 class _Inputs:
     def __init__(self, spark: SparkSession, root: str):
         prepare(spark)
@@ -47,7 +53,8 @@ class _Inputs:
         return steps.scored_contacts(self.parties, self.types, self.contacts, self.bridge, MART_AS_OF)
 
     def mart(self, by_number: bool = False) -> DataFrame:
-        return steps.phone_mart(self.parties, self.types, self.contacts, self.bridge, MART_AS_OF, by_number)
+        return steps.phone_mart(self.parties, self.types, self.contacts, self.bridge, MART_AS_OF, by_number,
+                                materialize=_cut)
 
 
 def select_individuals(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +84,8 @@ def main_phone_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def collapse_unchanged_versions(spark: SparkSession, root: str) -> DataFrame:
     inputs = _Inputs(spark, root)
-    collapsed = steps.collapsed_contacts(inputs.parties, inputs.types, inputs.contacts, inputs.bridge, MART_AS_OF)
+    collapsed = steps.collapsed_contacts(inputs.parties, inputs.types, inputs.contacts, inputs.bridge, MART_AS_OF,
+                                         materialize=_cut)
     return collapsed.select(*steps.COLLAPSE_COLUMNS)
 
 

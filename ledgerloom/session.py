@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,3 +48,15 @@ def prepare(spark: SparkSession) -> None:
     """Settings every job needs: UTC, and a checkpoint folder for lineage cuts."""
     use_utc(spark)
     shared_root(spark)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared folder and read
+    it back: later steps that read it more than once do not recompute it,
+    and a lost executor recomputes nothing before this point.
+
+    Unlike ``DataFrame.checkpoint`` on an uncached frame, the rows are
+    computed once."""
+    path = new_workspace(df.sparkSession, f"cut-{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
