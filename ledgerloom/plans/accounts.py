@@ -18,7 +18,7 @@ from ledgerloom.functions.columns import count_where
 from ledgerloom.operators import accounts as model
 from ledgerloom.schemas import INPUTS
 from ledgerloom.session import new_workspace, prepare
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TableStore, literal_rows
 from ledgerloom.sources.tables import read_table
 
 # The day the account snapshot and its reports look at.
@@ -68,7 +68,7 @@ def load_account_model(store: TableStore, tables: dict[str, DataFrame]) -> list[
 def account_model_load(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, new_workspace(spark, "account_model"), fresh=True)
     report = load_account_model(store, _model(spark, root))
-    return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
+    return literal_rows(spark, report, LOAD_REPORT_SCHEMA)
 
 
 def dictionary_load(spark: SparkSession, root: str) -> DataFrame:

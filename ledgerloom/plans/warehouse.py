@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -31,7 +31,7 @@ from ledgerloom.operators.reports import (
     operation_totals,
     status_ratios,
 )
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TableStore, literal_rows
 
 ROW_COUNT_SCHEMA = StructType(
     [
@@ -47,52 +47,56 @@ REPORT_TABLES = ("calendar", "current_versions", "operation_totals", "daily_oper
 
 
 def refresh_reports(store: TableStore, history: DataFrame, as_of: _dt.datetime, tag: str | None = None) -> None:
-    """Rebuild the calendar from history, then replace the four reports."""
-    calendar = store.replace("calendar", calendar_dimension(history))
-    require_clean_key(calendar, ["date_key"], "calendar")
-    store.replace("current_versions", current_versions(history, as_of))
-    store.replace("operation_totals", operation_totals(history))
-    store.replace("daily_operations", daily_operations(history, calendar))
-    store.replace("status_ratios", status_ratios(history), tag=tag)
+    """Rebuild the calendar from history, then replace the four reports;
+    all five are committed together."""
+    with store.batch():
+        calendar = store.replace("calendar", calendar_dimension(history))
+        require_clean_key(calendar, ["date_key"], "calendar")
+        store.replace("current_versions", current_versions(history, as_of))
+        store.replace("operation_totals", operation_totals(history))
+        store.replace("daily_operations", daily_operations(history, calendar))
+        store.replace("status_ratios", status_ratios(history), tag=tag)
 
 
 def load_history(store: TableStore, staged: DataFrame, as_of: _dt.datetime, match: str = "any_hash",
-                 tag: str | None = None) -> dict[str, int]:
-    """Stage, delta and history steps of one refresh; returns rows per step."""
-    stage = store.replace("stage", staged)
-    counts = {"stage": store.last_metrics["rows"]}
+                 tag: str | None = None, run_no: int | None = None) -> dict[str, int]:
+    """Stage, delta and history steps of one refresh, committed together as
+    one change with the run's row counts (when ``run_no`` is given);
+    returns rows per step."""
     previous = store.read("history") if store.exists("history") else None
-    delta = store.replace("delta", detect_delta(stage, previous, as_of, match))
-    counts["delta"] = store.last_metrics["rows"]
-    history = scd2_load(previous, delta, as_of)
-    store.replace(
-        "history",
-        history,
-        tag=tag,
-        observe=[count_where(F.col("_closed")).alias("closed")],
-        columns=list(LOAD_HISTORY_COLUMNS),
-    )
-    counts["closed"] = store.last_metrics["closed"]
-    counts["opened"] = counts["delta"]
+    with store.batch():
+        stage = store.replace("stage", staged)
+        counts = {"stage": store.last_metrics["rows"]}
+        delta = store.replace("delta", detect_delta(stage, previous, as_of, match))
+        counts["delta"] = store.last_metrics["rows"]
+        history = scd2_load(previous, delta, as_of)
+        store.replace(
+            "history",
+            history,
+            tag=tag,
+            observe=[count_where(F.col("_closed")).alias("closed")],
+            columns=list(LOAD_HISTORY_COLUMNS),
+        )
+        counts["closed"] = store.last_metrics["closed"]
+        counts["opened"] = counts["delta"]
+        if run_no is not None:
+            _record_counts(store, run_no, as_of, counts)
     return counts
 
 
 def refresh_warehouse(store: TableStore, log: DataFrame, as_of: _dt.datetime, run_no: int = 1,
                       match: str = "any_hash") -> DataFrame:
     """One full pass over ``log`` at ``as_of``; returns the committed history."""
-    spark = store.spark
-    counts = load_history(store, stage_changes(log), as_of, match, tag=f"run={run_no}")
+    load_history(store, stage_changes(log), as_of, match, tag=f"run={run_no}", run_no=run_no)
     history = store.read("history")
     refresh_reports(store, history, as_of, tag=f"run={run_no}")
-    _record_counts(spark, store, run_no, as_of, counts)
     return history
 
 
-def _record_counts(spark: SparkSession, store: TableStore, run_no: int, as_of: _dt.datetime,
-                   counts: dict[str, int]) -> None:
+def _record_counts(store: TableStore, run_no: int, as_of: _dt.datetime, counts: dict[str, int]) -> None:
     rows = [(run_no, as_of.replace(tzinfo=_dt.timezone.utc), step, counts[step])
             for step in ("stage", "delta", "closed", "opened")]
-    store.append("row_counts", spark.createDataFrame(rows, ROW_COUNT_SCHEMA), tag=f"run={run_no}")
+    store.append("row_counts", literal_rows(store.spark, rows, ROW_COUNT_SCHEMA), tag=f"run={run_no}")
 
 
 def incremental_refresh(store: TableStore, log: DataFrame, cuts: Sequence[_dt.datetime],
@@ -105,15 +109,13 @@ def incremental_refresh(store: TableStore, log: DataFrame, cuts: Sequence[_dt.da
     reports.  Calling again on the same store skips the runs already
     committed, so a restart after a failed run repeats only that run.
     """
-    spark = store.spark
     staged_all = stage_changes(log)
     for run_no, cut in enumerate(cuts, start=1):
         tag = f"run={run_no}"
         last = run_no == len(cuts)
         if tag not in store.tags("history"):
             staged = staged_all if last else staged_all.where(F.col("updated_dttm") < utc_ts(cut))
-            counts = load_history(store, staged, cut, match, tag=tag)
-            _record_counts(spark, store, run_no, cut, counts)
+            load_history(store, staged, cut, match, tag=tag, run_no=run_no)
         if tag not in store.tags("status_ratios"):
             refresh_reports(store, store.read("history"), cut, tag=tag)
     return store.read("history")

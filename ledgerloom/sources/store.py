@@ -9,17 +9,22 @@ see a partial table.
 Layout under the store root::
 
     <table>/v000001-<id>/part-*.parquet     one folder per written version
-    <table>/_commits/part-*.parquet         one record per committed version
+    _commits/part-*.parquet                 one record per committed version
 
 A ``replace`` commit makes its version the whole table; an ``append``
 commit adds its version to the versions committed since the last replace.
-The store assumes one writer per table, as a scheduled warehouse has.
+Inside ``with store.batch():`` the records of every table written are kept
+back and committed together, in one write, when the block ends; if the
+block fails none of them is committed.  The store assumes one writer, as a
+scheduled warehouse has.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -28,6 +33,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 _COMMIT_SCHEMA = StructType(
     [
+        StructField("table", StringType(), False),
         StructField("seq", LongType(), False),
         StructField("path", StringType(), False),
         StructField("mode", StringType(), False),
@@ -38,6 +44,15 @@ _COMMIT_SCHEMA = StructType(
 )
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A small DataFrame of literal rows, built as one Spark expression
+    (cheaper than shipping Python objects for a handful of rows)."""
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 
@@ -45,27 +60,30 @@ class TableStore:
         """``fresh`` marks a root this run just created: it holds no tables yet."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fresh = fresh
-        self._known: dict[str, list] = {}
         self.last_metrics: dict = {}
+        self._known: dict[str, list] | None = {} if fresh else None
+        self._pending: list[tuple] | None = None
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def commits(self, name: str) -> list:
-        """The table's commit records, oldest first (a handful of small rows).
-
-        Read once per store object, then kept up to date by its own writes.
-        """
-        if name not in self._known and self.fresh:
-            self._known[name] = []
-        if name not in self._known:
+    def _log(self) -> dict[str, list]:
+        """Every table's commit records, read once per store object (a
+        handful of small rows) and then kept up to date by its own writes."""
+        if self._known is None:
+            known: dict[str, list] = {}
             try:
-                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._table_dir(name)}/_commits")
-                self._known[name] = sorted(log.collect(), key=lambda r: r.seq)
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
             except AnalysisException:
-                self._known[name] = []
-        return list(self._known[name])
+                rows = []
+            for r in sorted(rows, key=lambda r: (r.table, r.seq)):
+                known.setdefault(r.table, []).append(r)
+            self._known = known
+        return self._known
+
+    def commits(self, name: str) -> list:
+        """The table's commit records, oldest first."""
+        return list(self._log().get(name, []))
 
     def exists(self, name: str) -> bool:
         return bool(self.commits(name))
@@ -73,19 +91,15 @@ class TableStore:
     def tags(self, name: str) -> set[str]:
         return {c.tag for c in self.commits(name) if c.tag}
 
-    def _live_paths(self, name: str) -> tuple[list[str], list]:
-        commits = self.commits(name)
+    def _live_paths(self, name: str) -> list[str]:
         live: list = []
-        for c in commits:
-            if c.mode == "replace":
-                live = [c]
-            else:
-                live.append(c)
-        return [c.path for c in live], commits
+        for c in self.commits(name):
+            live = [c] if c.mode == "replace" else [*live, c]
+        return [c.path for c in live]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The committed contents of table ``name``."""
-        paths, _ = self._live_paths(name)
+        paths = self._live_paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         reader = self.spark.read
@@ -93,6 +107,26 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    @contextmanager
+    def batch(self) -> Iterator[TableStore]:
+        """Commit all tables written in the block together, in one write."""
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        before = {k: list(v) for k, v in self._log().items()}
+        try:
+            yield self
+            if self._pending:
+                literal_rows(self.spark, self._pending, _COMMIT_SCHEMA).write.mode("append").parquet(
+                    f"{self.root}/_commits"
+                )
+        except BaseException:
+            self._known = before
+            raise
+        finally:
+            self._pending = None
+
     def _write(self, name: str, df: DataFrame, mode: str, tag: str | None,
                partition_by: list[str] | None, observe: list[Column] | None,
                columns: list[str] | None = None, accept=None) -> DataFrame | None:
@@ -110,13 +144,10 @@ class TableStore:
         self.last_metrics = dict(counter.get)
         if accept is not None and not accept(self.last_metrics):
             return None
-        rows = self.last_metrics.get("rows")
-        entry = (seq, path, mode, tag, rows, _dt.datetime.now(_dt.timezone.utc))
-        record = self.spark.range(1, numPartitions=1).select(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(entry, _COMMIT_SCHEMA.fields)]
-        )
-        record.write.mode("append").parquet(f"{self._table_dir(name)}/_commits")
-        self._known[name] = [*commits, Row(**dict(zip(_COMMIT_SCHEMA.names, entry)))]
+        entry = (name, seq, path, mode, tag, self.last_metrics.get("rows"), _dt.datetime.now(_dt.timezone.utc))
+        with self.batch():
+            self._pending.append(entry)
+            self._log().setdefault(name, []).append(Row(**dict(zip(_COMMIT_SCHEMA.names, entry))))
         return self.read(name, None if partition_by else observed.schema)
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None,

@@ -15,6 +15,7 @@ from ledgerloom.plans import accounts as account_jobs
 from ledgerloom.plans import changelog, mart
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table
+from tests.compare import as_multiset
 
 
 @pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
@@ -102,3 +103,28 @@ def test_failed_write_leaves_previous_version(spark):
     with pytest.raises(Exception):
         store.replace("t", bad)
     assert store.read("t").count() == 5
+
+
+def test_incremental_refresh_resumes_after_failed_run(spark, tables, monkeypatch):
+    from ledgerloom.plans import warehouse
+
+    log = read_table(spark, tables["odd"], "account_changes")
+    cuts = changelog.INCREMENTAL_CUTS
+    root = tempfile.mkdtemp(prefix="refresh-")
+    real_load = warehouse.load_history
+
+    def failing_third_run(store, staged, as_of, match="any_hash", tag=None, run_no=None):
+        if run_no == 3:
+            raise RuntimeError("run 3 fails")
+        return real_load(store, staged, as_of, match, tag, run_no)
+
+    monkeypatch.setattr(warehouse, "load_history", failing_third_run)
+    with pytest.raises(RuntimeError):
+        warehouse.incremental_refresh(TableStore(spark, root, fresh=True), log, cuts)
+    monkeypatch.setattr(warehouse, "load_history", real_load)
+    resumed = TableStore(spark, root)
+    assert resumed.tags("history") == {"run=1", "run=2"}
+    history = warehouse.incremental_refresh(resumed, log, cuts)
+    whole = warehouse.incremental_refresh(TableStore(spark, tempfile.mkdtemp(prefix="refresh-"), fresh=True), log, cuts)
+    assert as_multiset(history.collect()) == as_multiset(whole.collect())
+    assert resumed.read("row_counts").count() == 16
