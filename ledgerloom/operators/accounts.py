@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.columns import count_where, valid_on
 from ledgerloom.operators.quality import any_null, check_constraints
 from ledgerloom.schemas import BANK_ACCOUNT, COUNTERPARTY, COUNTERPARTY_X_ACCOUNT, MODEL_COUNTERPARTY_COLUMNS
+from ledgerloom.session import materialize
 
 MASTER_SOURCE = "MDMP"
 
@@ -228,14 +229,12 @@ def consecutive_ids(ordered: DataFrame, order: Sequence[str], start: Column | in
 
     Rows are range-partitioned on the order and numbered within their
     range; the count of each range (one small row per range) gives the
-    offset added to its numbers.  The range split is checkpointed first,
+    offset added to its numbers.  The range split is written out first,
     so a recomputed task sees the same ranges.
     """
     n = partitions or ordered.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (
-        ordered.repartitionByRange(int(n), *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint()
+    ranged = materialize(
+        ordered.repartitionByRange(int(n), *order).withColumn("_range", F.spark_partition_id()), "id_ranges"
     )
     within = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -11,8 +11,8 @@ Both steps are grouped minimums, combined map-side, so a large group costs
 one partial aggregate per task, not a list of its members.  Labels only
 decrease, and the loop stops when a round changes none; each node then
 carries the smallest node id of its component.  Every round is cut from
-its lineage with a reliable checkpoint, so a lost executor recomputes at
-most one round.
+its lineage by writing its labels as a table under the session's shared
+folder, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -20,21 +20,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import materialize
+
 
 def connected_components(membership: DataFrame, node: str, group: str, max_rounds: int = 200) -> DataFrame:
     """Per node in ``membership`` (columns ``node``, ``group``): ``component``,
     the smallest node id connected to it.  Raises if ``max_rounds`` pass
     without convergence rather than returning a partial answer."""
-    edges = membership.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    edges = materialize(membership.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), "edges")
+    labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")), "labels")
     for _ in range(max_rounds):
         group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         offered = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("offer"))
-        updated = (
+        updated = materialize(
             labels.join(offered, "n", "left")
             .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("changed"))
-            .checkpoint()
+                    (F.col("offer") < F.col("label")).alias("changed")),
+            "labels",
         )
         stable = updated.where(F.col("changed")).isEmpty()
         labels = updated.select("n", "label")

@@ -18,7 +18,6 @@ from ledgerloom.operators.changes import (
     HISTORY_COLUMNS,
     distinct_changes,
     event_time_history as build_event_time_history,
-    latest_state,
     rejected_changes,
 )
 from ledgerloom.operators.history import (

@@ -12,6 +12,7 @@ runs the job; it is never replaced by a machine-local folder.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +26,21 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints, from the session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for tables and checkpoints, from the session.
+
+    A cluster session must name it in ``spark.checkpoint.dir``.  Only a
+    local session (one machine, so every executor sees its disk) that names
+    none gets a fresh temporary folder of its own."""
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="ledgerloom-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
