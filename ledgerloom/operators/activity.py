@@ -27,7 +27,7 @@ from ledgerloom.operators.changes import (
     with_previous,
     with_running_count,
 )
-from ledgerloom.operators.sequence import running_max
+from ledgerloom.operators.sequence import running_max, running_sum
 
 # The statuses the account source writes, spelled exactly.
 KNOWN_STATUSES = ("opened", "blocked", "arrested", "reserved", "closed")
@@ -139,44 +139,66 @@ def change_interval_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99), accura
     )
 
 
-def late_changes(log: DataFrame, bucket: str = "hour") -> DataFrame:
+def late_changes(log: DataFrame, bucket: str = "minute") -> DataFrame:
     """Changes that arrived after a later-captured change of their account.
 
-    The latest capture time among earlier arrivals comes from a running
-    maximum in arrival order.  The overtaking changes of a late change lie
-    between its capture time and that maximum, so they are found by an
-    equi-join on (account, time bucket) over just that span, not by
-    comparing all pairs of an account's changes.
+    A running maximum of capture times in arrival order finds the late
+    changes, and also gives the largest lead: the latest capture time
+    among earlier arrivals.  Counting the overtaking changes is split by
+    capture-time bucket (a minute by default), so no late change is paired
+    with more than one bucket's changes:
+
+    * in the late change's own bucket, the changes captured after it that
+      arrived before it are paired directly;
+    * in each later bucket up to the running maximum, every change
+      captured there is later, so only those that arrived before it count:
+      a running count, in arrival order, of the bucket's changes up to the
+      late change's position.
     """
+    unit = F.expr(f"INTERVAL 1 {bucket.upper()}")
     changes = distinct_changes(log).where(F.col("updated_dttm").isNotNull()).select(
-        "id", "updated_dttm", "change_lsn"
+        "id", "updated_dttm", "change_lsn", F.date_trunc(bucket, "updated_dttm").alias("_b")
     )
     arrivals = [(F.col("change_lsn"), False)]
     ranked = running_max(changes, ["id"], arrivals, F.shiftright("change_lsn", LSN_BUCKET_SHIFT),
                          F.col("updated_dttm"), "_prior_max")
     late = ranked.where(F.col("_prior_max") > F.col("updated_dttm"))
-    probes = late.select(
-        "id", "change_lsn", "updated_dttm", "_prior_max",
-        F.explode(
-            F.sequence(
-                F.date_trunc(bucket, "updated_dttm"),
-                F.date_trunc(bucket, "_prior_max"),
-                F.expr(f"INTERVAL 1 {bucket.upper()}"),
-            )
-        ).alias("_b"),
-    )
+
     others = changes.select(
-        F.col("id").alias("o_id"), F.col("change_lsn").alias("o_lsn"), F.col("updated_dttm").alias("o_upd"),
-        F.date_trunc(bucket, "updated_dttm").alias("o_b"),
+        F.col("id").alias("o_id"), F.col("change_lsn").alias("o_lsn"),
+        F.col("updated_dttm").alias("o_upd"), F.col("_b").alias("o_b"),
     )
-    pairs = probes.join(
-        others,
-        (probes["id"] == others["o_id"]) & (probes["_b"] == others["o_b"])
-        & (others["o_lsn"] < probes["change_lsn"]) & (others["o_upd"] > probes["updated_dttm"]),
+    same_bucket = (
+        late.join(
+            others,
+            (late["id"] == others["o_id"]) & (late["_b"] == others["o_b"])
+            & (others["o_lsn"] < late["change_lsn"]) & (others["o_upd"] > late["updated_dttm"]),
+        )
+        .groupBy("change_lsn").agg(F.count(F.lit(1)).alias("_same"))
+    )
+
+    first, last = F.col("_b") + unit, F.date_trunc(bucket, "_prior_max")
+    spanned = F.when(first <= last, F.sequence(first, last, unit)).otherwise(F.array().cast("array<timestamp>"))
+    probes = late.select("id", "change_lsn", F.explode(spanned).alias("_b"))
+    events = probes.select("id", "_b", "change_lsn", F.lit(1).alias("_probe")).unionByName(
+        changes.select("id", "_b", "change_lsn", F.lit(0).alias("_probe"))
     )
-    return pairs.groupBy("change_lsn", "id", "updated_dttm").agg(
-        F.count(F.lit(1)).alias("overtaken_by"),
-        F.max(seconds_between(F.col("o_upd"), F.col("updated_dttm"))).alias("max_lead_seconds"),
+    counted = running_sum(
+        events, ["id", "_b"], [(F.col("change_lsn"), False), (F.col("_probe"), False)],
+        F.shiftright("change_lsn", LSN_BUCKET_SHIFT), (F.col("_probe") == 0).cast("int"), "_earlier",
+    )
+    later_buckets = (
+        counted.where(F.col("_probe") == 1)
+        .groupBy("change_lsn").agg(F.sum("_earlier").alias("_later"))
+    )
+
+    with_counts = late.join(same_bucket, "change_lsn", "left").join(later_buckets, "change_lsn", "left")
+    return with_counts.select(
+        "change_lsn",
+        "id",
+        "updated_dttm",
+        (F.coalesce("_same", F.lit(0)) + F.coalesce("_later", F.lit(0))).cast("bigint").alias("overtaken_by"),
+        seconds_between(F.col("_prior_max"), F.col("updated_dttm")).cast("double").alias("max_lead_seconds"),
     )
 
 
