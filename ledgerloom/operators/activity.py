@@ -139,25 +139,33 @@ def change_interval_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99), accura
     )
 
 
-def late_changes(log: DataFrame, bucket: str = "minute") -> DataFrame:
+def _spanned(first: Column, last: Column, unit: str) -> Column:
+    """Every ``unit`` start from ``first`` to ``last``, or none when first > last."""
+    step = F.expr(f"INTERVAL 1 {unit.upper()}")
+    return F.when(first <= last, F.sequence(first, last, step)).otherwise(F.array().cast("array<timestamp>"))
+
+
+def late_changes(log: DataFrame) -> DataFrame:
     """Changes that arrived after a later-captured change of their account.
 
     A running maximum of capture times in arrival order finds the late
     changes, and also gives the largest lead: the latest capture time
     among earlier arrivals.  Counting the overtaking changes is split by
-    capture-time bucket (a minute by default), so no late change is paired
-    with more than one bucket's changes:
+    capture time, so no late change is paired with more than one minute's
+    changes of its account:
 
-    * in the late change's own bucket, the changes captured after it that
+    * in the late change's own minute, the changes captured after it that
       arrived before it are paired directly;
-    * in each later bucket up to the running maximum, every change
-      captured there is later, so only those that arrived before it count:
-      a running count, in arrival order, of the bucket's changes up to the
-      late change's position.
+    * in each later minute of its hour, and each later hour up to the
+      running maximum, every change captured there is later, so only
+      those that arrived before it count: a running count, in arrival
+      order, of that minute's or hour's changes up to the late change.
+
+    A late change thus probes at most 59 minutes plus the hours it spans.
     """
-    unit = F.expr(f"INTERVAL 1 {bucket.upper()}")
+    minute, hour = F.date_trunc("minute", "updated_dttm"), F.date_trunc("hour", "updated_dttm")
     changes = distinct_changes(log).where(F.col("updated_dttm").isNotNull()).select(
-        "id", "updated_dttm", "change_lsn", F.date_trunc(bucket, "updated_dttm").alias("_b")
+        "id", "updated_dttm", "change_lsn", minute.alias("_m"), hour.alias("_h")
     )
     arrivals = [(F.col("change_lsn"), False)]
     ranked = running_max(changes, ["id"], arrivals, F.shiftright("change_lsn", LSN_BUCKET_SHIFT),
@@ -166,25 +174,33 @@ def late_changes(log: DataFrame, bucket: str = "minute") -> DataFrame:
 
     others = changes.select(
         F.col("id").alias("o_id"), F.col("change_lsn").alias("o_lsn"),
-        F.col("updated_dttm").alias("o_upd"), F.col("_b").alias("o_b"),
+        F.col("updated_dttm").alias("o_upd"), F.col("_m").alias("o_m"),
     )
-    same_bucket = (
+    same_minute = (
         late.join(
             others,
-            (late["id"] == others["o_id"]) & (late["_b"] == others["o_b"])
+            (late["id"] == others["o_id"]) & (late["_m"] == others["o_m"])
             & (others["o_lsn"] < late["change_lsn"]) & (others["o_upd"] > late["updated_dttm"]),
         )
         .groupBy("change_lsn").agg(F.count(F.lit(1)).alias("_same"))
     )
 
-    first, last = F.col("_b") + unit, F.date_trunc(bucket, "_prior_max")
-    spanned = F.when(first <= last, F.sequence(first, last, unit)).otherwise(F.array().cast("array<timestamp>"))
-    probes = late.select("id", "change_lsn", F.explode(spanned).alias("_b"))
-    events = probes.select("id", "_b", "change_lsn", F.lit(1).alias("_probe")).unionByName(
-        changes.select("id", "_b", "change_lsn", F.lit(0).alias("_probe"))
+    last_minute = F.least(F.col("_h") + F.expr("INTERVAL 59 MINUTES"), F.date_trunc("minute", "_prior_max"))
+    minute_probes = late.select(
+        "id", "change_lsn", F.lit("m").alias("_level"),
+        F.explode(_spanned(F.col("_m") + F.expr("INTERVAL 1 MINUTE"), last_minute, "minute")).alias("_b"),
+    )
+    hour_probes = late.select(
+        "id", "change_lsn", F.lit("h").alias("_level"),
+        F.explode(_spanned(F.col("_h") + F.expr("INTERVAL 1 HOUR"), F.date_trunc("hour", "_prior_max"), "hour")).alias("_b"),
     )
+    probes = minute_probes.unionByName(hour_probes).withColumn("_probe", F.lit(1))
+    arrived = changes.select("id", "change_lsn", F.lit("m").alias("_level"), F.col("_m").alias("_b")).unionByName(
+        changes.select("id", "change_lsn", F.lit("h").alias("_level"), F.col("_h").alias("_b"))
+    ).withColumn("_probe", F.lit(0))
     counted = running_sum(
-        events, ["id", "_b"], [(F.col("change_lsn"), False), (F.col("_probe"), False)],
+        probes.unionByName(arrived), ["id", "_level", "_b"],
+        [(F.col("change_lsn"), False), (F.col("_probe"), False)],
         F.shiftright("change_lsn", LSN_BUCKET_SHIFT), (F.col("_probe") == 0).cast("int"), "_earlier",
     )
     later_buckets = (
@@ -192,7 +208,7 @@ def late_changes(log: DataFrame, bucket: str = "minute") -> DataFrame:
         .groupBy("change_lsn").agg(F.sum("_earlier").alias("_later"))
     )
 
-    with_counts = late.join(same_bucket, "change_lsn", "left").join(later_buckets, "change_lsn", "left")
+    with_counts = late.join(same_minute, "change_lsn", "left").join(later_buckets, "change_lsn", "left")
     return with_counts.select(
         "change_lsn",
         "id",
