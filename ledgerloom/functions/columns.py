@@ -123,3 +123,8 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def flag(cond: Column) -> Column:
     """1 when ``cond`` is true, else 0 (NULL included)."""
     return F.when(cond, 1).otherwise(0)
+
+
+def key_bucket(key: Column, buckets: int) -> Column:
+    """A stable hash bucket 0..buckets-1 of a key, for bucketed tables."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

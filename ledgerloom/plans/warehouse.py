@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType, TimestampType
 
-from ledgerloom.functions.columns import count_where, utc_ts
+from ledgerloom.functions.columns import count_where, key_bucket, utc_ts
 from ledgerloom.operators.history import (
     LOAD_HISTORY_COLUMNS,
     calendar_dimension,
@@ -42,8 +42,11 @@ ROW_COUNT_SCHEMA = StructType(
     ]
 )
 
-# The tables a refresh replaces after committing the history, in order.
-REPORT_TABLES = ("calendar", "current_versions", "operation_totals", "daily_operations", "status_ratios")
+# History is bucketed by a hash of the account id, so a load rewrites only
+# the buckets its delta touches.  Size it so one bucket of the full history
+# is a few hundred megabytes.
+HISTORY_BUCKETS = 64
+HISTORY_BUCKET_COL = "_id_bucket"
 
 
 def refresh_reports(store: TableStore, history: DataFrame, as_of: _dt.datetime, tag: str | None = None) -> None:
@@ -59,24 +62,34 @@ def refresh_reports(store: TableStore, history: DataFrame, as_of: _dt.datetime,
 
 
 def load_history(store: TableStore, staged: DataFrame, as_of: _dt.datetime, match: str = "any_hash",
-                 tag: str | None = None, run_no: int | None = None) -> dict[str, int]:
+                 tag: str | None = None, run_no: int | None = None, buckets: int = HISTORY_BUCKETS) -> dict[str, int]:
     """Stage, delta and history steps of one refresh, committed together as
     one change with the run's row counts (when ``run_no`` is given);
-    returns rows per step."""
+    returns rows per step.
+
+    The delta test reads the whole history, but only the history buckets
+    holding an id of the delta are rewritten: their rows are closed where
+    needed and the delta appended, and every other bucket is kept as is."""
     previous = store.read("history") if store.exists("history") else None
+    bucket = key_bucket(F.col("id"), buckets)
     with store.batch():
         stage = store.replace("stage", staged)
         counts = {"stage": store.last_metrics["rows"]}
         delta = store.replace("delta", detect_delta(stage, previous, as_of, match))
         counts["delta"] = store.last_metrics["rows"]
-        history = scd2_load(previous, delta, as_of)
-        store.replace(
-            "history",
-            history,
-            tag=tag,
-            observe=[count_where(F.col("_closed")).alias("closed")],
-            columns=list(LOAD_HISTORY_COLUMNS),
-        )
+        write = {
+            "tag": tag,
+            "observe": [count_where(F.col("_closed")).alias("closed")],
+            "columns": [*LOAD_HISTORY_COLUMNS, HISTORY_BUCKET_COL],
+        }
+        if previous is None:
+            history = scd2_load(None, delta, as_of).withColumn(HISTORY_BUCKET_COL, bucket)
+            store.replace("history", history, bucket_col=HISTORY_BUCKET_COL, **write)
+        else:
+            touched = [r[0] for r in delta.select(bucket.alias("b")).distinct().collect()]
+            prior = store.read("history", buckets=touched)
+            history = scd2_load(prior, delta, as_of).withColumn(HISTORY_BUCKET_COL, bucket)
+            store.patch("history", history, HISTORY_BUCKET_COL, **write)
         counts["closed"] = store.last_metrics["closed"]
         counts["opened"] = counts["delta"]
         if run_no is not None:

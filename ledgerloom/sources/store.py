@@ -13,6 +13,13 @@ Layout under the store root::
 
 A ``replace`` commit makes its version the whole table; an ``append``
 commit adds its version to the versions committed since the last replace.
+
+A bucketed table is written partitioned by a bucket column (a hash of its
+key).  A ``patch`` commit replaces only the buckets it wrote; every other
+bucket stays in the version folder that last wrote it.  So a load that
+touches a few keys rewrites a few buckets, not the whole table, and each
+reader still sees one consistent set of bucket folders.
+
 Inside ``with store.batch():`` the records of every table written are kept
 back and committed together, in one write, when the block ends; if the
 block fails none of them is committed.  The store assumes one writer, as a
@@ -22,6 +29,7 @@ scheduled warehouse has.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -40,6 +48,9 @@ _COMMIT_SCHEMA = StructType(
         StructField("tag", StringType(), True),
         StructField("rows", LongType(), True),
         StructField("committed_at", TimestampType(), False),
+        StructField("bucket_col", StringType(), True),
+        StructField("buckets", StringType(), True),
+        StructField("schema_json", StringType(), True),
     ]
 )
 
@@ -91,17 +102,32 @@ class TableStore:
     def tags(self, name: str) -> set[str]:
         return {c.tag for c in self.commits(name) if c.tag}
 
-    def _live_paths(self, name: str) -> list[str]:
-        live: list = []
-        for c in self.commits(name):
-            live = [c] if c.mode == "replace" else [*live, c]
-        return [c.path for c in live]
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The committed contents of table ``name``."""
-        paths = self._live_paths(name)
-        if not paths:
+    def _live_paths(self, name: str, buckets: Sequence[int] | None = None) -> list[str]:
+        commits = self.commits(name)
+        if commits and commits[-1].bucket_col:
+            live: dict[int, str] = {}
+            for c in commits:
+                written = {int(b): f"{c.path}/{c.bucket_col}={b}" for b in (c.buckets or "").split(",") if b}
+                live = written if c.mode == "replace" else {**live, **written}
+            wanted = live if buckets is None else {b: live[b] for b in buckets if b in live}
+            return [wanted[b] for b in sorted(wanted)]
+        plain: list = []
+        for c in commits:
+            plain = [c] if c.mode == "replace" else [*plain, c]
+        return [c.path for c in plain]
+
+    def read(self, name: str, schema: StructType | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The committed contents of table ``name``; for a bucketed table,
+        optionally only ``buckets`` (the bucket column itself is not stored
+        in the files)."""
+        commits = self.commits(name)
+        if not commits:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        if schema is None and commits[-1].schema_json:
+            schema = StructType.fromJson(json.loads(commits[-1].schema_json))
+        paths = self._live_paths(name, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -128,31 +154,37 @@ class TableStore:
             self._pending = None
 
     def _write(self, name: str, df: DataFrame, mode: str, tag: str | None,
-               partition_by: list[str] | None, observe: list[Column] | None,
-               columns: list[str] | None = None, accept=None) -> DataFrame | None:
+               observe: list[Column] | None, columns: list[str] | None = None, accept=None,
+               bucket_col: str | None = None) -> DataFrame | None:
         commits = self.commits(name)
         seq = (commits[-1].seq + 1) if commits else 1
         path = f"{self._table_dir(name)}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
         counter = Observation(f"rows_{name}_{seq}_{uuid.uuid4().hex[:6]}")
-        observed = df.observe(counter, F.count(F.lit(1)).alias("rows"), *(observe or []))
+        metrics = [F.count(F.lit(1)).alias("rows"), *(observe or [])]
+        if bucket_col:
+            metrics.append(F.array_sort(F.collect_set(bucket_col)).alias("_buckets"))
+        observed = df.observe(counter, *metrics)
         if columns:
             observed = observed.select(*columns)
         writer = observed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        if bucket_col:
+            writer = writer.partitionBy(bucket_col)
         writer.parquet(path)
         self.last_metrics = dict(counter.get)
         if accept is not None and not accept(self.last_metrics):
             return None
-        entry = (name, seq, path, mode, tag, self.last_metrics.get("rows"), _dt.datetime.now(_dt.timezone.utc))
+        stored = StructType([f for f in observed.schema.fields if f.name != bucket_col])
+        buckets = ",".join(str(b) for b in self.last_metrics.pop("_buckets", [])) if bucket_col else None
+        entry = (name, seq, path, mode, tag, self.last_metrics.get("rows"), _dt.datetime.now(_dt.timezone.utc),
+                 bucket_col, buckets, stored.json())
         with self.batch():
             self._pending.append(entry)
             self._log().setdefault(name, []).append(Row(**dict(zip(_COMMIT_SCHEMA.names, entry))))
-        return self.read(name, None if partition_by else observed.schema)
+        return self.read(name, stored)
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None,
-                partition_by: list[str] | None = None, observe: list[Column] | None = None,
-                columns: list[str] | None = None, accept=None) -> DataFrame | None:
+                observe: list[Column] | None = None, columns: list[str] | None = None, accept=None,
+                bucket_col: str | None = None) -> DataFrame | None:
         """Make ``df`` the whole table in one commit and return the committed table.
 
         ``observe`` takes aggregate columns computed while writing; their
@@ -160,13 +192,21 @@ class TableStore:
         keeps only those columns, after observing.  ``accept``, given the
         metrics, decides whether the written version is committed; when it
         refuses, the previous version stays the table and None is returned.
+        ``bucket_col`` writes the table bucketed by that column.
         """
-        return self._write(name, df, "replace", tag, partition_by, observe, columns, accept)
+        return self._write(name, df, "replace", tag, observe, columns, accept, bucket_col)
+
+    def patch(self, name: str, df: DataFrame, bucket_col: str, tag: str | None = None,
+              observe: list[Column] | None = None, columns: list[str] | None = None) -> DataFrame:
+        """Replace, in one commit, the buckets of a bucketed table that ``df``
+        has rows for; ``df`` holds their whole new contents.  Returns the
+        whole committed table."""
+        return self._write(name, df, "patch", tag, observe, columns, None, bucket_col)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None,
                observe: list[Column] | None = None) -> DataFrame:
         """Add ``df`` to the table in one commit and return the whole committed table."""
-        return self._write(name, df, "append", tag, None, observe)
+        return self._write(name, df, "append", tag, observe)
 
     def row_count(self, name: str) -> int | None:
         """Rows written by the table's latest commit, counted while writing."""
