@@ -14,7 +14,8 @@ running it again changes nothing.
 * The current source state is merged per batch (latest change in event
   order wins), so late and repeated changes are harmless.
 * The event-time history re-chains every version of the ids a batch
-  touches, so a late change lands in order and its neighbours' ends move.
+  touches, so a late change lands in order and its neighbours' ends move;
+  only the history buckets holding those ids are rewritten.
 * The load-time history applies the scheduled warehouse's load once per
   batch, matching on the (id, hash) pair since a batch may split a
   transaction.
@@ -31,12 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.columns import count_where, utc_day
-from ledgerloom.operators.changes import HISTORY_COLUMNS, event_time_history, orderable_changes
+from ledgerloom.functions.columns import count_where, key_bucket, utc_day
+from ledgerloom.operators.changes import HISTORY_COLUMNS, LOG_COLUMNS, event_time_history, orderable_changes
 from ledgerloom.operators.history import calendar_dimension, stage_changes
 from ledgerloom.operators.merge import merge_changes
 from ledgerloom.operators.reports import daily_operations, operation_totals
-from ledgerloom.plans.warehouse import load_history, refresh_reports
+from ledgerloom.plans.warehouse import HISTORY_BUCKET_COL, HISTORY_BUCKETS, load_history, refresh_reports
 from ledgerloom.sources.store import TableStore
 
 # How often a continuously running job picks up new log files.
@@ -115,18 +116,24 @@ def start_current_state(log_stream: DataFrame, store: TableStore, checkpoint: st
     return _start(log_stream.writeStream.foreachBatch(merge), checkpoint, once, "current_state")
 
 
-def rechain(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Event-time history after adding ``batch``: the touched ids' versions
-    are rebuilt from their changes plus the batch; the rest stays as is."""
-    if history is None:
-        return event_time_history(batch).select(*HISTORY_COLUMNS)
-    touched = orderable_changes(batch).select("id").distinct()
-    untouched = history.join(touched, "id", "left_anti")
-    known = history.join(touched, "id", "left_semi").select(
-        "id", "status_nm", "create_dttm", "update_dttm", "operation_type", "updated_dttm", "change_lsn"
-    )
-    rebuilt = event_time_history(known.unionByName(batch.select(*known.columns)))
-    return untouched.select(*HISTORY_COLUMNS).unionByName(rebuilt.select(*HISTORY_COLUMNS))
+def rechain(store: TableStore, batch: DataFrame, tag: str, buckets: int = HISTORY_BUCKETS) -> None:
+    """Commit the event-time history after adding ``batch``.
+
+    History is bucketed by account id.  Only the buckets holding an id of
+    the batch are rebuilt, from their committed changes plus the batch,
+    and every version of those ids is chained again; the other buckets
+    stay as they are."""
+    bucket = key_bucket(F.col("id"), buckets)
+    if not store.exists("history"):
+        rebuilt = event_time_history(batch)
+        store.replace("history", rebuilt.select(*HISTORY_COLUMNS).withColumn(HISTORY_BUCKET_COL, bucket),
+                      tag=tag, bucket_col=HISTORY_BUCKET_COL)
+        return
+    touched = [r[0] for r in orderable_changes(batch).select(bucket.alias("b")).distinct().collect()]
+    known = store.read("history", buckets=touched).select(*LOG_COLUMNS)
+    rebuilt = event_time_history(known.unionByName(batch.select(*LOG_COLUMNS)))
+    store.patch("history", rebuilt.select(*HISTORY_COLUMNS).withColumn(HISTORY_BUCKET_COL, bucket),
+                HISTORY_BUCKET_COL, tag=tag)
 
 
 def start_history_refresh(log_stream: DataFrame, store: TableStore, checkpoint: str,
@@ -136,8 +143,7 @@ def start_history_refresh(log_stream: DataFrame, store: TableStore, checkpoint:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
         if tag not in store.tags("history"):
-            previous = store.read("history") if store.exists("history") else None
-            store.replace("history", rechain(previous, batch), tag=tag)
+            rechain(store, batch, tag)
         history = store.read("history")
         store.replace("operation_totals", operation_totals(history), tag=tag)
         calendar = calendar_dimension(history, "updated_dttm")
