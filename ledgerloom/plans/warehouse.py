@@ -43,9 +43,11 @@ ROW_COUNT_SCHEMA = StructType(
 )
 
 # History is bucketed by a hash of the account id, so a load rewrites only
-# the buckets its delta touches.  Size it so one bucket of the full history
-# is a few hundred megabytes.
-HISTORY_BUCKETS = 64
+# the buckets its delta touches.  Each bucket is one folder per version,
+# written by every task that holds its rows; size the count so a bucket of
+# the full history is a few gigabytes (thousands of buckets for a history
+# of tens of terabytes).  The default suits small histories.
+HISTORY_BUCKETS = 16
 HISTORY_BUCKET_COL = "_id_bucket"
 
 
