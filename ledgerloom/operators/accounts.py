@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.columns import count_where, valid_on
 from ledgerloom.operators.quality import any_null, check_constraints
+from ledgerloom.operators.sequence import running_max, running_sum
 from ledgerloom.schemas import BANK_ACCOUNT, COUNTERPARTY, COUNTERPARTY_X_ACCOUNT, MODEL_COUNTERPARTY_COLUMNS
 from ledgerloom.session import materialize
 
@@ -260,3 +261,27 @@ def new_account_ids(accounts: DataFrame, id_map: DataFrame | None, start: int) -
     if id_map is not None:
         numbers = numbers.join(id_map.select("account_num"), "account_num", "left_anti")
     return consecutive_ids(numbers, ["_first_open", "account_num"], start).select("account_num", "id")
+
+
+def owner_periods(links: DataFrame) -> DataFrame:
+    """Per account and owner, the maximal periods of ownership: live
+    (not deleted), non-empty link versions of the same owner that overlap
+    or meet end to start are merged into one [owned_from, owned_to).
+
+    Gaps and islands in two running passes per (account, owner): a version
+    starts a new period when it begins after every earlier version ended;
+    the running count of such starts numbers the periods.  Both passes use
+    the bucketed ordered operators (bucketed by start year)."""
+    keys = ["account_num", "counterparty_rk"]
+    versions = (
+        links.where(~F.col("deleted_flg") & (F.col("effective_from_date") < F.col("effective_to_date")))
+        .select(*keys, F.col("effective_from_date").alias("_from"), F.col("effective_to_date").alias("_to"))
+        .distinct()
+    )
+    order = [(F.col("_from"), False), (F.col("_to"), False)]
+    ended = running_max(versions, keys, order, F.year("_from"), F.col("_to"), "_ended")
+    starts = (F.col("_ended").isNull() | (F.col("_from") > F.col("_ended"))).cast("int")
+    numbered = running_sum(ended, keys, order, F.year("_from"), starts, "_period", inclusive=True)
+    return numbered.groupBy(*keys, "_period").agg(
+        F.min("_from").alias("owned_from"), F.max("_to").alias("owned_to")
+    ).drop("_period")

@@ -137,3 +137,8 @@ def assign_ids(store: TableStore, accounts: DataFrame, log: DataFrame) -> DataFr
 def assign_account_ids(spark: SparkSession, root: str) -> DataFrame:
     accounts, log = _read(spark, root, "bank_account", "account_changes")
     return assign_ids(TableStore(spark, new_workspace(spark, "account_ids"), fresh=True), accounts, log)
+
+
+def account_owner_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who owned each account when: merged ownership periods per account and owner."""
+    return model.owner_periods(*_read(spark, root, "counterparty_x_account"))
