@@ -88,6 +88,7 @@ def load_history(store: TableStore, staged: DataFrame, as_of: _dt.datetime, matc
             history = scd2_load(None, delta, as_of).withColumn(HISTORY_BUCKET_COL, bucket)
             store.replace("history", history, bucket_col=HISTORY_BUCKET_COL, **write)
         else:
+            # The bucket numbers the delta touches: at most ``buckets`` values.
             touched = [r[0] for r in delta.select(bucket.alias("b")).distinct().collect()]
             prior = store.read("history", buckets=touched)
             history = scd2_load(prior, delta, as_of).withColumn(HISTORY_BUCKET_COL, bucket)

@@ -129,6 +129,7 @@ def rechain(store: TableStore, batch: DataFrame, tag: str, buckets: int = HISTOR
         store.replace("history", rebuilt.select(*HISTORY_COLUMNS).withColumn(HISTORY_BUCKET_COL, bucket),
                       tag=tag, bucket_col=HISTORY_BUCKET_COL)
         return
+    # The bucket numbers the batch touches: at most ``buckets`` values.
     touched = [r[0] for r in orderable_changes(batch).select(bucket.alias("b")).distinct().collect()]
     known = store.read("history", buckets=touched).select(*LOG_COLUMNS)
     rebuilt = event_time_history(known.unionByName(batch.select(*LOG_COLUMNS)))
