@@ -35,3 +35,20 @@ def test_plan_has_no_python_udf_or_pairing(spark, tables, job):
         df.explain(mode="formatted")
     plan = out.getvalue()
     assert not [op for op in FORBIDDEN if op in plan], plan[:2000]
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_filters_and_columns_reach_the_scan(spark, tables):
+    persons = _plan(mart.select_individuals(spark, tables["sf0.001"]))
+    assert "EqualTo(src_cd,MDMP)" in persons
+    assert "counterparty_name" not in persons.split("ReadSchema:")[1].splitlines()[0]
+    counts = _plan(accounts.branch_currency_account_counts(spark, tables["sf0.001"]))
+    assert "LessThanOrEqual(effective_from_date,2023-07-01)" in counts
+    read = counts.split("ReadSchema:")[1].splitlines()[0]
+    assert "account_type" not in read and "processed_dttm" not in read
