@@ -24,6 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.text_stats import FEATURES, features
+from ledgerloom.llm.words import pieces
+
 
 @dataclass
 class AdditiveModel:
@@ -77,15 +80,15 @@ def _tree(g: np.ndarray, h: np.ndarray, leaves: int) -> np.ndarray:
     return out
 
 
-def fit(rows: np.ndarray, label: np.ndarray, features: Sequence[str], bins: int = 48, wide: int = 8,
+def fit(rows: np.ndarray, label: np.ndarray, names: Sequence[str] = FEATURES, bins: int = 48, wide: int = 8,
         rounds: int = 120, pair_rounds: int = 40, pairs: int = 8, rate: float = 0.15) -> AdditiveModel:
     """Learn from ``rows`` (one column per feature) and 0/1 labels.  Without
     rows of both labels every score is the share of ones (0.5 without rows)."""
-    rows = np.nan_to_num(np.asarray(rows, dtype=float).reshape(-1, len(features)))
+    rows = np.nan_to_num(np.asarray(rows, dtype=float).reshape(-1, len(names)))
     label = np.asarray(label, dtype=float)
     share = np.clip(label.mean() if len(label) else 0.5, 1e-3, 1 - 1e-3)
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) if len(c) else np.zeros(0) for c in rows.T]
-    model = AdditiveModel(tuple(features), edges, [np.zeros(len(e) + 1) for e in edges], float(np.log(share / (1 - share))))
+    model = AdditiveModel(tuple(names), edges, [np.zeros(len(e) + 1) for e in edges], float(np.log(share / (1 - share))))
     model.coarse = [np.arange(len(e) + 1) * wide // (len(e) + 1) for e in edges]
     if len(np.unique(label)) < 2:
         return model
@@ -123,24 +126,41 @@ def fit(rows: np.ndarray, label: np.ndarray, features: Sequence[str], bins: int
     return model
 
 
-def labelled_sample(stats: DataFrame, labels: DataFrame, label: str, features: Sequence[str], max_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``max_rows`` rows with a label, chosen by a hash of their id."""
-    marked = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
-    rows = (
-        stats.join(marked, F.col("doc_id") == F.col("_id")).orderBy(F.xxhash64("doc_id"), "doc_id", "_label", *features)
-        .select(*[F.col(c).cast("double") for c in features], F.col("_label").cast("double")).limit(max_rows).toPandas()
-    )
-    return rows[list(features)].to_numpy(dtype=float).reshape(-1, len(features)), rows["_label"].to_numpy(dtype=float)
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and 0/1 labels of at most ``max_rows`` documents, chosen by a
+    hash of their id.  Null labels are left out."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col(label)]
+    chosen = labels.where(F.col(label).isNotNull()).orderBy(*order).limit(max_rows).select("doc_id", F.col(label).cast("double").alias("_label"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(max_rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            rows = features(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(rows.tolist(), pa.list_(pa.float64()))], ["label", "features"])
+
+    found = texts.mapInArrow(run, "label double, features array<double>").toArrow().to_pydict()
+    rows = sorted(zip(found["features"], found["label"], strict=True))  # the same order in every run, then mixed
+    rows = [rows[i] for i in np.random.default_rng(0).permutation(len(rows))]
+    return np.array([r[0] for r in rows]).reshape(-1, len(FEATURES)), np.array([r[1] for r in rows])
+
+
+def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of each row of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.predict(features(batch.column("text"))))], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
-def score(stats: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of each row of ``stats``."""
-    shared = stats.sparkSession.sparkContext.broadcast(model)
+def keep_good(docs: DataFrame, model: AdditiveModel, at_least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``at_least`` so much."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.stack([batch.column(1 + i).to_numpy(zero_copy_only=False) for i in range(batch.num_columns - 1)], axis=1)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "score": pa.array(shared.value.predict(rows))})
+        for batch in pieces(batches):
+            yield batch.filter(pa.array(shared.value.predict(features(batch.column("text"))) >= at_least))
 
-    columns = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in model.features]
-    return stats.select("doc_id", *columns).mapInArrow(run, "doc_id long, score double")
+    return docs.mapInArrow(run, docs.schema)

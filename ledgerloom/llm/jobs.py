@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import additive_model, decision_list, exact_copies, mixing, packing, warc
+from ledgerloom.llm import additive_model, decision_list, exact_copies, mixing, packing, similar_sets, warc
 from ledgerloom.llm.text_stats import FEATURES, text_statistics, with_ratios
 from ledgerloom.session import materialize, new_workspace, prepare
 from ledgerloom.sources.tables import read_table
@@ -31,6 +31,13 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 90% or more of their
+    three-word shingles, each named by its smallest document."""
+    prepare(spark)
+    return similar_sets.link_similar(read_table(spark, root, "documents"), size=3, percent=90).drop("text_hash")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes of each document when the sources, in
     order of name, weigh 5, 2 and 1 in turn and repeat three times at most."""
@@ -47,10 +54,10 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     (20 words or more, at most 30% of them in repeated passages) and the
     rules learned from the quality labels."""
     prepare(spark)
-    stats = materialize(with_ratios(text_statistics(read_table(spark, root, "documents"))), "text-statistics")
-    labels = read_table(spark, root, "labels")
-    rows, label = additive_model.labelled_sample(stats, labels, "quality", FEATURES, TRAINING_ROWS)
+    docs = read_table(spark, root, "documents")
+    rows, label = additive_model.labelled_sample(docs, read_table(spark, root, "labels"), "quality", TRAINING_ROWS)
     rules = decision_list.learn(rows, label == 0, FEATURES)
+    stats = with_ratios(text_statistics(docs))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return stats.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -61,11 +68,10 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality model's score of each document, learned from two thirds of the labels."""
     prepare(spark)
-    stats = materialize(with_ratios(text_statistics(read_table(spark, root, "documents"))), "text-statistics")
-    rows, label = additive_model.labelled_sample(
-        stats.where(~held_out(3)), read_table(spark, root, "labels"), "quality", FEATURES, TRAINING_ROWS
-    )
-    scored = additive_model.score(stats, additive_model.fit(rows, label, FEATURES))
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out(3))
+    model = additive_model.fit(*additive_model.labelled_sample(docs, labels, "quality", TRAINING_ROWS))
+    scored = additive_model.score(docs, model)
     return scored.select("doc_id", held_out(3).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

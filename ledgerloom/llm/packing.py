@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.exact_copies import digest
-from ledgerloom.llm.words import split
+from ledgerloom.llm.words import pieces as text_pieces, split
 
 SHARD_ROWS = 4_000
 
@@ -83,7 +83,7 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, with_text:
                        ("pieces", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("texts", pa.list_(pa.string()))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_pieces(batches):
             counts = split(batch.column("text"), lower=False, hashes=False).counts
             batch = batch.append_column("words", pa.array(counts, pa.int64()))
             yield batch if with_text else batch.drop_columns("text")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import _hash, mix, spans_to_sums, split
+from ledgerloom.llm.words import _hash, mix, pieces, spans_to_sums, split
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -105,7 +105,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the figures of :data:`COUNTS` for each row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = {k: pa.array(v, pa.int64()) for k, v in measure(batch.column("text")).items()}
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | found)
 
@@ -129,6 +129,13 @@ RATIOS = {
 FEATURES = ("n_words", *RATIOS)
 
 
+def features(texts: pa.Array) -> np.ndarray:
+    """One row of :data:`FEATURES` for each text, as :func:`with_ratios` gives them."""
+    found = measure(texts)
+    ratios = [[found[name].astype(float) for name in ratio.split(" / ")] for ratio in RATIOS.values()]
+    return np.stack([found["n_words"], *[np.divide(a, b, out=np.zeros(len(a)), where=b > 0) for a, b in ratios]], axis=1)
+
+
 def with_ratios(stats: DataFrame) -> DataFrame:
     """Add the columns of :data:`RATIOS`; a ratio over nothing is 0."""
     return stats.withColumns({k: F.coalesce(F.expr(f"try_divide({' , '.join(v.split(' / '))})"), F.lit(0.0)) for k, v in RATIOS.items()})

@@ -9,10 +9,12 @@ hash; nothing is done per word in Python.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The white space between words, as a regular expression class.
 SPACE = r"[\x20\x09-\x0D]"
@@ -79,6 +81,20 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that the
+    arrays made from them stay small; a longer text gets a batch of its own."""
+    for batch in batches:
+        texts = batch.column(column)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(batch):
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def split(texts: pa.Array, lower: bool = True, hashes: bool = True) -> Words:
     """Find the words of every text; ``lower`` turns A-Z to lower case first."""
     data, offsets = buffers(texts)
