@@ -5,14 +5,16 @@ when they share a group.  Instead of emitting every pair of nodes in a
 group, each round passes labels through the groups:
 
 1. a group's label is the smallest label among its members;
-2. a node's label is the smallest label among its groups and itself.
-
-Both steps are grouped minimums, combined map-side, so a large group costs
-one partial aggregate per task, not a list of its members.  Labels only
-decrease, and the loop stops when a round changes none; each node then
-carries the smallest node id of its component.  Every round is cut from
-its lineage by writing its labels as a table under the session's shared
-folder, so a lost executor recomputes at most one round.
+2. the group offers it to its members and to the nodes their labels name;
+3. every node then takes the label of the node that its own label names.
+
+Step 3 doubles the distance a label travels, so the number of rounds grows
+with the logarithm of the longest chain.  All steps are grouped minimums,
+combined map-side, so a large group costs one partial aggregate per task,
+not a list of its members.  Labels only decrease, and the loop stops when a
+round changes none; each node then carries the smallest node id of its
+component.  Every round writes its labels as a table under the session's
+shared folder, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -23,26 +25,28 @@ from pyspark.sql import functions as F
 from ledgerloom.session import materialize
 
 
-def connected_components(membership: DataFrame, node: str, group: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(membership: DataFrame, node: str, group: str) -> DataFrame:
     """Per node in ``membership`` (columns ``node``, ``group``): ``component``,
-    the smallest node id connected to it.  Raises if ``max_rounds`` pass
-    without convergence rather than returning a partial answer."""
+    the smallest node id connected to it."""
     edges = materialize(membership.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct(), "edges")
     labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")), "labels")
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        offered = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("offer"))
-        updated = materialize(
-            labels.join(offered, "n", "left")
-            .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("changed")),
-            "labels",
+    stable = False
+    while not stable:
+        labelled = edges.join(labels, "n")
+        group_label = labelled.groupBy("g").agg(F.min("label").alias("gl"))
+        offered = (
+            labelled.join(group_label, "g").where("gl < label")
+            .select(F.explode(F.array("n", "label")).alias("n"), "gl").groupBy("n").agg(F.min("gl").alias("offer"))
+        )
+        hooked = materialize(
+            labels.join(offered, "n", "left").select("n", F.least("label", "offer").alias("label"), F.col("label").alias("was")),
+            "hooked-labels",
         )
-        stable = updated.where(F.col("changed")).isEmpty()
+        named = hooked.select(F.col("n").alias("label"), F.col("label").alias("next"))
+        updated = materialize(hooked.join(named, "label").select("n", F.col("next").alias("label"), "was"), "labels")
+        stable = updated.where("label < was").isEmpty()
         labels = updated.select("n", "label")
-        if stable:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
 def clusters(membership: DataFrame, node: str, group: str, max_group_nodes: int) -> DataFrame:
