@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import additive_model, decision_list, exact_copies, mixing, packing, similar_sets, warc
+from ledgerloom.llm import additive_model, context_mixing, decision_list, exact_copies, mixing, packing, similar_sets, warc
 from ledgerloom.llm.text_stats import FEATURES, text_statistics, with_ratios
 from ledgerloom.session import materialize, new_workspace, prepare
 from ledgerloom.sources.tables import read_table
@@ -49,6 +49,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is to a language model that learned from
+    four fifths of them, and to plain word frequencies."""
+    prepare(spark)
+    scored = context_mixing.score(read_table(spark, root, "documents"), ~held_out(5))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of each document and whether it passes the base rules
     (20 words or more, at most 30% of them in repeated passages) and the
