@@ -18,7 +18,7 @@ of rows that also share their ``doc_id``, exactly one stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,25 +43,35 @@ def _places(digests: pa.Array, bits: int) -> np.ndarray:
     return (raw[:, :2] & np.uint64(bits - 1)).astype(np.int64)
 
 
-def _set(bits: int, places: np.ndarray) -> np.ndarray:
-    out = np.zeros(bits, dtype=bool)
-    out[places] = True
-    return np.packbits(out)
+class BitCounter:
+    """Which bits of a filter were set once, and which more often."""
 
+    def __init__(self, bits: int):
+        self.once, self.more = np.zeros(bits // 8, dtype=np.uint8), np.zeros(bits // 8, dtype=np.uint8)
 
-def repeated_bits(digests: DataFrame, bits: int) -> np.ndarray:
-    """The bits that more than one row of ``digests`` sets."""
+    def add(self, places: np.ndarray) -> None:
+        flat = np.sort(places, axis=None)
+        new = np.append(True, flat[1:] != flat[:-1])[: len(flat)]
+        again = np.concatenate([flat[~new], flat[new][holds(self.once, flat[new])]])
+        for bits, at in ((self.more, again), (self.once, flat)):
+            np.bitwise_or.at(bits, at >> 3, (128 >> (at & 7)).astype(np.uint8))
+
+
+def holds(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place is set in a filter."""
+    return (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 > 0
+
+
+def repeated_bits(rows: DataFrame, places: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
+    """The bits that are set more than once by all ``rows``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, more = np.zeros(bits // 8, dtype=np.uint8), np.zeros(bits // 8, dtype=np.uint8)
+        counter = BitCounter(bits)
         for batch in batches:
-            flat = np.sort(_places(batch.column(0), bits), axis=None)
-            own = _set(bits, flat)
-            more |= _set(bits, flat[1:][flat[1:] == flat[:-1]]) | (once & own)
-            once |= own
-        for i in range(0, len(once), _SEGMENT):
-            if once[i : i + _SEGMENT].any():
-                pair = np.concatenate([once[i : i + _SEGMENT], more[i : i + _SEGMENT]])
+            counter.add(places(batch))
+        for i in range(0, bits // 8, _SEGMENT):
+            if counter.once[i : i + _SEGMENT].any():
+                pair = np.concatenate([counter.once[i : i + _SEGMENT], counter.more[i : i + _SEGMENT]])
                 yield pa.RecordBatch.from_pydict(
                     {"segment": [i // _SEGMENT], "bits": [pa.compress(pair.tobytes(), "zstd", asbytes=True)]}
                 )
@@ -79,9 +89,9 @@ def repeated_bits(digests: DataFrame, bits: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"segment": [segment], "bits": [more.tobytes()]})
 
     schema = "segment long, bits binary"
-    pieces = digests.select("digest").mapInArrow(build, schema).repartition("segment").mapInArrow(merge, schema)
+    pieces = rows.mapInArrow(build, schema).repartition("segment").mapInArrow(merge, schema)
     out = np.zeros(bits // 8, dtype=np.uint8)
-    for row in pieces.collect():  # the filter, 32 MB at most
+    for row in pieces.toLocalIterator():  # the filter, 32 MB at most
         out[row.segment * _SEGMENT : row.segment * _SEGMENT + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return out
 
@@ -98,13 +108,12 @@ def find_copies(docs: DataFrame, bits_per_row: int = 16) -> DataFrame:
         "digests",
     )
     bits = 1 << min(MAX_BITS.bit_length() - 1, max(16, (narrow.count() * bits_per_row).bit_length()))
-    repeated = spark.sparkContext.broadcast(repeated_bits(narrow, bits))
+    repeated = spark.sparkContext.broadcast(repeated_bits(narrow.select("digest"), lambda batch: _places(batch.column(0), bits), bits))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = _places(batch.column("digest"), bits)
-            hit = (repeated.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1
-            yield batch.append_column("maybe", pa.array(hit.all(axis=1)))
+            yield batch.append_column("maybe", pa.array(holds(repeated.value, places).all(axis=1)))
 
     asked = narrow.mapInArrow(ask, "doc_id long, digest binary, length int, row long, maybe boolean")
     single = asked.where(~F.col("maybe")).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import additive_model, context_mixing, decision_list, exact_copies, mixing, packing, similar_sets, warc
+from ledgerloom.llm import additive_model, context_mixing, decision_list, exact_copies, mixing, packing, repeated_passages, similar_sets, warc
 from ledgerloom.llm.text_stats import FEATURES, text_statistics, with_ratios
 from ledgerloom.session import materialize, new_workspace, prepare
 from ledgerloom.sources.tables import read_table
@@ -49,6 +49,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in an earlier one, or earlier in the
+    same one, in passages of 100 bytes or more, and a checksum of the rest."""
+    prepare(spark)
+    return repeated_passages.cut_repeats(read_table(spark, root, "documents")).drop("kept")
+
+
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable each document is to a language model that learned from
     four fifths of them, and to plain word frequencies."""
