@@ -6,15 +6,18 @@ sizes.  So the universe of n-grams is cut into H + 1 or more segments by
 ranges of their hashes (one cut for each band of set sizes); two similar sets
 agree on at least one whole segment.
 
-1. Index every segment of every set by a hash.  Sets that agree with no
-   other on any segment are done; most of a corpus ends here.
+1. Index every segment of every set by a hash.  There are a quarter more
+   segments than H, so similar sets agree on several.  A Bloom filter knows
+   the hashes that occur more than once; sets with too few of them are done,
+   and most of a corpus ends here without being shuffled.
 2. For the others, index also what is left of each segment when any one
    element is deleted.  This tells where a set differs from all others by one
    element, and where by two.  Where these certain differences exceed H the
    set has no partner.  Otherwise it must be looked up in just enough of the
    segments it shares, and the least crowded ones are allocated.
 3. In each allocated segment all sets are compared, exactly, with one of
-   them, the centre.  No pairs within the group are emitted.
+   them, the centre: the one that shares most, so it is typical of its group.
+   No pairs within the group are emitted.
 4. What is left are pairs of sets of which one is not similar to the centre.
    Both differ from the centre in few elements, and they can only be similar
    if they share many of these differences.  They are found through the
@@ -37,6 +40,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.exact_copies import MAX_BITS, holds, repeated_bits
 from ledgerloom.llm.words import mix, pieces, split
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import materialize
@@ -86,7 +90,7 @@ class Segments:
         indexed: its own band and, if similar smaller sets lie there, the one below."""
         own = int(np.searchsorted(self.edges, n, side="right")) - 1
         smallest = -(-n * self.percent // 100)
-        return [(b, int(self.differences(self.edges[b + 1] - 1)) + 1) for b in (own, own - 1)
+        return [(b, int(self.differences(self.edges[b + 1] - 1)) * 5 // 4 + 1) for b in (own, own - 1)
                 if b >= 0 and smallest < self.edges[b + 1]]
 
 
@@ -143,8 +147,43 @@ def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
     )
 
 
+def possible_partners(indexed: DataFrame, segments: Segments) -> DataFrame:
+    """The ``id`` of each set that agrees with others on as many segments as similar sets do."""
+
+    def places(hashes: np.ndarray) -> np.ndarray:
+        hashes = hashes.view(np.uint64)
+        return np.stack([hashes & np.uint64(MAX_BITS - 1), hashes >> np.uint64(65 - MAX_BITS.bit_length())], axis=1).astype(np.int64)
+
+    repeated = indexed.sparkSession.sparkContext.broadcast(
+        repeated_bits(indexed.select("hashes"), lambda batch: places(batch.column(0).flatten().to_numpy()), MAX_BITS)
+    )
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, at = batch.column("hashes").flatten().to_numpy(), 0
+            maybe = holds(repeated.value, places(hashes)).all(axis=1)
+            found: list[tuple[int, int, int, np.ndarray]] = []
+            for set_id, n in zip(batch.column("id").to_pylist(), batch.column("n_shingles").to_pylist(), strict=True):
+                for band, count in segments.entries(n):
+                    hits = hashes[at : at + count][maybe[at : at + count]]
+                    needed = count - min(int(segments.differences(n)), count - 1)
+                    if len(hits) >= needed:
+                        found.append((set_id, band, needed, hits))
+                    at += count
+            if found:
+                sizes = [len(hits) for *_, hits in found]
+                columns = [pa.array(np.repeat(np.array(c, dtype=np.int64), sizes)) for c in list(zip(*found, strict=True))[:3]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([hits for *_, hits in found]))], ["id", "band", "needed", "hash"])
+
+    rows = materialize(
+        indexed.select("id", "n_shingles", "hashes").mapInArrow(pick, "id long, band long, needed long, hash long").distinct(), "shared-segments"
+    )
+    shared = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    return rows.join(shared, "hash").groupBy("id", "band", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("id").distinct()
+
+
 def allocate(sets: DataFrame, segments: Segments) -> DataFrame:
-    """The segments in which sets must be looked up: ``hash``, ``id``."""
+    """The segments in which sets must be looked up: ``hash``, ``id``, and how much the set shares in all (``weight``)."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,9 +208,10 @@ def allocate(sets: DataFrame, segments: Segments) -> DataFrame:
     # where somebody is one element away is worth one, a shared one nothing
     entries = met.groupBy("id", "band", "spare").agg(F.count(F.lit(1)).alias("near"), F.array_sort(F.collect_list("shared")).alias("shared"))
     missing = F.col("near") + F.size("shared") - F.col("spare")
-    open_ = materialize(entries.where(missing > 0).select("id", "shared", missing.cast("int").alias("missing")), "allocations")
+    weight = F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["holders"])
+    open_ = materialize(entries.where(missing > 0).select("id", "shared", missing.cast("int").alias("missing"), weight.alias("weight")), "allocations")
     wanted = open_.select(F.explode(F.slice("shared", 1, F.col("missing"))).alias("s")).select("s.hash").distinct()
-    return open_.select("id", F.explode("shared.hash").alias("hash")).join(wanted, "hash", "left_semi")
+    return open_.select("id", "weight", F.explode("shared.hash").alias("hash")).join(wanted, "hash", "left_semi")
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,9 +256,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     number of similar documents, its own included) and ``text_hash``."""
     segments = Segments(percent)
     indexed = materialize(index_segments(docs, size, segments), "segments")
-    rows = indexed.where("n_shingles > 0").select("id", F.explode("hashes").alias("hash"))
-    shared = rows.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("hash")
-    candidates = rows.join(shared, "hash", "left_semi").select("id").distinct()
+    candidates = possible_partners(indexed, segments)
     holders = materialize(
         indexed.join(candidates, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of")).select("of.*"),
         "candidates",
@@ -227,8 +265,8 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     sets = materialize(_sets_of(docs.join(holders, same, "left_semi"), size), "sets")
 
     looked_up = materialize(allocate(sets, segments), "looked-up")
-    centres = looked_up.groupBy("hash").agg(F.min("id").alias("a"))
-    stars = looked_up.join(centres, "hash").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    centres = looked_up.groupBy("hash").agg(F.max(F.struct("weight", "id"))["id"].alias("a"))
+    stars = looked_up.join(centres, "hash").where("a != id").select("a", F.col("id").alias("b")).distinct()
     compared = materialize(compare(stars, sets, percent), "compared")
     rest = materialize(compare(through_differences(compared, segments), sets, percent).where("similar").select("a", "b"), "links")
     links = compared.where("similar").select("a", "b").union(rest)
