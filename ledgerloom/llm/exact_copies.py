@@ -96,6 +96,26 @@ def repeated_bits(rows: DataFrame, places: Callable[[pa.RecordBatch], np.ndarray
     return out
 
 
+def hash_places(hashes: np.ndarray, bits: int = MAX_BITS) -> np.ndarray:
+    """Two places in the filter for each 64-bit hash."""
+    hashes = hashes.view(np.uint64)
+    return np.stack([hashes & np.uint64(bits - 1), hashes >> np.uint64(65 - bits.bit_length())], axis=1).astype(np.int64)
+
+
+def possibly_repeated(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose 64-bit hash in ``column`` occurs once.
+    ``rows`` is read twice, so it should be a table."""
+    repeated = rows.sparkSession.sparkContext.broadcast(
+        repeated_bits(rows.select(column), lambda batch: hash_places(batch.column(0).to_numpy()), MAX_BITS)
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(holds(repeated.value, hash_places(batch.column(column).to_numpy())).all(axis=1)))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def find_copies(docs: DataFrame, bits_per_row: int = 16) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``keep_id`` (the document
     that stays in its place), ``group_size``, ``kept`` and ``digest``."""

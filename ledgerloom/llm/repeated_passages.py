@@ -3,15 +3,15 @@ one, holds already: every byte covered by a string of ``length`` bytes that
 also starts earlier.
 
 No index of the whole corpus is built.  Equal strings have equal parts, so
-every string is represented by its anchor, the smallest of the 32-byte hashes
-within it, and neighbouring strings with the same anchor form a stretch.
+every string is represented by its anchor, the smallest of the hashes of its
+parts (64 bytes long for strings of 100), and neighbouring strings with the same anchor form a stretch.
 
 1. A Bloom filter learns which anchors occur more than once.  Stretches of
    other anchors cannot repeat and go no further.
 2. Of equal stretches, the one in the smallest document stays and the others
    are removed whole.  This settles the inside of long repeats.
 3. Where one anchor stands in different stretches, which is where repeats
-   begin and end, the strings are compared one by one.
+   begin and end, the strings of those that stay are compared one by one.
 
 Repeats within one text are found on the spot.  Strings are compared by
 64-bit hashes.
@@ -29,20 +29,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.exact_copies import MAX_BITS, holds, repeated_bits
+from ledgerloom.llm.exact_copies import MAX_BITS, hash_places, holds, possibly_repeated, repeated_bits
 from ledgerloom.llm.words import _CODES, buffers, mix, pieces
 from ledgerloom.session import materialize
 
-ANCHOR = 32
 _BASE = 0x9E3779B97F4A7C15
 _PIECE = 1 << 21
 
 
+def anchor_size(length: int) -> int:
+    """A power of two, long enough that an anchor rarely repeats by chance."""
+    return 1 << (2 * length // 3).bit_length() - 1
+
+
 def _hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the strings of ANCHOR bytes, and of ``length`` bytes, that start at each byte."""
+    """Hashes of the possible anchors, and of the strings of ``length`` bytes, that start at each byte."""
     level, size, levels = _CODES[data], 1, {1: _CODES[data]}
     while size * 2 <= length:
         level = level[:-size] * np.uint64(pow(_BASE, size, 2**64)) + level[size:]
@@ -53,7 +58,7 @@ def _hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         if done + size <= length:
             total = total * np.uint64(pow(_BASE, size, 2**64)) + levels[size][done : done + len(total)]
             done += size
-    return mix(levels[ANCHOR]), mix(total)
+    return mix(levels[anchor_size(length)]), mix(total)
 
 
 def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -65,11 +70,6 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values if size == width else best(values[: len(values) - (width - size)], values[width - size :])
 
 
-def anchor_places(anchors: np.ndarray, bits: int) -> np.ndarray:
-    """Two places in the filter for each anchor."""
-    return np.stack([anchors & np.uint64(bits - 1), anchors >> np.uint64(65 - bits.bit_length())], axis=1).astype(np.int64)
-
-
 class Strings:
     """All strings of ``length`` bytes within texts, in stretches that share an anchor."""
 
@@ -81,7 +81,7 @@ class Strings:
         if len(self.text):
             anchors, hashes = _hashes(data, length)
             at = offsets[self.text] + self.start
-            width = length - ANCHOR + 1
+            width = length - anchor_size(length) + 1
             anchor, self.hash = _sliding(np.minimum, anchors, width)[at], hashes[at]
             chosen = np.zeros(len(anchors) + width - 1, dtype=np.uint64)
             chosen[at + width - 1] = anchor
@@ -127,14 +127,14 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
 
     def places(batch: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([anchor_places(Strings(b.column(0), length).chosen, MAX_BITS) for b in pieces(iter([batch]), size=_PIECE)])
+        return np.concatenate([hash_places(Strings(b.column(0), length).chosen) for b in pieces(iter([batch]), size=_PIECE)])
 
     repeated = spark.sparkContext.broadcast(repeated_bits(docs.select("text"), places, MAX_BITS))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, size=_PIECE):
             s = Strings(batch.column("text"), length)
-            maybe = holds(repeated.value, anchor_places(s.anchor, MAX_BITS)).all(axis=1)
+            maybe = holds(repeated.value, hash_places(s.anchor)).all(axis=1)
             text, start, end = _runs(_seen_before(s, s.within(maybe)), s.text, s.start, length)
             first = s.first[maybe]
             of = pa.array(np.concatenate([s.text[first], text]))
@@ -148,27 +148,39 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     span = "doc_id long, text_hash long, start long, end long"
     found = materialize(texts.mapInArrow(stretches, span + ", anchor long, content long"), "stretches")
     inner = found.where("content is not null")
-    edges = inner.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("anchor")
-    twice = edges.union(edges)  # so that each is a repeated one
-    mixed = spark.sparkContext.broadcast(repeated_bits(twice, lambda batch: anchor_places(batch.column(0).to_numpy().view(np.uint64), MAX_BITS), MAX_BITS))
+    first = inner.groupBy("content").agg(F.min("doc_id").alias("low"), F.min("anchor").alias("anchor"))
+    first = materialize(first, "first-stretches")
+    edges = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    open_ = first.join(edges, "anchor", "left_semi").select("content", "low")
+    judged = inner.drop("anchor").join(first.select("content", "low"), "content")
+    whole = judged.where("doc_id > low").select("doc_id", "text_hash", "start", "end")
+    parts = (
+        inner.drop("anchor").join(open_, "content").where("doc_id = low").groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    )
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, size=_PIECE):
             s = Strings(batch.column("text"), length)
-            at = s.within(holds(mixed.value, anchor_places(s.anchor, MAX_BITS)).all(axis=1))
+            spans = batch.column("spans")
+            of = np.repeat(np.arange(len(batch)), pc.list_value_length(spans).to_numpy(zero_copy_only=False).astype(np.int64))
+            begin, end = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+            base = np.searchsorted(s.text, of) + begin
+            n = end - begin - length + 1
+            at = np.unique(np.repeat(base - np.cumsum(n) + n, n) + np.arange(n.sum()))
             of = pa.array(s.text[at])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(of), batch.column("text_hash").take(of), pa.array(s.start[at]), pa.array(s.start[at] + length), pa.array(s.hash[at].view(np.int64))],
-                ["doc_id", "text_hash", "start", "end", "content"],
+                [batch.column("doc_id").take(of), batch.column("text_hash").take(of), pa.array(s.start[at]), pa.array(s.hash[at].view(np.int64))],
+                ["doc_id", "text_hash", "start", "content"],
             )
 
-    def later(rows: DataFrame) -> DataFrame:
-        first = rows.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("content", "low")
-        return rows.join(first, "content").where("doc_id > low").select("doc_id", "text_hash", "start", "end")
-
-    singles = materialize(texts.mapInArrow(strings, span + ", content long"), "strings")
+    again = texts.join(parts, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spans")
+    singles = materialize(again.mapInArrow(strings, "doc_id long, text_hash long, start long, content long"), "strings")
+    singles = materialize(possibly_repeated(singles, "content"), "repeated-strings")
+    earliest = singles.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("content", "low")
+    later = singles.join(earliest, "content").where("doc_id > low").select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
     own = found.where("content is null").select("doc_id", "text_hash", "start", "end")
-    return own.union(later(inner)).union(later(singles))
+    return own.union(whole).union(later)
 
 
 def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.exact_copies import MAX_BITS, holds, repeated_bits
+from ledgerloom.llm.exact_copies import MAX_BITS, hash_places, holds, repeated_bits
 from ledgerloom.llm.words import mix, pieces, split
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import materialize
@@ -150,18 +150,14 @@ def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
 def possible_partners(indexed: DataFrame, segments: Segments) -> DataFrame:
     """The ``id`` of each set that agrees with others on as many segments as similar sets do."""
 
-    def places(hashes: np.ndarray) -> np.ndarray:
-        hashes = hashes.view(np.uint64)
-        return np.stack([hashes & np.uint64(MAX_BITS - 1), hashes >> np.uint64(65 - MAX_BITS.bit_length())], axis=1).astype(np.int64)
-
     repeated = indexed.sparkSession.sparkContext.broadcast(
-        repeated_bits(indexed.select("hashes"), lambda batch: places(batch.column(0).flatten().to_numpy()), MAX_BITS)
+        repeated_bits(indexed.select("hashes"), lambda batch: hash_places(batch.column(0).flatten().to_numpy()), MAX_BITS)
     )
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, at = batch.column("hashes").flatten().to_numpy(), 0
-            maybe = holds(repeated.value, places(hashes)).all(axis=1)
+            maybe = holds(repeated.value, hash_places(hashes)).all(axis=1)
             found: list[tuple[int, int, int, np.ndarray]] = []
             for set_id, n in zip(batch.column("id").to_pylist(), batch.column("n_shingles").to_pylist(), strict=True):
                 for band, count in segments.entries(n):
