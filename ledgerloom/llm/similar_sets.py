@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.exact_copies import MAX_BITS, hash_places, holds, repeated_bits
+from ledgerloom.llm.exact_copies import MAX_BITS, hash_places, holds, possibly_repeated, repeated_bits
 from ledgerloom.llm.words import mix, pieces, split
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import materialize
@@ -196,6 +196,7 @@ def allocate(sets: DataFrame, segments: Segments) -> DataFrame:
                     })
 
     units = materialize(sets.mapInArrow(expand, "hash long, id long, band int, segment int, whole boolean, spare int"), "neighbourhoods")
+    units = materialize(possibly_repeated(units, "hash"), "near-segments")
     crowd = units.groupBy("hash").agg(F.count_if("whole").alias("holders"), F.count(F.lit(1)).alias("n")).where("holders > 0 and n > 1")
     met = units.join(crowd, "hash").groupBy("id", "band", "segment", "spare").agg(
         F.max(F.when(F.col("whole") & (F.col("holders") > 1), F.struct("holders", "hash"))).alias("shared")
