@@ -53,7 +53,7 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], start: str, end: str,
         F.count_if(F.col("_kind") == 1).alias("_n"),
         F.sum(F.when(F.col("_kind") == 1, F.col("_ends_before")).otherwise(0)).alias("_apart"),
     )
-    pairs = per_key.select(
-        *keys, ((F.col("_n") * (F.col("_n") - 1)) / 2 - F.col("_apart")).cast("bigint").alias("overlapping_pairs")
-    ).where(F.col("overlapping_pairs") > 0)
+    # halve the even one of n and n - 1 first: whole numbers stay exact
+    all_pairs = F.expr("if(_n % 2 = 0, (_n div 2) * (_n - 1), _n * ((_n - 1) div 2))")
+    pairs = per_key.select(*keys, (all_pairs - F.col("_apart")).alias("overlapping_pairs")).where(F.col("overlapping_pairs") > 0)
     return join_on_keys(pairs, versions, keys, ["versions"], how="inner")

@@ -128,8 +128,9 @@ def operation_totals(spark: SparkSession, root: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     calendar = build_calendar(_initial_history(_log(spark, root)))
     store = _store(spark, "calendar")
-    published = store.replace("calendar", calendar)
-    require_clean_key(published, ["date_key"], "calendar")
+    with store.batch():  # committed only if the check passes
+        published = store.replace("calendar", calendar)
+        require_clean_key(published, ["date_key"], "calendar")
     return published
 
 

@@ -46,7 +46,8 @@ ROW_COUNT_SCHEMA = StructType(
 # the buckets its delta touches.  Each bucket is one folder per version,
 # written by every task that holds its rows; size the count so a bucket of
 # the full history is a few gigabytes (thousands of buckets for a history
-# of tens of terabytes).  The default suits small histories.
+# of tens of terabytes).  The default suits small histories.  The count is
+# kept with the table: changing it here affects new histories only.
 HISTORY_BUCKETS = 16
 HISTORY_BUCKET_COL = "_id_bucket"
 
@@ -73,6 +74,7 @@ def load_history(store: TableStore, staged: DataFrame, as_of: _dt.datetime, matc
     holding an id of the delta are rewritten: their rows are closed where
     needed and the delta appended, and every other bucket is kept as is."""
     previous = store.read("history") if store.exists("history") else None
+    buckets = store.bucket_count("history", buckets)
     bucket = key_bucket(F.col("id"), buckets)
     with store.batch():
         stage = store.replace("stage", staged)
@@ -86,7 +88,7 @@ def load_history(store: TableStore, staged: DataFrame, as_of: _dt.datetime, matc
         }
         if previous is None:
             history = scd2_load(None, delta, as_of).withColumn(HISTORY_BUCKET_COL, bucket)
-            store.replace("history", history, bucket_col=HISTORY_BUCKET_COL, **write)
+            store.replace("history", history, bucket_col=HISTORY_BUCKET_COL, bucket_count=buckets, **write)
         else:
             # The bucket numbers the delta touches: at most ``buckets`` values.
             touched = [r[0] for r in delta.select(bucket.alias("b")).distinct().collect()]

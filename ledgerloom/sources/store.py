@@ -51,6 +51,7 @@ _COMMIT_SCHEMA = StructType(
         StructField("bucket_col", StringType(), True),
         StructField("buckets", StringType(), True),
         StructField("schema_json", StringType(), True),
+        StructField("bucket_count", LongType(), True),
     ]
 )
 
@@ -85,7 +86,9 @@ class TableStore:
             known: dict[str, list] = {}
             try:
                 rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable log is not an empty one
+                    raise
                 rows = []
             for r in sorted(rows, key=lambda r: (r.table, r.seq)):
                 known.setdefault(r.table, []).append(r)
@@ -102,6 +105,14 @@ class TableStore:
     def tags(self, name: str) -> set[str]:
         return {c.tag for c in self.commits(name) if c.tag}
 
+    def bucket_count(self, name: str, default: int) -> int:
+        """How many buckets the table was created with; ``default`` for a new one.
+
+        Rows are found by their bucket, so every later write must use this
+        number whatever the setting is by then."""
+        commits = self.commits(name)
+        return (commits[-1].bucket_count or default) if commits else default
+
     def _live_paths(self, name: str, buckets: Sequence[int] | None = None) -> list[str]:
         commits = self.commits(name)
         if commits and commits[-1].bucket_col:
@@ -155,7 +166,7 @@ class TableStore:
 
     def _write(self, name: str, df: DataFrame, mode: str, tag: str | None,
                observe: list[Column] | None, columns: list[str] | None = None, accept=None,
-               bucket_col: str | None = None) -> DataFrame | None:
+               bucket_col: str | None = None, bucket_count: int | None = None) -> DataFrame | None:
         commits = self.commits(name)
         seq = (commits[-1].seq + 1) if commits else 1
         path = f"{self._table_dir(name)}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
@@ -166,6 +177,8 @@ class TableStore:
         observed = df.observe(counter, *metrics)
         if columns:
             observed = observed.select(*columns)
+        if bucket_col:  # a bucket's rows meet in one task, or a few for a large one, so files stay few
+            observed = observed.hint("rebalance", F.col(bucket_col))
         writer = observed.write.mode("errorifexists")
         if bucket_col:
             writer = writer.partitionBy(bucket_col)
@@ -176,7 +189,7 @@ class TableStore:
         stored = StructType([f for f in observed.schema.fields if f.name != bucket_col])
         buckets = ",".join(str(b) for b in self.last_metrics.pop("_buckets", [])) if bucket_col else None
         entry = (name, seq, path, mode, tag, self.last_metrics.get("rows"), _dt.datetime.now(_dt.timezone.utc),
-                 bucket_col, buckets, stored.json())
+                 bucket_col, buckets, stored.json(), bucket_count)
         with self.batch():
             self._pending.append(entry)
             self._log().setdefault(name, []).append(Row(**dict(zip(_COMMIT_SCHEMA.names, entry))))
@@ -184,7 +197,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None,
                 observe: list[Column] | None = None, columns: list[str] | None = None, accept=None,
-                bucket_col: str | None = None) -> DataFrame | None:
+                bucket_col: str | None = None, bucket_count: int | None = None) -> DataFrame | None:
         """Make ``df`` the whole table in one commit and return the committed table.
 
         ``observe`` takes aggregate columns computed while writing; their
@@ -192,16 +205,17 @@ class TableStore:
         keeps only those columns, after observing.  ``accept``, given the
         metrics, decides whether the written version is committed; when it
         refuses, the previous version stays the table and None is returned.
-        ``bucket_col`` writes the table bucketed by that column.
+        ``bucket_col`` writes the table bucketed by that column, whose values
+        are below ``bucket_count``; the count is kept with the table.
         """
-        return self._write(name, df, "replace", tag, observe, columns, accept, bucket_col)
+        return self._write(name, df, "replace", tag, observe, columns, accept, bucket_col, bucket_count)
 
     def patch(self, name: str, df: DataFrame, bucket_col: str, tag: str | None = None,
               observe: list[Column] | None = None, columns: list[str] | None = None) -> DataFrame:
         """Replace, in one commit, the buckets of a bucketed table that ``df``
         has rows for; ``df`` holds their whole new contents.  Returns the
         whole committed table."""
-        return self._write(name, df, "patch", tag, observe, columns, None, bucket_col)
+        return self._write(name, df, "patch", tag, observe, columns, None, bucket_col, self.commits(name)[-1].bucket_count)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None,
                observe: list[Column] | None = None) -> DataFrame:

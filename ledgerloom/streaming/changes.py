@@ -123,11 +123,12 @@ def rechain(store: TableStore, batch: DataFrame, tag: str, buckets: int = HISTOR
     the batch are rebuilt, from their committed changes plus the batch,
     and every version of those ids is chained again; the other buckets
     stay as they are."""
+    buckets = store.bucket_count("history", buckets)
     bucket = key_bucket(F.col("id"), buckets)
     if not store.exists("history"):
         rebuilt = event_time_history(batch)
         store.replace("history", rebuilt.select(*HISTORY_COLUMNS).withColumn(HISTORY_BUCKET_COL, bucket),
-                      tag=tag, bucket_col=HISTORY_BUCKET_COL)
+                      tag=tag, bucket_col=HISTORY_BUCKET_COL, bucket_count=buckets)
         return
     # The bucket numbers the batch touches: at most ``buckets`` values.
     touched = [r[0] for r in orderable_changes(batch).select(bucket.alias("b")).distinct().collect()]
