@@ -104,7 +104,7 @@ def hash_places(hashes: np.ndarray, bits: int = MAX_BITS) -> np.ndarray:
 
 def possibly_repeated(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` without most of those whose 64-bit hash in ``column`` occurs once.
-    ``rows`` is read twice, so it should be a table."""
+    ``rows`` is read twice, so it should be a table or cheap to compute."""
     repeated = rows.sparkSession.sparkContext.broadcast(
         repeated_bits(rows.select(column), lambda batch: hash_places(batch.column(0).to_numpy()), MAX_BITS)
     )

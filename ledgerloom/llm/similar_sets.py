@@ -195,7 +195,7 @@ def allocate(sets: DataFrame, segments: Segments) -> DataFrame:
                         "spare": pa.array(np.full(n, 2 * count - min(int(segments.differences(len(tokens))), count - 1) - 1, np.int32)),
                     })
 
-    units = materialize(sets.mapInArrow(expand, "hash long, id long, band int, segment int, whole boolean, spare int"), "neighbourhoods")
+    units = sets.mapInArrow(expand, "hash long, id long, band int, segment int, whole boolean, spare int")
     units = materialize(possibly_repeated(units, "hash"), "near-segments")
     crowd = units.groupBy("hash").agg(F.count_if("whole").alias("holders"), F.count(F.lit(1)).alias("n")).where("holders > 0 and n > 1")
     met = units.join(crowd, "hash").groupBy("id", "band", "segment", "spare").agg(
