@@ -230,7 +230,8 @@ def through_differences(compared: DataFrame, segments: Segments) -> DataFrame:
     Such sets share so many of their differences from the centre that they
     share one of the rarest few; how few follows from the sizes."""
     percent = segments.percent
-    differences = compared.select("a", "b", F.explode("apart").alias("t"))
+    differences = compared.select("a", "b", F.explode("apart").alias("t")).withColumn("key", F.xxhash64("a", "t"))
+    differences = materialize(possibly_repeated(differences, "key").drop("key"), "shared-differences")
     repeated = differences.groupBy("a", "t").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     common = differences.join(repeated, ["a", "t"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "t"))).alias("common"))
     few = F.floor(F.col("n") * (100 - percent) / percent) + 1
