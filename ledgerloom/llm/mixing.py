@@ -80,8 +80,11 @@ def count_copies(docs: DataFrame, weights, max_repeats: float = 3.0, seeds: int
     )
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{k}") - F.col("target")), F.lit(k).alias("seed")) for k in range(seeds)]))
     drawn = materialize(tried.select(F.col("_source").alias("_drawn"), nearest["seed"].alias("seed")), "source-seeds")
-    of = targets.join(drawn, F.col("_source").eqNullSafe(F.col("_drawn"))).select(
-        "_source", F.struct("source_size", "target", "seed").alias("_of"), "_rate"
+    of = materialize(  # a table of known size, so the planner need not shuffle the texts to join it
+        targets.join(drawn, F.col("_source").eqNullSafe(F.col("_drawn"))).select(
+            "_source", F.struct("source_size", "target", "seed").alias("_of"), "_rate"
+        ),
+        "source-rates",
     )
     taken = copies(F.col("_of.seed"), key)
     return docs.join(of, own).select(
