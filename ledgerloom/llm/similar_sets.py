@@ -126,54 +126,53 @@ def _set_ids(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``id`` of the set and its segment hashes for each document."""
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``id`` of the set of each
+    document, and in ``shared`` the hashes of segments that may occur elsewhere,
+    where there are as many of them as similar sets share.
+
+    The texts are read twice, which costs less than keeping all segments."""
+
+    def hashes_of(tokens: np.ndarray) -> list[np.ndarray]:
+        return [mix(sums + salt) for sums, salt, _ in (_segments(tokens, *entry) for entry in segments.entries(len(tokens)))]
+
+    def places(batch: pa.RecordBatch) -> np.ndarray:
+        found = [np.zeros(0, np.uint64)]
+        for piece in pieces(iter([batch])):
+            tokens, first = shingle_sets(piece.column("text"), size)
+            for a, b in zip(first[:-1], first[1:], strict=True):
+                found += hashes_of(tokens[a:b])
+        return hash_places(np.concatenate(found))
+
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_bits(docs.select("text"), places, MAX_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             tokens, first = shingle_sets(batch.column("text"), size)
-            found = []
+            entries, rows = [], [0]
             for a, b in zip(first[:-1], first[1:], strict=True):
-                parts = [_segments(tokens[a:b], *entry)[:2] for entry in segments.entries(int(b - a))]
-                found.append(np.concatenate([mix(s + salt) for s, salt in parts]) if parts else np.zeros(0, np.uint64))
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in found])])
-            hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
+                for (band, count), hashes in zip(segments.entries(int(b - a)), hashes_of(tokens[a:b]), strict=True):
+                    hits = hashes[holds(repeated.value, hash_places(hashes)).all(axis=1)]
+                    needed = count - min(int(segments.differences(b - a)), count - 1)
+                    if len(hits) >= needed:
+                        entries.append((band, needed, hits))
+                rows.append(len(entries))
+            ends = np.concatenate([[0], np.cumsum([len(hits) for *_, hits in entries], dtype=np.int64)])
+            hits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(np.concatenate([np.zeros(0, np.uint64), *(e[2] for e in entries)])))
+            shared = pa.StructArray.from_arrays([pa.array([e[k] for e in entries], pa.int32()) for k in (0, 1)] + [hits], ["band", "needed", "hashes"])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(first)), _signed(_set_ids(tokens, first)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(hashes)),
-            ], ["doc_id", "text_hash", "n_shingles", "id", "hashes"])
+                pa.ListArray.from_arrays(pa.array(rows, pa.int32()), shared),
+            ], ["doc_id", "text_hash", "n_shingles", "id", "shared"])
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, id long, hashes array<long>"
+        run, "doc_id long, text_hash long, n_shingles long, id long, shared array<struct<band: int, needed: int, hashes: array<long>>>"
     )
 
 
-def possible_partners(indexed: DataFrame, segments: Segments) -> DataFrame:
+def possible_partners(indexed: DataFrame) -> DataFrame:
     """The ``id`` of each set that agrees with others on as many segments as similar sets do."""
-
-    repeated = indexed.sparkSession.sparkContext.broadcast(
-        repeated_bits(indexed.select("hashes"), lambda batch: hash_places(batch.column(0).flatten().to_numpy()), MAX_BITS)
-    )
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, at = batch.column("hashes").flatten().to_numpy(), 0
-            maybe = holds(repeated.value, hash_places(hashes)).all(axis=1)
-            found: list[tuple[int, int, int, np.ndarray]] = []
-            for set_id, n in zip(batch.column("id").to_pylist(), batch.column("n_shingles").to_pylist(), strict=True):
-                for band, count in segments.entries(n):
-                    hits = hashes[at : at + count][maybe[at : at + count]]
-                    needed = count - min(int(segments.differences(n)), count - 1)
-                    if len(hits) >= needed:
-                        found.append((set_id, band, needed, hits))
-                    at += count
-            if found:
-                sizes = [len(hits) for *_, hits in found]
-                columns = [pa.array(np.repeat(np.array(c, dtype=np.int64), sizes)) for c in list(zip(*found, strict=True))[:3]]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([hits for *_, hits in found]))], ["id", "band", "needed", "hash"])
-
-    rows = materialize(
-        indexed.select("id", "n_shingles", "hashes").mapInArrow(pick, "id long, band long, needed long, hash long").distinct(), "shared-segments"
-    )
+    distinct = materialize(indexed.where(F.size("shared") > 0).select("id", "shared").dropDuplicates(["id"]), "shared-segments")
+    rows = distinct.select("id", F.inline("shared")).select("id", "band", "needed", F.explode("hashes").alias("hash"))
     shared = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     return rows.join(shared, "hash").groupBy("id", "band", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("id").distinct()
 
@@ -254,7 +253,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     number of similar documents, its own included) and ``text_hash``."""
     segments = Segments(percent)
     indexed = materialize(index_segments(docs, size, segments), "segments")
-    candidates = possible_partners(indexed, segments)
+    candidates = possible_partners(indexed)
     holders = materialize(
         indexed.join(candidates, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of")).select("of.*"),
         "candidates",
