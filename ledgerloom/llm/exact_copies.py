@@ -62,8 +62,8 @@ def holds(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 > 0
 
 
-def repeated_bits(rows: DataFrame, places: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
-    """The bits that are set more than once by all ``rows``."""
+def repeated_bits(rows: DataFrame, places: Callable[[pa.RecordBatch], np.ndarray], bits: int, times: int = 2) -> np.ndarray:
+    """The bits that all ``rows`` set at least ``times`` times, which is once or twice."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = BitCounter(bits)
@@ -85,8 +85,8 @@ def repeated_bits(rows: DataFrame, places: Callable[[pa.RecordBatch], np.ndarray
                 once, more = merged.setdefault(segment, (np.zeros(width, np.uint8), np.zeros(width, np.uint8)))
                 more |= pair[width:] | (once & pair[:width])
                 once |= pair[:width]
-        for segment, (_, more) in merged.items():
-            yield pa.RecordBatch.from_pydict({"segment": [segment], "bits": [more.tobytes()]})
+        for segment, found in merged.items():
+            yield pa.RecordBatch.from_pydict({"segment": [segment], "bits": [found[times - 1].tobytes()]})
 
     schema = "segment long, bits binary"
     pieces = rows.mapInArrow(build, schema).repartition("segment").mapInArrow(merge, schema)

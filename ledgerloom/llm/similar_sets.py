@@ -21,7 +21,7 @@ agree on at least one whole segment.
 4. What is left are pairs of sets of which one is not similar to the centre.
    Both differ from the centre in few elements, and they can only be similar
    if they share many of these differences.  They are found through the
-   rarest of them, and compared exactly.
+   first few of them, and compared exactly.
 
 Equal sets are one set from the start, so a large group of copies costs no
 more than one document.  Sets and n-grams are known by 64-bit hashes.
@@ -169,80 +169,134 @@ def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
     )
 
 
-def possible_partners(indexed: DataFrame) -> DataFrame:
+def possible_partners(shared: DataFrame) -> DataFrame:
     """The ``id`` of each set that agrees with others on as many segments as similar sets do."""
-    distinct = materialize(indexed.where(F.size("shared") > 0).select("id", "shared").dropDuplicates(["id"]), "shared-segments")
-    rows = distinct.select("id", F.inline("shared")).select("id", "band", "needed", F.explode("hashes").alias("hash"))
-    shared = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    return rows.join(shared, "hash").groupBy("id", "band", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("id").distinct()
+    rows = shared.select("id", F.inline("shared")).select("id", "band", "needed", F.explode("hashes").alias("hash"))
+    several = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    return rows.join(several, "hash").groupBy("id", "band", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("id").distinct()
 
 
-def allocate(sets: DataFrame, segments: Segments) -> DataFrame:
-    """The segments in which sets must be looked up: ``hash``, ``id``, and how much the set shares in all (``weight``)."""
+def allocate(sets: DataFrame, shared: DataFrame, segments: Segments) -> DataFrame:
+    """The segments in which sets must be looked up: ``hash``, ``id``, and how much
+    the set shares in all (``weight``).  ``shared`` has the segments of each set
+    that may occur elsewhere.
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A Bloom filter holds all segments and all deletion neighbourhoods.  Where it
+    is wrong a segment looks nearer to others than it is, and the set is looked
+    up once more than it need be."""
+    whole_salt, less_salt = np.uint64(1), np.uint64(2)
+
+    def parts(tokens: np.ndarray, band: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The segments, what is left of them without each token, and the segment of each token."""
+        sums, salt, of = _segments(tokens, band, count)
+        return mix(sums + salt), mix(sums[of] - mix(tokens) + salt[of]), of
+
+    def places(batch: pa.RecordBatch) -> np.ndarray:
+        found = [np.zeros(0, np.uint64)]
+        for tokens, bands in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            tokens = tokens.values.to_numpy().view(np.uint64)
+            for band, count in segments.entries(len(tokens)):
+                if band in bands:
+                    whole, less, _ = parts(tokens, band, count)
+                    found += [mix(whole ^ whole_salt), mix(less ^ less_salt)]
+        return hash_places(np.concatenate(found))
+
+    near = sets.join(shared, "id")
+    known = sets.sparkSession.sparkContext.broadcast(repeated_bits(near.select("tokens", "shared.band"), places, MAX_BITS, times=1))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each segment that may be shared, the differences that are certain if it is not; and those of all other segments."""
         for batch in batches:
-            for set_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for set_id, tokens, rows in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 tokens = tokens.values.to_numpy().view(np.uint64)
+                hits = {row["band"].as_py(): row["hashes"].values.to_numpy().view(np.uint64) for row in rows}
                 for band, count in segments.entries(len(tokens)):
-                    sums, salt, of = _segments(tokens, band, count)
-                    hashes = np.concatenate([mix(sums + salt), mix(sums[of] - mix(tokens) + salt[of])])
-                    n = len(hashes)
-                    yield pa.RecordBatch.from_pydict({
-                        "hash": _signed(hashes), "id": pa.array(np.full(n, set_id)), "band": pa.array(np.full(n, band, np.int32)),
-                        "segment": pa.array(np.append(np.arange(count), of).astype(np.int32)), "whole": pa.array(np.arange(n) < count),
-                        "spare": pa.array(np.full(n, 2 * count - min(int(segments.differences(len(tokens))), count - 1) - 1, np.int32)),
-                    })
-
-    units = sets.mapInArrow(expand, "hash long, id long, band int, segment int, whole boolean, spare int")
-    units = materialize(possibly_repeated(units, "hash"), "near-segments")
-    crowd = units.groupBy("hash").agg(F.count_if("whole").alias("holders"), F.count(F.lit(1)).alias("n")).where("holders > 0 and n > 1")
-    met = units.join(crowd, "hash").groupBy("id", "band", "segment", "spare").agg(
-        F.max(F.when(F.col("whole") & (F.col("holders") > 1), F.struct("holders", "hash"))).alias("shared")
-    )
+                    if band not in hits:
+                        continue  # too few segments are shared for a partner here
+                    whole, less, of = parts(tokens, band, count)
+                    near = holds(known.value, hash_places(mix(whole ^ less_salt))).all(axis=1)
+                    near[of[holds(known.value, hash_places(mix(less ^ whole_salt))).all(axis=1)]] = True
+                    apart, maybe = np.where(near, 1, 2), np.isin(whole, hits[band])
+                    open_ = min(int(segments.differences(len(tokens))), count - 1) + 1 - int(apart[~maybe].sum())
+                    n = int(maybe.sum())
+                    if open_ > 0:
+                        yield pa.RecordBatch.from_arrays([
+                            _signed(whole[maybe]), pa.array(np.full(n, set_id)), pa.array(np.full(n, band, np.int32)),
+                            pa.array(np.full(n, open_, np.int32)), pa.array(apart[maybe].astype(np.int32)),
+                        ], ["hash", "id", "band", "open", "apart"])
+
+    units = near.select("id", "tokens", "shared").mapInArrow(measure, "hash long, id long, band int, open int, apart int")
+    units = materialize(units, "near-segments")
+    crowd = units.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"))
+    alone = F.col("holders") == 1
     # a segment where nobody comes near is worth two certain differences, one
     # where somebody is one element away is worth one, a shared one nothing
-    entries = met.groupBy("id", "band", "spare").agg(F.count(F.lit(1)).alias("near"), F.array_sort(F.collect_list("shared")).alias("shared"))
-    missing = F.col("near") + F.size("shared") - F.col("spare")
+    entries = units.join(crowd, "hash").groupBy("id", "band", "open").agg(
+        F.sum(F.when(alone, F.col("apart")).otherwise(0)).alias("apart"),
+        F.array_sort(F.collect_list(F.when(~alone, F.struct("holders", "hash")))).alias("shared"),
+    )
+    missing = (F.col("open") - F.col("apart")).cast("int")
     weight = F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["holders"])
-    open_ = materialize(entries.where(missing > 0).select("id", "shared", missing.cast("int").alias("missing"), weight.alias("weight")), "allocations")
+    open_ = materialize(entries.where((missing > 0) & (F.size("shared") > 0)).select("id", "shared", missing.alias("missing"), weight.alias("weight")), "allocations")
     wanted = open_.select(F.explode(F.slice("shared", 1, F.col("missing"))).alias("s")).select("s.hash").distinct()
     return open_.select("id", "weight", F.explode("shared.hash").alias("hash")).join(wanted, "hash", "left_semi")
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add to each pair (``a``, ``b``) the size ``n`` of b, the elements in only one of the sets, and whether they are ``similar``."""
+    """Add to each pair (``a``, ``b``) the size ``n`` of b, the elements in only one
+    of the sets (half of each hash; the ``added`` ones of b first), and whether they are ``similar``."""
     a, b = (sets.select(F.col("id").alias(x), F.col("tokens").alias(f"_{x}")) for x in "ab")
     both = F.size("_a") + F.size("_b")
     apart = F.size("apart")
     return (
         pairs.join(a, "a").join(b, "b")
-        .withColumn("apart", F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a")))
-        .select("a", "b", F.size("_b").alias("n"), "apart", (100 * (both - apart) >= percent * (both + apart)).alias("similar"))
+        .withColumn("_more", F.array_except("_b", "_a")).withColumn("apart", F.concat("_more", F.array_except("_a", "_b")))
+        .select("a", "b", F.size("_b").alias("n"), F.transform("apart", lambda t: F.shiftright(t, 32).cast("int")).alias("apart"), F.size("_more").alias("added"), (100 * (both - apart) >= percent * (both + apart)).alias("similar"))
     )
 
 
+def _difference_keys(batch: pa.RecordBatch) -> np.ndarray:
+    """A hash of centre and element for each difference."""
+    apart = batch.column("apart")
+    sizes = np.array([len(x) for x in apart], dtype=np.int64)
+    return mix(np.repeat(batch.column("a").to_numpy().view(np.uint64), sizes) + mix(apart.flatten().to_numpy().view(np.uint32)))
+
+
 def through_differences(compared: DataFrame, segments: Segments) -> DataFrame:
     """Pairs (``a``, ``b``) of sets compared with the same centre that may be
     similar though one of them is not similar to the centre.
 
-    Such sets share so many of their differences from the centre that they
-    share one of the rarest few; how few follows from the sizes."""
+    Such sets share some of their differences from the centre.  If all sets
+    put theirs in the same order, the first shared one is among the first few
+    of both; how few follows from the sizes.  Differences that many similar
+    sets have, and elements that only the centre has, come last."""
     percent = segments.percent
-    differences = compared.select("a", "b", F.explode("apart").alias("t")).withColumn("key", F.xxhash64("a", "t"))
-    differences = materialize(possibly_repeated(differences, "key").drop("key"), "shared-differences")
-    repeated = differences.groupBy("a", "t").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    common = differences.join(repeated, ["a", "t"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "t"))).alias("common"))
-    few = F.floor(F.col("n") * (100 - percent) / percent) + 1
-    few = F.when(F.col("similar"), F.least(few, F.floor(F.size("apart") * 100 / (100 + percent)) + 1)).otherwise(few)
-    rarest = F.greatest(F.lit(0), few - (F.size("apart") - F.size("common"))).cast("int")
-    looked_up = materialize(
-        compared.join(common, ["a", "b"]).select("a", "b", "n", "similar", F.explode(F.slice("common", 1, rarest)["t"]).alias("t")),
-        "differences",
+    crowded = compared.sparkSession.sparkContext.broadcast(
+        repeated_bits(compared.where("similar").select("a", "apart"), lambda batch: hash_places(_difference_keys(batch)), MAX_BITS)
     )
-    left = looked_up.where(~F.col("similar")).select("a", "t", F.col("b").alias("x"), F.col("n").alias("nx"))
+
+    def first_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, at = _difference_keys(batch), 0
+            last = holds(crowded.value, hash_places(keys)).all(axis=1)
+            columns = (batch.column(name).to_pylist() for name in ("a", "b", "n", "added", "similar"))
+            for a, b, n, added, similar, apart in zip(*columns, batch.column("apart"), strict=True):
+                size = len(apart)
+                few = n * (100 - percent) // percent + 1
+                if similar:
+                    few = min(few, size * 100 // (100 + percent) + 1)
+                key, late = keys[at : at + size], last[at : at + size]
+                chosen = key[np.lexsort((key, np.arange(size) >= added, late))[:few]]
+                at += size
+                yield pa.RecordBatch.from_arrays([
+                    _signed(chosen), pa.array(np.full(len(chosen), b)), pa.array(np.full(len(chosen), n, np.int32)), pa.array(np.full(len(chosen), similar)),
+                ], ["t", "b", "n", "similar"])
+
+    looked_up = materialize(compared.mapInArrow(first_few, "t long, b long, n int, similar boolean"), "differences")
+    looked_up = materialize(possibly_repeated(looked_up, "t"), "shared-differences")
+    left = looked_up.where(~F.col("similar")).select("t", F.col("b").alias("x"), F.col("n").alias("nx"))
     sizes = (F.col("nx") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("nx") * percent)
-    return left.join(looked_up, ["a", "t"]).where(sizes & ((F.col("x") < F.col("b")) | (F.col("similar") & (F.col("x") != F.col("b"))))).select(
+    return left.join(looked_up, "t").where(sizes & ((F.col("x") < F.col("b")) | (F.col("similar") & (F.col("x") != F.col("b"))))).select(
         F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")
     ).distinct()
 
@@ -253,7 +307,8 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     number of similar documents, its own included) and ``text_hash``."""
     segments = Segments(percent)
     indexed = materialize(index_segments(docs, size, segments), "segments")
-    candidates = possible_partners(indexed)
+    shared = materialize(indexed.where(F.size("shared") > 0).select("id", "shared").dropDuplicates(["id"]), "shared-segments")
+    candidates = possible_partners(shared)
     holders = materialize(
         indexed.join(candidates, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "text_hash")).alias("of")).select("of.*"),
         "candidates",
@@ -261,7 +316,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     same = docs["doc_id"].cast("long").eqNullSafe(holders["doc_id"]) & (F.xxhash64(docs["text"]) == holders["text_hash"])
     sets = materialize(_sets_of(docs.join(holders, same, "left_semi"), size), "sets")
 
-    looked_up = materialize(allocate(sets, segments), "looked-up")
+    looked_up = materialize(allocate(sets, shared, segments), "looked-up")
     centres = looked_up.groupBy("hash").agg(F.max(F.struct("weight", "id"))["id"].alias("a"))
     stars = looked_up.join(centres, "hash").where("a != id").select("a", F.col("id").alias("b")).distinct()
     compared = materialize(compare(stars, sets, percent), "compared")
