@@ -111,7 +111,7 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2048 words: which documents, and
-    which pieces of them, each sequence holds."""
+    """All documents packed into sequences of 2048 words: which documents,
+    which pieces of them, and the text of each piece."""
     prepare(spark)
-    return packing.pack(read_table(spark, root, "documents"), with_text=False).drop("texts")
+    return packing.pack(read_table(spark, root, "documents"))
