@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACES = np.zeros(256, dtype=bool)  # which bytes stand between words
+SPACES[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -102,7 +102,7 @@ def split(texts: pa.Array, lower: bool = True, hashes: bool = True) -> Words:
         data = _LOWER[data]
     inside = np.empty(len(data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(SPACES[data], out=inside[1:-1])
     starts = inside[1:-1] & ~inside[:-2]
     cuts = offsets[:-1][np.diff(offsets) > 0]
     starts[cuts] = inside[1:-1][cuts]
@@ -137,6 +137,13 @@ def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def prefix_hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each place a hash of the bytes from ``start`` up to it; 0 if there are none."""
+    sums = np.zeros(len(data), dtype=np.uint64)
+    np.cumsum((_CODES[data] * _powers(_BASE, len(data)))[:-1], out=sums[1:])
+    return (sums - sums[start]) * _powers(_INVERSE, len(data))[start]
+
+
 _UP, _DOWN = _powers(_BASE, _BLOCK), _powers(_INVERSE, _BLOCK)
 
 

@@ -42,16 +42,34 @@ def test_held_out_texts(spark, data_dir):
 
 
 def test_spelling_is_a_probability():
-    """Over all words of up to two letters the probabilities add up to less than one, and likely words get most."""
+    """Over all texts of one or two letters the probabilities add up to less than one."""
     code = context_mixing.Code(np.bincount(np.frombuffer(b"ab ba ab aa ab", np.uint8), minlength=256))
-    slots = (len(context_mixing.ORDERS), 1 << context_mixing.SLOT_BITS)
-    model = context_mixing.Model(code, np.zeros(slots, np.float32), np.ones((8, slots[0]), np.float32), np.zeros((8, 32), np.float32))
+    slots = (context_mixing.TABLES, 1 << context_mixing.SLOT_BITS)
+    model = context_mixing.Model(code, np.zeros(slots, np.float32), np.ones((8, context_mixing.INPUTS), np.float32), np.zeros((8, 32), np.float32))
     letters = [chr(i) for i in range(33, 127)]
     words = letters + [a + b for a in letters for b in letters]
-    bits = model.log2(context_mixing.Stream.of(pa.array([w.lower() for w in words])))[::2]
+    bits = model.log2(context_mixing.Stream.of(pa.array([w.lower() for w in words])))
     assert 0 < sum(2**x for w, x in zip(words, bits, strict=True) if w == w.lower()) <= 1
 
 
+def test_contexts_cross_words(spark):
+    """Two words that are as frequent are told apart by the word before them."""
+    learned = [(0, "north wind"), (0, "south rain")] * 50
+    asked = [(1, "north wind"), (2, "north rain"), (3, "south rain"), (4, "south wind")]
+    docs = spark.createDataFrame(learned + asked, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in context_mixing.score(docs, F.col("doc_id") == 0).where("doc_id > 0").collect()}
+    assert score[1] > score[2] + 1 and score[3] > score[4] + 1
+
+
+def test_weights_adapt_to_the_text():
+    """With tables that know nothing, a repeated passage gets cheaper the longer it goes on."""
+    code = context_mixing.Code(np.zeros(256))
+    odds = np.zeros((context_mixing.TABLES, 1 << context_mixing.SLOT_BITS), np.float32)
+    model = context_mixing.Model(code, odds, np.full((8, context_mixing.INPUTS), 0.1, np.float32), np.zeros((8, 32), np.float32))
+    one, two, three = model.log2(context_mixing.Stream.of(pa.array(["abcdefgh" * n for n in (100, 200, 300)])))
+    assert 0 > three - two > 0.9 * (two - one)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (None, "a b"), (2, "a " * 100_000), (3, "x" * 300_000), (4, "a b"), (4, "a b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
