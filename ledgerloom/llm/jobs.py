@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import additive_model, context_mixing, decision_list, exact_copies, mixing, packing, repeated_passages, similar_sets, warc
+from ledgerloom.llm import (
+    additive_model, context_mixing, decision_list, decontamination, exact_copies, merkle, mixing, packing, ranked_search, repeated_passages,
+    similar_sets, warc,
+)
 from ledgerloom.llm.text_stats import FEATURES, text_statistics, with_ratios
 from ledgerloom.session import materialize, new_workspace, prepare
 from ledgerloom.sources.tables import read_table
@@ -115,3 +118,40 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     which pieces of them, and the text of each piece."""
     prepare(spark)
     return packing.pack(read_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    prepare(spark)
+    return ranked_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of ten words that a
+    benchmark item has too, and of which items."""
+    prepare(spark)
+    found = decontamination.find_overlaps(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"))
+    items = F.col("overlap.items")
+    return found.select(
+        "doc_id", "overlap.n_words", "overlap.n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("overlap.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, with a check of each proof against a
+    copy of the table in which every seventh document (by checksum of its id)
+    counts one character too many."""
+    prepare(spark)
+    record = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    n_chars = F.col("n_chars") + F.when(altered, 1).otherwise(0)
+    seen = merkle.record_digest(["doc_id", "source", "lang", n_chars, "text"])
+    found = merkle.manifest(
+        read_table(spark, root, "documents"), merkle.record_digest(record), group="lang", order="doc_id", carry={"seen": seen}
+    ).withColumn("folded_root", merkle.fold(F.col("seen"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
