@@ -47,7 +47,7 @@ from ledgerloom.llm.terms import split_terms
 from ledgerloom.llm.words import pieces
 from ledgerloom.session import materialize
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 BLOCK_BYTES = 1 << 20
 _WIDTH = 256  # documents of a block, so that a place in it is one byte
 _BLOCK = np.dtype([("block", "<u4"), ("most", "<u4"), ("shortest", "<u4"), ("offset", "<u4"), ("held", "<u2"), ("bytes", "<u2")])
