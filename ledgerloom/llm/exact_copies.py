@@ -19,10 +19,12 @@ of rows that also share their ``doc_id``, exactly one stays.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import SPACE
@@ -102,18 +104,34 @@ def hash_places(hashes: np.ndarray, bits: int = MAX_BITS) -> np.ndarray:
     return np.stack([hashes & np.uint64(bits - 1), hashes >> np.uint64(65 - bits.bit_length())], axis=1).astype(np.int64)
 
 
-def possibly_repeated(rows: DataFrame, column: str) -> DataFrame:
-    """``rows`` without most of those whose 64-bit hash in ``column`` occurs once.
-    ``rows`` is read twice, so it should be a table or cheap to compute."""
-    repeated = rows.sparkSession.sparkContext.broadcast(
-        repeated_bits(rows.select(column), lambda batch: hash_places(batch.column(0).to_numpy()), MAX_BITS)
-    )
+def filter_bits(hashes: int | None) -> int:
+    """The size of a filter for so many hashes, up to ``MAX_BITS``."""
+    return 1 << min(MAX_BITS.bit_length() - 1, max(16, ((hashes or 0) * 8).bit_length()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(holds(repeated.value, hash_places(batch.column(column).to_numpy())).all(axis=1)))
 
-    return rows.mapInArrow(run, rows.schema)
+@contextmanager
+def sent_to_tasks(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """``value`` as a broadcast that is released after the block, by which time
+    all that needs it must be written."""
+    sent = spark.sparkContext.broadcast(value)
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
+def possibly_repeated(rows: DataFrame, column: str, label: str) -> DataFrame:
+    """A table of ``rows`` without most of those whose 64-bit hash in ``column``
+    occurs once.  ``rows`` is read three times, so it should be a table."""
+    bits = filter_bits(rows.count())
+    repeated = repeated_bits(rows.select(column), lambda batch: hash_places(batch.column(0).to_numpy(), bits), bits)
+    with sent_to_tasks(rows.sparkSession, repeated) as sent:
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(holds(sent.value, hash_places(batch.column(column).to_numpy(), bits)).all(axis=1)))
+
+        return materialize(rows.mapInArrow(run, rows.schema), label)
 
 
 def find_copies(docs: DataFrame, bits_per_row: int = 16) -> DataFrame:

@@ -176,7 +176,7 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     again = texts.join(parts, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spans")
     singles = materialize(again.mapInArrow(strings, "doc_id long, text_hash long, start long, content long"), "strings")
-    singles = materialize(possibly_repeated(singles, "content"), "repeated-strings")
+    singles = possibly_repeated(singles, "content", "repeated-strings")
     earliest = singles.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("content", "low")
     later = singles.join(earliest, "content").where("doc_id > low").select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
     own = found.where("content is null").select("doc_id", "text_hash", "start", "end")

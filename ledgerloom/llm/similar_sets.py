@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.exact_copies import MAX_BITS, hash_places, holds, possibly_repeated, repeated_bits
+from ledgerloom.llm.exact_copies import filter_bits, hash_places, holds, possibly_repeated, repeated_bits, sent_to_tasks
 from ledgerloom.llm.words import mix, pieces, split
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import materialize
@@ -126,11 +126,13 @@ def _set_ids(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``id`` of the set of each
+    """A table of ``doc_id``, ``text_hash``, ``n_shingles`` and ``id`` of the set of each
     document, and in ``shared`` the hashes of segments that may occur elsewhere,
     where there are as many of them as similar sets share.
 
     The texts are read twice, which costs less than keeping all segments."""
+    letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    bits = filter_bits(letters * (100 - segments.percent) // (3 * segments.percent))  # two segments for each H words of six letters
 
     def hashes_of(tokens: np.ndarray) -> list[np.ndarray]:
         return [mix(sums + salt) for sums, salt, _ in (_segments(tokens, *entry) for entry in segments.entries(len(tokens)))]
@@ -141,9 +143,7 @@ def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
             tokens, first = shingle_sets(piece.column("text"), size)
             for a, b in zip(first[:-1], first[1:], strict=True):
                 found += hashes_of(tokens[a:b])
-        return hash_places(np.concatenate(found))
-
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_bits(docs.select("text"), places, MAX_BITS))
+        return hash_places(np.concatenate(found), bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -151,7 +151,7 @@ def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
             entries, rows = [], [0]
             for a, b in zip(first[:-1], first[1:], strict=True):
                 for (band, count), hashes in zip(segments.entries(int(b - a)), hashes_of(tokens[a:b]), strict=True):
-                    hits = hashes[holds(repeated.value, hash_places(hashes)).all(axis=1)]
+                    hits = hashes[holds(sent.value, hash_places(hashes, bits)).all(axis=1)]
                     needed = count - min(int(segments.differences(b - a)), count - 1)
                     if len(hits) >= needed:
                         entries.append((band, needed, hits))
@@ -164,9 +164,10 @@ def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
                 pa.ListArray.from_arrays(pa.array(rows, pa.int32()), shared),
             ], ["doc_id", "text_hash", "n_shingles", "id", "shared"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, id long, shared array<struct<band: int, needed: int, hashes: array<long>>>"
-    )
+    with sent_to_tasks(docs.sparkSession, repeated_bits(docs.select("text"), places, bits)) as sent:
+        return materialize(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+            run, "doc_id long, text_hash long, n_shingles long, id long, shared array<struct<band: int, needed: int, hashes: array<long>>>"
+        ), "segments")
 
 
 def possible_partners(shared: DataFrame) -> DataFrame:
@@ -199,10 +200,10 @@ def allocate(sets: DataFrame, shared: DataFrame, segments: Segments) -> DataFram
                 if band in bands:
                     whole, less, _ = parts(tokens, band, count)
                     found += [mix(whole ^ whole_salt), mix(less ^ less_salt)]
-        return hash_places(np.concatenate(found))
+        return hash_places(np.concatenate(found), bits)
 
     near = sets.join(shared, "id")
-    known = sets.sparkSession.sparkContext.broadcast(repeated_bits(near.select("tokens", "shared.band"), places, MAX_BITS, times=1))
+    bits = filter_bits(near.agg(F.sum(F.size("tokens") * F.size("shared"))).first()[0])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each segment that may be shared, the differences that are certain if it is not; and those of all other segments."""
@@ -214,8 +215,8 @@ def allocate(sets: DataFrame, shared: DataFrame, segments: Segments) -> DataFram
                     if band not in hits:
                         continue  # too few segments are shared for a partner here
                     whole, less, of = parts(tokens, band, count)
-                    near = holds(known.value, hash_places(mix(whole ^ less_salt))).all(axis=1)
-                    near[of[holds(known.value, hash_places(mix(less ^ whole_salt))).all(axis=1)]] = True
+                    near = holds(known.value, hash_places(mix(whole ^ less_salt), bits)).all(axis=1)
+                    near[of[holds(known.value, hash_places(mix(less ^ whole_salt), bits)).all(axis=1)]] = True
                     apart, maybe = np.where(near, 1, 2), np.isin(whole, hits[band])
                     open_ = min(int(segments.differences(len(tokens))), count - 1) + 1 - int(apart[~maybe].sum())
                     n = int(maybe.sum())
@@ -225,8 +226,9 @@ def allocate(sets: DataFrame, shared: DataFrame, segments: Segments) -> DataFram
                             pa.array(np.full(n, open_, np.int32)), pa.array(apart[maybe].astype(np.int32)),
                         ], ["hash", "id", "band", "open", "apart"])
 
-    units = near.select("id", "tokens", "shared").mapInArrow(measure, "hash long, id long, band int, open int, apart int")
-    units = materialize(units, "near-segments")
+    with sent_to_tasks(sets.sparkSession, repeated_bits(near.select("tokens", "shared.band"), places, bits, times=1)) as known:
+        units = near.select("id", "tokens", "shared").mapInArrow(measure, "hash long, id long, band int, open int, apart int")
+        units = materialize(units, "near-segments")
     crowd = units.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"))
     alone = F.col("holders") == 1
     # a segment where nobody comes near is worth two certain differences, one
@@ -271,14 +273,13 @@ def through_differences(compared: DataFrame, segments: Segments) -> DataFrame:
     of both; how few follows from the sizes.  Differences that many similar
     sets have, and elements that only the centre has, come last."""
     percent = segments.percent
-    crowded = compared.sparkSession.sparkContext.broadcast(
-        repeated_bits(compared.where("similar").select("a", "apart"), lambda batch: hash_places(_difference_keys(batch)), MAX_BITS)
-    )
+    similar = compared.where("similar")
+    bits = filter_bits(similar.agg(F.sum(F.size("apart"))).first()[0])
 
     def first_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, at = _difference_keys(batch), 0
-            last = holds(crowded.value, hash_places(keys)).all(axis=1)
+            last = holds(crowded.value, hash_places(keys, bits)).all(axis=1)
             columns = (batch.column(name).to_pylist() for name in ("a", "b", "n", "added", "similar"))
             for a, b, n, added, similar, apart in zip(*columns, batch.column("apart"), strict=True):
                 size = len(apart)
@@ -292,8 +293,10 @@ def through_differences(compared: DataFrame, segments: Segments) -> DataFrame:
                     _signed(chosen), pa.array(np.full(len(chosen), b)), pa.array(np.full(len(chosen), n, np.int32)), pa.array(np.full(len(chosen), similar)),
                 ], ["t", "b", "n", "similar"])
 
-    looked_up = materialize(compared.mapInArrow(first_few, "t long, b long, n int, similar boolean"), "differences")
-    looked_up = materialize(possibly_repeated(looked_up, "t"), "shared-differences")
+    known = repeated_bits(similar.select("a", "apart"), lambda batch: hash_places(_difference_keys(batch), bits), bits)
+    with sent_to_tasks(compared.sparkSession, known) as crowded:
+        looked_up = materialize(compared.mapInArrow(first_few, "t long, b long, n int, similar boolean"), "differences")
+    looked_up = possibly_repeated(looked_up, "t", "shared-differences")
     left = looked_up.where(~F.col("similar")).select("t", F.col("b").alias("x"), F.col("n").alias("nx"))
     sizes = (F.col("nx") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("nx") * percent)
     return left.join(looked_up, "t").where(sizes & ((F.col("x") < F.col("b")) | (F.col("similar") & (F.col("x") != F.col("b"))))).select(
@@ -306,7 +309,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     set), ``component_id`` (smallest ``doc_id`` it is linked with through any
     number of similar documents, its own included) and ``text_hash``."""
     segments = Segments(percent)
-    indexed = materialize(index_segments(docs, size, segments), "segments")
+    indexed = index_segments(docs, size, segments)
     shared = materialize(indexed.where(F.size("shared") > 0).select("id", "shared").dropDuplicates(["id"]), "shared-segments")
     candidates = possible_partners(shared)
     holders = materialize(
