@@ -27,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.terms import free_name
 from ledgerloom.llm.words import SPACE
 from ledgerloom.session import materialize
 
@@ -173,19 +174,20 @@ def drop_copies(docs: DataFrame, bits_per_row: int = 16) -> DataFrame:
 
     Documents are dropped by ``doc_id``.  Where rows share a ``doc_id``, which
     is rare, their texts are compared again to tell them apart."""
+    other, own, of = (free_name(docs.columns, name) for name in ("id_of", "digest", "digest_of"))
     found = materialize(find_copies(docs, bits_per_row), "copies")
     shared = materialize(
-        found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("_id")),
+        found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias(other)),
         "shared-ids",
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
+    same = F.col("doc_id").eqNullSafe(F.col(other))
+    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias(other))
     if shared.isEmpty():
         return docs.join(gone, same, "left_anti")
-    winners = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_of"))
+    winners = found.where("kept").select(F.col("doc_id").alias(other), F.col("digest").alias(of))
     apart = (
-        docs.join(shared, same, "left_semi").withColumn("_digest", digest(F.col("text")))
-        .dropDuplicates(["doc_id", "_digest"])
-        .join(winners, same & (F.col("_digest") == F.col("_of")), "left_semi").drop("_digest")
+        docs.join(shared, same, "left_semi").withColumn(own, digest(F.col("text")))
+        .dropDuplicates(["doc_id", own])
+        .join(winners, same & (F.col(own) == F.col(of)), "left_semi").drop(own)
     )
     return docs.join(gone.union(shared), same, "left_anti").unionByName(apart)

@@ -38,7 +38,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a similarity of 90% or more of their
     three-word shingles, each named by its smallest document."""
     prepare(spark)
-    return similar_sets.link_similar(read_table(spark, root, "documents"), size=3, percent=90).drop("text_hash")
+    return similar_sets.link_similar(read_table(spark, root, "documents"), size=3, percent=90).drop("text_hash", "kept")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.terms import free_name
 from ledgerloom.llm.words import WORD
 from ledgerloom.session import materialize
 
@@ -49,8 +50,8 @@ def source_targets(sources: DataFrame, max_repeats: float = 3.0) -> DataFrame:
     return sources.withColumn("target", target.cast("double"))
 
 
-def count_copies(docs: DataFrame, weights, max_repeats: float = 3.0, seeds: int = 32) -> DataFrame:
-    """``docs`` with a struct ``_mix``: the document's ``size`` in words, its
+def count_copies(docs: DataFrame, weights, max_repeats: float = 3.0, seeds: int = 32, name: str = "_mix") -> DataFrame:
+    """``docs`` with a struct ``name``: the document's ``size`` in words, its
     source's ``source_size`` and ``target``, and how many ``copies`` the mix
     takes.  ``weights`` gets the table of distinct sources (``source``,
     ``source_size``) and returns it with a positive ``weight``.
@@ -69,36 +70,35 @@ def count_copies(docs: DataFrame, weights, max_repeats: float = 3.0, seeds: int
         .select(F.col("source").alias("_source"), "source_size", "target", rate.alias("_rate")),
         "source-targets",
     )
-    own = F.col("source").eqNullSafe(F.col("_source"))
 
-    def copies(seed, key) -> F.Column:
+    def copies(seed, key, rate) -> F.Column:
         draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / F.lit(float(2**53))
-        return F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("long")
+        return F.floor(rate) + (draw < F.col(rate) - F.floor(rate)).cast("long")
 
-    tried = narrow.join(targets, own).groupBy("_source", "target").agg(
-        *[F.sum(F.col("size") * copies(F.lit(k), F.col("key"))).alias(f"taken{k}") for k in range(seeds)]
+    tried = narrow.join(targets, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source", "target").agg(
+        *[F.sum(F.col("size") * copies(F.lit(k), F.col("key"), "_rate")).alias(f"taken{k}") for k in range(seeds)]
     )
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{k}") - F.col("target")), F.lit(k).alias("seed")) for k in range(seeds)]))
     drawn = materialize(tried.select(F.col("_source").alias("_drawn"), nearest["seed"].alias("seed")), "source-seeds")
-    of = materialize(  # a table of known size, so the planner need not shuffle the texts to join it
+    source_of, of_source, rate_of = (free_name(docs.columns, c) for c in ("source_of", "of_source", "rate_of"))
+    rates = materialize(  # a table of known size, so the planner need not shuffle the texts to join it
         targets.join(drawn, F.col("_source").eqNullSafe(F.col("_drawn"))).select(
-            "_source", F.struct("source_size", "target", "seed").alias("_of"), "_rate"
+            F.col("_source").alias(source_of), F.struct("source_size", "target", "seed").alias(of_source), F.col("_rate").alias(rate_of)
         ),
         "source-rates",
     )
-    taken = copies(F.col("_of.seed"), key)
-    return docs.join(of, own).select(
+    taken = copies(F.col(f"{of_source}.seed"), key, rate_of)
+    return docs.join(rates, F.col("source").eqNullSafe(F.col(source_of))).select(
         *[docs[c] for c in docs.columns],
-        F.struct(size.alias("size"), F.col("_of.source_size"), F.col("_of.target"), taken.alias("copies")).alias("_mix"),
+        F.struct(size.alias("size"), F.col(f"{of_source}.source_size"), F.col(f"{of_source}.target"), taken.alias("copies")).alias(name),
     )
 
 
 def mix_sources(docs: DataFrame, weights, max_repeats: float = 3.0) -> DataFrame:
     """The mix: rows of ``docs``, each as often as its copies."""
-    counted = count_copies(docs, weights, max_repeats)
-    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_mix.copies").cast("int")))).drop(
-        "_mix", "_copy"
-    )
+    name, copy = free_name(docs.columns, "mix"), free_name(docs.columns, "copy")
+    counted = count_copies(docs, weights, max_repeats, name=name)
+    return counted.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(f"{name}.copies").cast("int")))).drop(name, copy)
 
 
 def cycled_weights(cycle: tuple[float, ...]):

@@ -8,10 +8,10 @@ none accepts the piece.  Each sequence carries what it holds as two bit maps,
 so a conflict is one AND.
 
 Documents are dealt to shards by a hash, and each shard is packed on its own,
-longest piece first.  A shard holds a few thousand documents whatever the
-size of the corpus, and leaves a handful of sequences part empty.  Texts
-longer than a sequence are cut into full pieces and a rest; nothing is left
-out.
+longest piece first.  A shard holds a few thousand documents, fewer if they
+are long, whatever the size of the corpus, and leaves a handful of sequences
+part empty.  Texts longer than a sequence are cut into full pieces and a
+rest; nothing is left out.
 
 Defined cases: a null source is a source of its own; documents without words
 take no space and still get a place; repeated rows are placed each; an empty
@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.exact_copies import digest
 from ledgerloom.llm.words import pieces as text_pieces, split
 
+#: A shard holds about so many documents, and letters, at most.
 SHARD_ROWS = 4_000
+SHARD_LETTERS = 32_000_000
 
 
 def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity: int, per_source: int) -> np.ndarray:
@@ -115,7 +117,8 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, with_text:
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", "source", F.xxhash64(digest(F.col("text"))).alias("cluster"))
     measured = rows.mapInArrow(measure, "doc_id long, " + "text string, " * with_text + "source string, cluster long, words long")
-    shards = max(1, docs.count() // SHARD_ROWS)
+    n_docs, letters = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    shards = max(1, n_docs // SHARD_ROWS, letters // SHARD_LETTERS)
     sharded = measured.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(shards)))
     return sharded.groupBy("shard").applyInArrow(
         place, "sequence_id string, n_words long, doc_ids array<long>, pieces array<long>, lengths array<long>, texts array<string>"

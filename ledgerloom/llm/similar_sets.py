@@ -41,6 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.exact_copies import filter_bits, hash_places, holds, possibly_repeated, repeated_bits, sent_to_tasks
+from ledgerloom.llm.terms import free_name
 from ledgerloom.llm.words import mix, pieces, split
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import materialize
@@ -132,7 +133,7 @@ def index_segments(docs: DataFrame, size: int, segments: Segments) -> DataFrame:
 
     The texts are read twice, which costs less than keeping all segments."""
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = filter_bits(letters * (100 - segments.percent) // (3 * segments.percent))  # two segments for each H words of six letters
+    bits = filter_bits(letters * (100 - segments.percent) // (3 * segments.percent))  # six letters a word, two segments for each of H differences
 
     def hashes_of(tokens: np.ndarray) -> list[np.ndarray]:
         return [mix(sums + salt) for sums, salt, _ in (_segments(tokens, *entry) for entry in segments.entries(len(tokens)))]
@@ -307,7 +308,8 @@ def through_differences(compared: DataFrame, segments: Segments) -> DataFrame:
 def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles`` (size of its
     set), ``component_id`` (smallest ``doc_id`` it is linked with through any
-    number of similar documents, its own included) and ``text_hash``."""
+    number of similar documents, its own included), ``text_hash``, and ``kept``:
+    false for all but the first document of each group."""
     segments = Segments(percent)
     indexed = index_segments(docs, size, segments)
     shared = materialize(indexed.where(F.size("shared") > 0).select("id", "shared").dropDuplicates(["id"]), "shared-segments")
@@ -332,16 +334,19 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         indexed.select("doc_id", "text_hash", "n_shingles", "id").join(labels, "id", "left").select("doc_id", "text_hash", "n_shingles", of.alias("set")),
         "set-labels",
     )
-    smallest = labelled.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("smallest"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    smallest = labelled.where("set is not null").groupBy("set").agg(F.min(order).alias("first"))
+    apart = F.col("set").isNull()
     return labelled.join(smallest, "set", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"), "text_hash"
+        "doc_id", "n_shingles", F.when(apart, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"), "text_hash",
+        (apart | (order == F.col("first"))).alias("kept"),
     )
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of linked ones, the one with the
-    smallest ``doc_id``.  Rows that share both ``doc_id`` and text stay or go together."""
-    gone = link_similar(docs, size, percent).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
-    )
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_hash"]), "left_anti")
+    """``docs`` with one document of each group of linked ones: the one with the
+    smallest ``doc_id`` (null last), then the smallest hash of its text.  Rows
+    that share both ``doc_id`` and text stay or go together."""
+    doc_id, text_hash = (free_name(docs.columns, name) for name in ("id_of", "hash_of"))
+    gone = link_similar(docs, size, percent).where(~F.col("kept")).select(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash))
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone[doc_id]) & (F.xxhash64(docs["text"]) == gone[text_hash]), "left_anti")

@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from ledgerloom.llm import exact_copies, jobs, mixing
+from ledgerloom.llm import exact_copies, jobs, mixing, similar_sets
 from ledgerloom.sources.tables import read_table
 
 ROWS = [
@@ -75,3 +75,14 @@ def test_mix_emits_whole_rows(spark):
     mixed = mixing.mix_sources(docs, mixing.cycled_weights((5, 2, 1)))
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mixing.mix_sources(docs.limit(0), mixing.cycled_weights((5, 2, 1))).count() == 0
+
+
+def test_columns_may_have_any_name(spark):
+    names = ("_id", "id_of", "digest", "_digest", "_source", "source_of", "rate_of", "_rate", "mix", "_mix", "copy", "hash_of")
+    docs = spark.createDataFrame(
+        [(i, f"{'same' if i < 3 else i} text", "s", *[f"{n}{i}" for n in names]) for i in (1, 2, 3, 4, 4)],
+        ["doc_id", "text", "source", *names],
+    )
+    for result in (exact_copies.drop_copies(docs), mixing.mix_sources(docs, mixing.cycled_weights((1,))), similar_sets.drop_similar(docs)):
+        assert result.columns == docs.columns
+        assert all(r._id == f"_id{r.doc_id}" and r.mix == f"mix{r.doc_id}" for r in result.collect())

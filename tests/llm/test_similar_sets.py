@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import jobs, similar_sets
 from ledgerloom.llm.words import WORD
@@ -79,5 +80,8 @@ def test_odd_rows(spark):
     assert got == [(0, 3, 4), (4, 1, 4), (4, 3, 4), (4, 3, 4), (5, 0, 5), (6, 1, 6)]
     left = similar_sets.drop_similar(docs)
     assert left.columns == docs.columns
-    assert sorted(r.id for r in left.collect()) == [2, 3, 4, 5, 6]
+    kept = sorted(r.id for r in left.collect())
+    assert len(kept) == 4 and kept[0] in (2, 3) and kept[1:] == [4, 5, 6]  # one of the near copies, though they share an id
+    unnamed = docs.where("id < 4").withColumn("doc_id", F.lit(None).cast("long"))
+    assert similar_sets.drop_similar(unnamed).select("text").distinct().count() == 1
     assert similar_sets.drop_similar(docs.limit(0)).count() == 0
