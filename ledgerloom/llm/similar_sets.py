@@ -178,9 +178,9 @@ def possible_partners(shared: DataFrame) -> DataFrame:
     return rows.join(several, "hash").groupBy("id", "band", "needed").agg(F.count(F.lit(1)).alias("n")).where("n >= needed").select("id").distinct()
 
 
-def allocate(sets: DataFrame, shared: DataFrame, segments: Segments) -> DataFrame:
+def allocate(sets: DataFrame, segments: Segments) -> DataFrame:
     """The segments in which sets must be looked up: ``hash``, ``id``, and how much
-    the set shares in all (``weight``).  ``shared`` has the segments of each set
+    the set shares in all (``weight``).  ``sets`` have ``shared``, their segments
     that may occur elsewhere.
 
     A Bloom filter holds all segments and all deletion neighbourhoods.  Where it
@@ -203,8 +203,7 @@ def allocate(sets: DataFrame, shared: DataFrame, segments: Segments) -> DataFram
                     found += [mix(whole ^ whole_salt), mix(less ^ less_salt)]
         return hash_places(np.concatenate(found), bits)
 
-    near = sets.join(shared, "id")
-    bits = filter_bits(near.agg(F.sum(F.size("tokens") * F.size("shared"))).first()[0])
+    bits = filter_bits(sets.agg(F.sum(F.size("tokens") * F.size("shared"))).first()[0])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each segment that may be shared, the differences that are certain if it is not; and those of all other segments."""
@@ -227,8 +226,8 @@ def allocate(sets: DataFrame, shared: DataFrame, segments: Segments) -> DataFram
                             pa.array(np.full(n, open_, np.int32)), pa.array(apart[maybe].astype(np.int32)),
                         ], ["hash", "id", "band", "open", "apart"])
 
-    with sent_to_tasks(sets.sparkSession, repeated_bits(near.select("tokens", "shared.band"), places, bits, times=1)) as known:
-        units = near.select("id", "tokens", "shared").mapInArrow(measure, "hash long, id long, band int, open int, apart int")
+    with sent_to_tasks(sets.sparkSession, repeated_bits(sets.select("tokens", "shared.band"), places, bits, times=1)) as known:
+        units = sets.select("id", "tokens", "shared").mapInArrow(measure, "hash long, id long, band int, open int, apart int")
         units = materialize(units, "near-segments")
     crowd = units.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"))
     alone = F.col("holders") == 1
@@ -319,9 +318,9 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         "candidates",
     )
     same = docs["doc_id"].cast("long").eqNullSafe(holders["doc_id"]) & (F.xxhash64(docs["text"]) == holders["text_hash"])
-    sets = materialize(_sets_of(docs.join(holders, same, "left_semi"), size), "sets")
+    sets = materialize(_sets_of(docs.join(holders, same, "left_semi"), size).join(shared, "id"), "sets")
 
-    looked_up = materialize(allocate(sets, shared, segments), "looked-up")
+    looked_up = materialize(allocate(sets, segments), "looked-up")
     centres = looked_up.groupBy("hash").agg(F.max(F.struct("weight", "id"))["id"].alias("a"))
     stars = looked_up.join(centres, "hash").where("a != id").select("a", F.col("id").alias("b")).distinct()
     compared = materialize(compare(stars, sets, percent), "compared")
