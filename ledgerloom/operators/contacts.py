@@ -1,11 +1,12 @@
 """Phone mart steps: natural persons, contact features, resolution to master
 customers, duplicate and priority flags, collapsing and rebuilt validity.
 
-Every per-number or per-customer maximum or count is a grouped aggregate
-joined back null-safely rather than a window, so a placeholder number
-carried by thousands of customers is combined map-side, and adaptive
-execution can split it on the join.  The two ordered steps (collapsing and
-end dates) use the bucketed neighbour operator, bucketed by start year.
+Every per-number maximum or count is a grouped aggregate joined back
+null-safely rather than a window, so a placeholder number carried by
+thousands of customers is combined map-side, and adaptive execution can
+split it on the join.  The steps within one customer (top weight, collapsing
+and end dates) are windows: a customer has few contacts, and all three share
+one shuffle.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import OPEN_DATE, current_at, flag
-from ledgerloom.operators.sequence import group_count_join, group_max_join, neighbor
+from ledgerloom.operators.sequence import group_count_join, group_max_join
 
 # A step that makes a DataFrame's rows durable and cuts its lineage.
 Materialize = Callable[[DataFrame], DataFrame]
@@ -148,6 +149,26 @@ def bridged_masters(bridge: DataFrame, person_keys: DataFrame, as_of: _dt.dateti
     )
 
 
+def contact_owners(persons: DataFrame, bridge: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Which current master person (``owner_rk``) the contacts of a party belong
+    to: of master parties (``from_master``) itself, of local ones every
+    current person that a current bridge row leads to."""
+    keys = current_person_keys(persons, as_of)
+    own = keys.select(F.lit(True).alias("from_master"), "counterparty_rk", F.col("counterparty_rk").alias("owner_rk"))
+    bridged = bridged_masters(bridge, keys, as_of)
+    return own.union(bridged.select(F.lit(False), "counterparty_rk", "uniq_counterparty_rk"))
+
+
+def owned_contacts(contacts: DataFrame, owners: DataFrame) -> DataFrame:
+    """``contacts`` once for each person they belong to (``owner_rk``)."""
+    return contacts.withColumn("from_master", F.col("src_cd") == MASTER_SOURCE).join(owners, ["from_master", "counterparty_rk"]).drop("from_master")
+
+
+def attach_owners(features: DataFrame, owners: DataFrame) -> DataFrame:
+    """Contact features under the key of their owner, rows equal in all columns once."""
+    return owned_contacts(features, owners).withColumn("counterparty_rk", F.col("owner_rk")).select(*FEATURE_COLUMNS).distinct()
+
+
 def resolve_contacts(features: DataFrame, persons: DataFrame, bridge: DataFrame,
                      as_of: _dt.datetime) -> DataFrame:
     """Contacts attached to current master persons, without duplicates.
@@ -156,16 +177,7 @@ def resolve_contacts(features: DataFrame, persons: DataFrame, bridge: DataFrame,
     the others take the master key of every current bridge row that leads
     to a current person.  Rows equal in all columns are kept once.
     """
-    keys = current_person_keys(persons, as_of)
-    is_master = F.col("src_cd") == MASTER_SOURCE
-    direct = features.where(is_master).join(keys, "counterparty_rk", "left_semi")
-    pairs = bridged_masters(bridge, keys, as_of)
-    bridged = (
-        features.where(~is_master).join(pairs, "counterparty_rk", "inner")
-        .withColumn("counterparty_rk", F.col("uniq_counterparty_rk"))
-        .select(*FEATURE_COLUMNS)
-    )
-    return direct.select(*FEATURE_COLUMNS).unionByName(bridged).distinct()
+    return attach_owners(features, contact_owners(persons, bridge, as_of))
 
 
 def duplicate_phone_flag(resolved: DataFrame) -> DataFrame:
@@ -213,82 +225,70 @@ def main_flags(weighted: DataFrame) -> DataFrame:
         .when(F.col("weight") == F.col("_number_top"), 1)
         .otherwise(0)
     )
-    by_customer = group_max_join(
-        by_number.withColumn("main_dup_flg", main_dup.cast("int")), ["counterparty_rk"], F.col("weight"), "_customer_top"
-    )
-    return by_customer.withColumn(
-        "main_phone_flg", flag(F.col("weight") == F.col("_customer_top"))
-    ).drop("_number_top", "_customer_top")
+    customer_top = F.max("weight").over(Window.partitionBy("counterparty_rk"))
+    return by_number.withColumns({
+        "main_dup_flg": main_dup.cast("int"), "main_phone_flg": flag(F.col("weight") == customer_top),
+    }).drop("_number_top")
 
 
-def _year_bucket() -> Column:
-    return F.year("effective_from_date")
-
-
-def collapse_order() -> list:
+def collapse_order() -> list[Column]:
     """Order within (customer, number): start, type, source, end, tracked."""
     cols = ["effective_from_date", "phone_type_cd", "src_cd", "effective_to_date", *TRACKED]
-    return [(F.col(c), True) for c in cols]
+    return [F.col(c).asc_nulls_last() for c in cols]
 
 
 def mark_unchanged(flagged: DataFrame) -> DataFrame:
     """``keep`` = 0 when a row repeats its predecessor of the same customer
     and number in all tracked attributes (NULL equal to NULL), else 1."""
-    with_prev = neighbor(
-        flagged, ["counterparty_rk", "phone_num"], collapse_order(), _year_bucket(), list(TRACKED), "_prev"
-    )
+    order = Window.partitionBy("counterparty_rk", "phone_num").orderBy(*collapse_order())
+    with_prev = flagged.withColumn("_prev", F.lag(F.struct(*TRACKED)).over(order))
     same = F.lit(True)
     for c in TRACKED:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
     return with_prev.withColumn("keep", F.when(F.col("_prev").isNotNull() & same, 0).otherwise(1)).drop("_prev")
 
 
-def mart_order() -> list:
+def mart_order() -> list[Column]:
     """Order of kept rows within a customer: start, number, type, source, end, tracked."""
     cols = ["effective_from_date", "phone_num", "phone_type_cd", "src_cd", "effective_to_date", *TRACKED]
-    return [(F.col(c), True) for c in cols]
+    return [F.col(c).asc_nulls_last() for c in cols]
 
 
 def rebuild_validity(kept: DataFrame, by_number: bool = False) -> DataFrame:
     """Mart rows: each kept row ends at the next kept row's start, per
     customer (or per customer and number), or at the open-ended date."""
     keys = ["counterparty_rk", "phone_num"] if by_number else ["counterparty_rk"]
-    chained = neighbor(kept, keys, mart_order(), _year_bucket(), ["effective_from_date"], "_next", "next")
-    return chained.select(
+    following = F.lead("effective_from_date").over(Window.partitionBy(*keys).orderBy(*mart_order()))
+    return kept.select(
         F.col("counterparty_rk").alias("mdm_customer_rk"),
         "phone_type_cd",
         F.col("effective_from_date").alias("business_start_dt"),
-        F.coalesce(F.col("_next.effective_from_date"), F.lit(OPEN_DATE)).alias("business_end_dt"),
+        F.coalesce(following, F.lit(OPEN_DATE)).alias("business_end_dt"),
         "phone_num",
         *[F.col(c).cast("boolean").alias(c) for c in MART_FLAGS],
     )
 
 
 def scored_contacts(parties: DataFrame, types: DataFrame, contacts: DataFrame, bridge: DataFrame,
-                    as_of: _dt.datetime) -> DataFrame:
-    """Resolved contacts with duplicate flag and weight (all feature columns kept)."""
-    persons = select_individuals(parties, types)
-    resolved = resolve_contacts(contact_features(contacts), persons, bridge, as_of)
-    return with_weight(duplicate_phone_flag(resolved), as_of)
+                    as_of: _dt.datetime, materialize: Materialize | None = None) -> DataFrame:
+    """Resolved contacts with duplicate flag and weight (all feature columns kept).
+
+    The flags that follow read the resolved contacts once for each number and
+    once for each row; ``materialize`` is applied to them, so that the
+    contacts themselves are read for the first step only."""
+    cut = materialize or (lambda df: df)
+    resolved = resolve_contacts(contact_features(contacts), select_individuals(parties, types), bridge, as_of)
+    return with_weight(duplicate_phone_flag(cut(resolved)), as_of)
 
 
 def collapsed_contacts(parties: DataFrame, types: DataFrame, contacts: DataFrame, bridge: DataFrame,
                        as_of: _dt.datetime, materialize: Materialize | None = None) -> DataFrame:
-    """Scored contacts with the two main flags and ``keep``.
-
-    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to
-    the flagged rows before the ordered step reads them twice."""
-    cut = materialize or (lambda df: df)
-    return mark_unchanged(cut(main_flags(scored_contacts(parties, types, contacts, bridge, as_of))))
+    """Scored contacts with the two main flags and ``keep``."""
+    return mark_unchanged(main_flags(scored_contacts(parties, types, contacts, bridge, as_of, materialize)))
 
 
 def phone_mart(parties: DataFrame, types: DataFrame, contacts: DataFrame, bridge: DataFrame,
                as_of: _dt.datetime, by_number: bool = False, materialize: Materialize | None = None) -> DataFrame:
-    """The versioned phone mart, end to end.
-
-    Both ordered steps (collapsing, then end dates) read their input twice,
-    once per row and once for the bucket edges; ``materialize`` is applied
-    to each input so the steps before it run once."""
-    cut = materialize or (lambda df: df)
+    """The versioned phone mart, end to end."""
     collapsed = collapsed_contacts(parties, types, contacts, bridge, as_of, materialize)
-    return rebuild_validity(cut(collapsed.where(F.col("keep") == 1)), by_number)
+    return rebuild_validity(collapsed.where(F.col("keep") == 1), by_number)

@@ -48,7 +48,8 @@ def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=REFRESH_INTERVAL)
 
 
-def _start(writer, checkpoint: str, once: bool, name: str) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, once: bool, name: str) -> StreamingQuery:
+    """Start a query that keeps its progress in ``checkpoint``, over what is there or for good."""
     return _trigger(writer.option("checkpointLocation", checkpoint).queryName(name), once).start()
 
 
@@ -78,7 +79,7 @@ def start_dedup(log_stream: DataFrame, store: TableStore, checkpoint: str, once:
         if tag not in store.tags("changes"):
             store.append("changes", batch, tag=tag)
 
-    return _start(dedup_changes(log_stream).writeStream.foreachBatch(write), checkpoint, once, "dedup_changes")
+    return start_stream(dedup_changes(log_stream).writeStream.foreachBatch(write), checkpoint, once, "dedup_changes")
 
 
 def daily_counts(log_stream: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def start_daily_counts(log_stream: DataFrame, store: TableStore, checkpoint: str
         store.replace("daily_counts", batch, tag=f"batch={batch_id}")
 
     writer = daily_counts(log_stream).writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, once, "daily_operation_counts")
+    return start_stream(writer, checkpoint, once, "daily_operation_counts")
 
 
 def start_current_state(log_stream: DataFrame, store: TableStore, checkpoint: str,
@@ -113,7 +114,7 @@ def start_current_state(log_stream: DataFrame, store: TableStore, checkpoint: st
         state = store.read("state") if store.exists("state") else None
         store.replace("state", merge_changes(state, batch), tag=f"batch={batch_id}")
 
-    return _start(log_stream.writeStream.foreachBatch(merge), checkpoint, once, "current_state")
+    return start_stream(log_stream.writeStream.foreachBatch(merge), checkpoint, once, "current_state")
 
 
 def rechain(store: TableStore, batch: DataFrame, tag: str, buckets: int = HISTORY_BUCKETS) -> None:
@@ -151,7 +152,7 @@ def start_history_refresh(log_stream: DataFrame, store: TableStore, checkpoint:
         calendar = calendar_dimension(history, "updated_dttm")
         store.replace("daily_operations", daily_operations(history, calendar, "updated_dttm"), tag=tag)
 
-    return _start(log_stream.writeStream.foreachBatch(refresh), checkpoint, once, "history_refresh")
+    return start_stream(log_stream.writeStream.foreachBatch(refresh), checkpoint, once, "history_refresh")
 
 
 def start_load_time_history(log_stream: DataFrame, store: TableStore, checkpoint: str, once: bool = True,
@@ -167,7 +168,7 @@ def start_load_time_history(log_stream: DataFrame, store: TableStore, checkpoint
             load_history(store, stage_changes(batch), as_of, match="pair", tag=tag)
         refresh_reports(store, store.read("history"), as_of, tag=tag)
 
-    return _start(log_stream.writeStream.foreachBatch(load), checkpoint, once, "load_time_history")
+    return start_stream(log_stream.writeStream.foreachBatch(load), checkpoint, once, "load_time_history")
 
 
 def windowed_counts(log_stream: DataFrame, delay: str = "1 hour", width: str = "10 minutes") -> DataFrame:
@@ -192,4 +193,4 @@ def start_windowed_counts(log_stream: DataFrame, path: str, checkpoint: str, onc
                           delay: str = "1 hour") -> StreamingQuery:
     """Append each closed window to a Parquet table at ``path``."""
     writer = windowed_counts(log_stream, delay).writeStream.outputMode("append").format("parquet").option("path", path)
-    return _start(writer, checkpoint, once, "windowed_operation_counts")
+    return start_stream(writer, checkpoint, once, "windowed_operation_counts")
