@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.columns import count_where, valid_on
+from ledgerloom.operators.periods import join_periods, merge_periods, periods_of
 from ledgerloom.operators.quality import any_null, check_constraints
 from ledgerloom.operators.sequence import running_max, running_sum
 from ledgerloom.schemas import BANK_ACCOUNT, COUNTERPARTY, COUNTERPARTY_X_ACCOUNT, MODEL_COUNTERPARTY_COLUMNS
@@ -129,6 +130,32 @@ def accounts_as_of(accounts: DataFrame, links: DataFrame, parties: DataFrame, cu
     ).distinct()
 
 
+def account_dimension_history(accounts: DataFrame, links: DataFrame, parties: DataFrame, currency: DataFrame,
+                              status: DataFrame, balance: DataFrame, branch: DataFrame) -> DataFrame:
+    """The rows of :func:`accounts_as_of` for every date: one row for each
+    period [valid_from, valid_to) in which an account with the same
+    attributes, owner and labels is among them.
+
+    Each join cuts the account's periods where the joined attribute changes;
+    in the end, periods that differ in nothing shown are merged again."""
+    live = ~F.col("deleted_flg")
+    rows = periods_of(accounts.where(live), [
+        "account_num", "account_type", "account_open_date", "currency_cd", "status_cd", "second_order_account_num", "bank_cd",
+    ])
+    for table, key, label in (
+        (currency, "currency_cd", "currency_abc_cd"), (status, "status_cd", "status_name"),
+        (balance, "second_order_account_num", "balance_name"), (branch, "bank_cd", "bank_name"),
+    ):
+        rows = join_periods(rows, periods_of(table.where(live), [key, label]), key).drop(key)
+    masters = parties.where(F.col("src_cd") == MASTER_SOURCE)
+    rows = join_periods(rows, periods_of(links, ["account_num", "counterparty_rk"]), "account_num")
+    rows = join_periods(rows, periods_of(masters, ["counterparty_rk", "counterparty_name"]), "counterparty_rk")
+    return merge_periods(rows).select(
+        "account_num", "account_type", "account_open_date", "counterparty_rk", "counterparty_name",
+        "currency_abc_cd", "status_name", "balance_name", "bank_name", F.col("start").alias("valid_from"), F.col("end").alias("valid_to"),
+    )
+
+
 def account_number_check(accounts: DataFrame) -> DataFrame:
     """One row per distinct (number, ledger, currency) and broken layout rule."""
     triples = accounts.select("account_num", "second_order_account_num", "currency_cd").distinct()

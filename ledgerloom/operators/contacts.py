@@ -88,8 +88,8 @@ MART_COLUMNS = (
 )
 
 
-def select_individuals(parties: DataFrame, types: DataFrame) -> DataFrame:
-    """Every version of master parties whose master type is a natural person.
+def individual_versions(parties: DataFrame, types: DataFrame) -> DataFrame:
+    """Every version of master parties whose master type is a natural person, with all columns.
 
     A semi join keeps each party row once even if the code were listed
     twice; the planner broadcasts the dictionary when its size allows.
@@ -98,7 +98,12 @@ def select_individuals(parties: DataFrame, types: DataFrame) -> DataFrame:
         (F.col("src_cd") == MASTER_SOURCE) & (F.col("counterparty_type_desc") == NATURAL_PERSON)
     ).select("counterparty_type_cd")
     masters = parties.where(F.col("src_cd") == MASTER_SOURCE)
-    return masters.join(person_types, "counterparty_type_cd", "left_semi").select(*PERSON_COLUMNS)
+    return masters.join(person_types, "counterparty_type_cd", "left_semi")
+
+
+def select_individuals(parties: DataFrame, types: DataFrame) -> DataFrame:
+    """Type, source and validity of every version of natural persons in the master system."""
+    return individual_versions(parties, types).select(*PERSON_COLUMNS)
 
 
 def contact_features(contacts: DataFrame) -> DataFrame:

@@ -89,6 +89,14 @@ def accounts_as_of(spark: SparkSession, root: str) -> DataFrame:
     return model.accounts_as_of(*frames, SNAPSHOT_DAY)
 
 
+def account_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The account dimension over all time, written as a table that replaces the old one."""
+    frames = _read(spark, root, "bank_account", "counterparty_x_account", "counterparty", "dict_currency",
+                   "dict_status", "dict_balance_account", "dict_bank_branch")
+    store = TableStore(spark, new_workspace(spark, "account_dimension"), fresh=True)
+    return store.replace("account_dimension", model.account_dimension_history(*frames))
+
+
 def account_number_check(spark: SparkSession, root: str) -> DataFrame:
     return model.account_number_check(*_read(spark, root, "bank_account"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import contact_checks as checks
 from ledgerloom.operators import contacts as steps
+from ledgerloom.operators import matching, profiles
 from ledgerloom.operators.components import clusters
 from ledgerloom.session import materialize, new_workspace, prepare
 from ledgerloom.sources.store import TableStore
@@ -24,6 +25,8 @@ from ledgerloom.sources.tables import read_table
 # The instant the mart is built at, and the day its reports look at.
 MART_AS_OF = _dt.datetime(2024, 4, 1, 12, 0, 0)
 REPORT_DAY = _dt.date(2024, 4, 1)
+# The earlier build that the mart is compared with.
+EARLIER_AS_OF = _dt.datetime(2023, 10, 1, 12, 0, 0)
 # Numbers carried by more customers than this are not used to link customers.
 CLUSTER_MAX_CUSTOMERS = 100
 
@@ -52,8 +55,8 @@ class _Inputs:
     def scored(self) -> DataFrame:
         return steps.scored_contacts(self.parties, self.types, self.contacts, self.bridge, MART_AS_OF)
 
-    def mart(self, by_number: bool = False) -> DataFrame:
-        return steps.phone_mart(self.parties, self.types, self.contacts, self.bridge, MART_AS_OF, by_number,
+    def mart(self, by_number: bool = False, as_of: _dt.datetime = MART_AS_OF) -> DataFrame:
+        return steps.phone_mart(self.parties, self.types, self.contacts, self.bridge, as_of, by_number,
                                 materialize=_cut)
 
 
@@ -156,3 +159,25 @@ def counterparty_versions_at(spark: SparkSession, root: str) -> DataFrame:
 
 def counterparty_version_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return checks.counterparty_version_overlaps(_Inputs(spark, root).parties)
+
+
+def bridge_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Masters proposed for local parties that the identity bridge leads nowhere."""
+    inputs = _Inputs(spark, root)
+    return matching.bridge_match_candidates(inputs.parties, inputs.contacts, inputs.bridge, REPORT_DAY)
+
+
+def customer_profile_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of current natural persons, written as a table that replaces the old one."""
+    inputs = _Inputs(spark, root)
+    links, accounts = (read_table(spark, root, t) for t in ("counterparty_x_account", "bank_account"))
+    found = profiles.customer_profiles(inputs.parties, inputs.types, links, accounts, inputs.mart(), REPORT_DAY)
+    return TableStore(spark, new_workspace(spark, "customer_profiles"), fresh=True).replace("customer_profiles", found)
+
+
+def mart_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the phone mart over half a year: both builds are written, then compared."""
+    inputs = _Inputs(spark, root)
+    store = TableStore(spark, new_workspace(spark, "mart_versions"), fresh=True)
+    old, new = (store.replace(f"mart_{at:%Y%m%d}", inputs.mart(as_of=at)) for at in (EARLIER_AS_OF, MART_AS_OF))
+    return profiles.mart_version_diff(old, new)

@@ -46,6 +46,8 @@ def norm(v):
         return ("n", str(v))
     if isinstance(v, (bytes, bytearray)):
         return ("s", bytes(v).hex())
+    if isinstance(v, list):
+        return ("l", *map(norm, v))
     return ("s", v) if v is not None else ("null",)
 
 
