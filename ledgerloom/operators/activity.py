@@ -28,6 +28,7 @@ from ledgerloom.operators.changes import (
     with_running_count,
 )
 from ledgerloom.operators.sequence import running_max, running_sum
+from ledgerloom.session import materialize
 
 # The statuses the account source writes, spelled exactly.
 KNOWN_STATUSES = ("opened", "blocked", "arrested", "reserved", "closed")
@@ -36,6 +37,11 @@ KNOWN_STATUSES = ("opened", "blocked", "arrested", "reserved", "closed")
 # buckets that split one account's arrivals over many tasks.
 LSN_BUCKET_SHIFT = 48
 
+# Capture times as whole microseconds: what is added so that none is negative,
+# and the number of bits that hold every time up to the year 9999.
+FIRST_TIME = 1 << 56
+TIME_BITS = 59
+
 
 def _op_counts(op: Column) -> list[Column]:
     return [
@@ -139,82 +145,53 @@ def change_interval_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99), accura
     )
 
 
-def _spanned(first: Column, last: Column, unit: str) -> Column:
-    """Every ``unit`` start from ``first`` to ``last``, or none when first > last."""
-    step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    return F.when(first <= last, F.sequence(first, last, step)).otherwise(F.array().cast("array<timestamp>"))
+def _time_levels(time: str, bit: int, keep: str) -> Column:
+    """For each level b at which a time has ``bit`` and ``keep`` holds: b and the
+    time's block of 2**b microseconds, or the one after it for a 0 bit."""
+    block = f"shiftright({time}, b)"
+    return F.expr(
+        f"transform(filter(sequence(0, {TIME_BITS - 1}), b -> {block} % 2 = {bit} AND {keep}), b -> struct(b AS level, {block} + {1 - bit} AS block))"
+    )
 
 
 def late_changes(log: DataFrame) -> DataFrame:
     """Changes that arrived after a later-captured change of their account.
 
-    A running maximum of capture times in arrival order finds the late
-    changes, and also gives the largest lead: the latest capture time
-    among earlier arrivals.  Counting the overtaking changes is split by
-    capture time, so no late change is paired with more than one minute's
-    changes of its account:
-
-    * in the late change's own minute, the changes captured after it that
-      arrived before it are paired directly;
-    * in each later minute of its hour, and each later hour up to the
-      running maximum, every change captured there is later, so only
-      those that arrived before it count: a running count, in arrival
-      order, of that minute's or hour's changes up to the late change.
-
-    A late change thus probes at most 59 minutes plus the hours it spans.
+    Running maximums in and against the order of arrival find the late
+    changes, the ones that overtook any, and the largest lead.  All other
+    changes, which are most, are done.
+
+    How many overtook a late change is counted without pairing the two.  Times
+    are whole numbers.  A greater one has the same leading bits up to some
+    level, and there a 1 where the smaller one has a 0.  So every overtaking
+    change is listed under its block of time at each level with a 1, and a
+    late change looks at one block for each level with a 0: it needs the
+    number of changes listed there that arrived before it, a running count.
+    No change has more than ``TIME_BITS`` entries, however late it is and
+    however many changes its account has.
     """
-    minute, hour = F.date_trunc("minute", "updated_dttm"), F.date_trunc("hour", "updated_dttm")
-    changes = distinct_changes(log).where(F.col("updated_dttm").isNotNull()).select(
-        "id", "updated_dttm", "change_lsn", minute.alias("_m"), hour.alias("_h")
-    )
-    arrivals = [(F.col("change_lsn"), False)]
-    ranked = running_max(changes, ["id"], arrivals, F.shiftright("change_lsn", LSN_BUCKET_SHIFT),
-                         F.col("updated_dttm"), "_prior_max")
-    late = ranked.where(F.col("_prior_max") > F.col("updated_dttm"))
-
-    others = changes.select(
-        F.col("id").alias("o_id"), F.col("change_lsn").alias("o_lsn"),
-        F.col("updated_dttm").alias("o_upd"), F.col("_m").alias("o_m"),
-    )
-    same_minute = (
-        late.join(
-            others,
-            (late["id"] == others["o_id"]) & (late["_m"] == others["o_m"])
-            & (others["o_lsn"] < late["change_lsn"]) & (others["o_upd"] > late["updated_dttm"]),
-        )
-        .groupBy("change_lsn").agg(F.count(F.lit(1)).alias("_same"))
+    micros = F.unix_micros("updated_dttm") + F.lit(FIRST_TIME)
+    changes = distinct_changes(log).where(F.col("updated_dttm").isNotNull()).select("id", "updated_dttm", "change_lsn", micros.alias("t"))
+    lsn = F.col("change_lsn")
+    ranked = running_max(changes, ["id"], [(lsn, False)], F.shiftright(lsn, LSN_BUCKET_SHIFT), F.col("t"), "latest_before")
+    ranked = running_max(ranked, ["id"], [(-lsn, False)], F.shiftright(-lsn, LSN_BUCKET_SHIFT), -F.col("t"), "earliest_after")
+    ranked = ranked.withColumn("earliest_after", -F.col("earliest_after"))
+    late, overtook = F.col("latest_before") > F.col("t"), F.col("earliest_after") < F.col("t")
+    marked = materialize(ranked.where(late | overtook), "late-changes")
+
+    # levels at which nothing can be found are left out
+    looks = _time_levels("t", 0, "shiftright(t, b) < shiftright(latest_before, b)")
+    listed = _time_levels("t", 1, "shiftright(earliest_after, b) < shiftright(t, b)")
+    entries = marked.where(late).select("id", "change_lsn", F.lit(1).alias("looks"), F.inline(looks)).unionByName(
+        marked.where(overtook).select("id", "change_lsn", F.lit(0).alias("looks"), F.inline(listed))
     )
-
-    last_minute = F.least(F.col("_h") + F.expr("INTERVAL 59 MINUTES"), F.date_trunc("minute", "_prior_max"))
-    minute_probes = late.select(
-        "id", "change_lsn", F.lit("m").alias("_level"),
-        F.explode(_spanned(F.col("_m") + F.expr("INTERVAL 1 MINUTE"), last_minute, "minute")).alias("_b"),
-    )
-    hour_probes = late.select(
-        "id", "change_lsn", F.lit("h").alias("_level"),
-        F.explode(_spanned(F.col("_h") + F.expr("INTERVAL 1 HOUR"), F.date_trunc("hour", "_prior_max"), "hour")).alias("_b"),
-    )
-    probes = minute_probes.unionByName(hour_probes).withColumn("_probe", F.lit(1))
-    arrived = changes.select("id", "change_lsn", F.lit("m").alias("_level"), F.col("_m").alias("_b")).unionByName(
-        changes.select("id", "change_lsn", F.lit("h").alias("_level"), F.col("_h").alias("_b"))
-    ).withColumn("_probe", F.lit(0))
     counted = running_sum(
-        probes.unionByName(arrived), ["id", "_level", "_b"],
-        [(F.col("change_lsn"), False), (F.col("_probe"), False)],
-        F.shiftright("change_lsn", LSN_BUCKET_SHIFT), (F.col("_probe") == 0).cast("int"), "_earlier",
+        entries, ["id", "level", "block"], [(lsn, False), (F.col("looks"), False)], F.shiftright(lsn, LSN_BUCKET_SHIFT),
+        1 - F.col("looks"), "earlier",
     )
-    later_buckets = (
-        counted.where(F.col("_probe") == 1)
-        .groupBy("change_lsn").agg(F.sum("_earlier").alias("_later"))
-    )
-
-    with_counts = late.join(same_minute, "change_lsn", "left").join(later_buckets, "change_lsn", "left")
-    return with_counts.select(
-        "change_lsn",
-        "id",
-        "updated_dttm",
-        (F.coalesce("_same", F.lit(0)) + F.coalesce("_later", F.lit(0))).cast("bigint").alias("overtaken_by"),
-        seconds_between(F.col("_prior_max"), F.col("updated_dttm")).cast("double").alias("max_lead_seconds"),
+    overtaken = counted.where("looks = 1").groupBy("change_lsn").agg(F.sum("earlier").cast("bigint").alias("overtaken_by"))
+    return marked.where(late).join(overtaken, "change_lsn").select(
+        "change_lsn", "id", "updated_dttm", "overtaken_by", ((F.col("latest_before") - F.col("t")) / F.lit(1_000_000.0)).alias("max_lead_seconds"),
     )
 
 

@@ -3,8 +3,7 @@ reconciliation against the change log.
 
 Snapshots are numbered 1..K by their distinct ``snapshot_dttm``.  The list
 of instants is one small row per snapshot taken, so it is joined by the
-planner's choice (broadcast when small), and for reconciliation it is
-collected once behind a size check.
+planner's choice (broadcast when small).
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from ledgerloom.functions.columns import OPEN_TIMESTAMP
 from ledgerloom.operators.changes import orderable_changes
 
 ROW_COLUMNS = ("id", "status_nm", "create_dttm", "update_dttm")
-# Reconciliation keeps the snapshot instants in the plan; more than this
-# many snapshots is refused rather than planned badly.
-MAX_SNAPSHOTS = 10000
 
 
 def snapshot_numbers(snapshots: DataFrame) -> DataFrame:
@@ -86,15 +82,25 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     return upserts.unionByName(deletes)
 
 
-def snapshot_instants(snapshots: DataFrame) -> list:
-    """The distinct snapshot instants in order, refused beyond MAX_SNAPSHOTS."""
-    rows = snapshots.select("snapshot_dttm").distinct().orderBy("snapshot_dttm").limit(MAX_SNAPSHOTS + 1).collect()
-    if len(rows) > MAX_SNAPSHOTS:
-        raise ValueError(f"more than {MAX_SNAPSHOTS} snapshots; reconcile them in smaller sets")
-    return [r[0] for r in rows]
+def next_snapshot(changes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``changes`` with ``_k0``, the number of the first snapshot at or after their
+    capture time (one beyond the last if there is none).
+
+    An as-of join through a calendar: the days on which anything happened are
+    put in order once, with the number of snapshots before each and the
+    snapshots of the day itself.  Changes then join their own day."""
+    day = F.to_date("updated_dttm")
+    taken = snapshots.select(F.col("snapshot_dttm").cast("timestamp").alias("at")).distinct().groupBy(F.to_date("at").alias("day")).agg(
+        F.sort_array(F.collect_list("at")).alias("of_day")
+    )
+    days = changes.select(day.alias("day")).distinct().join(taken, "day", "full")
+    earlier = F.sum(F.coalesce(F.size("of_day"), F.lit(0))).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    calendar = days.select("day", F.coalesce(earlier, F.lit(0)).alias("before"), F.coalesce("of_day", F.array().cast("array<timestamp>")).alias("of_day"))
+    own = F.size(F.filter("of_day", lambda at: at < F.col("updated_dttm")))
+    return changes.withColumn("day", day).join(calendar, "day").withColumn("_k0", (F.col("before") + own + 1).cast("int")).drop("day", "before", "of_day")
 
 
-def states_at_snapshots(log: DataFrame, instants: list) -> DataFrame:
+def states_at_snapshots(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The source state rebuilt from the log at each snapshot instant:
     (k, id, status_nm, create_dttm, update_dttm) for live ids.
 
@@ -102,11 +108,8 @@ def states_at_snapshots(log: DataFrame, instants: list) -> DataFrame:
     time; per (id, snapshot) the last change in event order wins, and that
     state holds until the id's next snapshot with a change.  So the log is
     aggregated once, with no range join against the snapshots."""
-    size = len(instants)
-    points = F.array(*[F.lit(t).cast("timestamp") for t in instants])
-    changes = orderable_changes(log).withColumn(
-        "_k0", F.size(F.filter(points, lambda p: p < F.col("updated_dttm"))) + 1
-    ).where(F.col("_k0") <= size)
+    size = snapshots.select("snapshot_dttm").distinct().count()
+    changes = next_snapshot(orderable_changes(log), snapshots).where(F.col("_k0") <= size)
     order_key = F.struct("updated_dttm", "_op_rank", "hash", "change_lsn")
     state = F.struct("operation_type", "status_nm", "create_dttm", "update_dttm")
     per_bucket = changes.groupBy("id", "_k0").agg(F.max_by(state, order_key).alias("s"))
@@ -122,8 +125,7 @@ def states_at_snapshots(log: DataFrame, instants: list) -> DataFrame:
 
 def reconcile(snapshots: DataFrame, log: DataFrame) -> DataFrame:
     """Per snapshot, ids on which the snapshot and the rebuilt state disagree."""
-    instants = snapshot_instants(snapshots)
-    state = states_at_snapshots(log, instants).select(
+    state = states_at_snapshots(log, snapshots).select(
         "k", "id", F.struct("status_nm", "create_dttm", "update_dttm").alias("l_row"), F.lit(True).alias("_in_log")
     )
     shown = numbered_rows(snapshots).groupBy("k", "id").agg(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerloom.plans.warehouse import incremental_refresh
 from ledgerloom.schemas import ACCOUNT_CHANGES
 from ledgerloom.sources.store import TableStore
@@ -94,3 +96,38 @@ def test_phone_flags_ties_and_null_trust(spark):
         ("+7002", "MDMP"): (None, 0, 1, 0),
         ("+7003", "MDMP"): (111551, 0, 1, 1),
     }
+
+
+def test_late_changes_at_any_distance(spark):
+    """Made-up arrivals of one busy account, some a microsecond late and some for years, against counting pairs."""
+    import random
+
+    from ledgerloom.operators.activity import late_changes
+
+    rng = random.Random(5)
+    start = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
+    rows = []
+    for lsn in range(400):
+        late = rng.choice([0, 0, 0, 1, 2, 10**3, 10**6, 61 * 10**6, 4 * 3600 * 10**6, 900 * 86400 * 10**6])
+        rows.append((7 if lsn % 5 else 8, "opened", start, start, "U", start + _dt.timedelta(microseconds=lsn * 700 - late), (lsn + 1) << 44))
+    log = spark.createDataFrame(
+        rows + rows[:20], "id long, status_nm string, create_dttm timestamp, update_dttm timestamp, operation_type string, updated_dttm timestamp, change_lsn long"
+    )
+    expected = {}
+    for i, *_, at, lsn in rows:
+        ahead = [other[5] for other in rows if other[0] == i and other[6] < lsn and other[5] > at]
+        if ahead:
+            expected[lsn] = (len(ahead), (max(ahead) - at).total_seconds())
+    assert {r.change_lsn: (r.overtaken_by, r.max_lead_seconds) for r in late_changes(log).collect()} == expected
+
+
+def test_many_snapshots_are_reconciled(spark, tables):
+    """A snapshot every few minutes, more than a plan could list: each agrees with the log it is taken from."""
+    from ledgerloom.operators.snapshots import next_snapshot
+
+    taken = spark.range(30_000).select((F.lit(_dt.datetime(2024, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id") * 5)).alias("snapshot_dttm"))
+    changes = spark.range(1000).select((F.lit(_dt.datetime(2023, 12, 31, 23)).cast("timestamp") + F.make_dt_interval(secs=F.col("id") * 7321)).alias("updated_dttm"))
+    found = next_snapshot(changes, taken)
+    seconds = F.unix_seconds("updated_dttm") - F.unix_seconds(F.lit("2024-01-01 00:00:00").cast("timestamp"))
+    expected = F.greatest(F.lit(0), F.ceil(seconds / 300)) + 1
+    assert found.count() == 1000 and found.where(F.col("_k0") != F.least(expected, F.lit(30_001))).count() == 0
