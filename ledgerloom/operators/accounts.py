@@ -228,6 +228,45 @@ def branch_currency_counts(accounts: DataFrame, day: _dt.date) -> DataFrame:
     )
 
 
+def monthly_account_movements(accounts: DataFrame, last_month: _dt.date) -> DataFrame:
+    """Per month up to ``last_month``, branch and currency: live accounts at its
+    start and end, and how many came and went in between.
+
+    Only month starts count, so each run of months in which an account is
+    live in a group gives two rows: one where it comes and one where it goes.
+    If the account was live nowhere before (or after) it is opened (or closed),
+    else moved.  Stocks are running sums of these movements."""
+    group = ["bank_cd", "currency_cd"]
+    following = lambda day: F.when(F.dayofmonth(day) == 1, F.col(day)).otherwise(F.add_months(F.trunc(day, "month"), 1))
+    live = periods_of(accounts.where(~F.col("deleted_flg")), ["account_num", *group])
+    months = live.withColumns({"start": following("start"), "end": following("end")}).where("start < end")
+    anywhere = merge_periods(months.select("account_num", "start", "end")).select(
+        F.col("account_num").alias("of"), F.col("start").alias("first"), F.col("end").alias("last")
+    )
+    runs = merge_periods(months).join(anywhere, (F.col("account_num") == F.col("of")) & (F.col("start") >= F.col("first")) & (F.col("end") <= F.col("last")))
+    steps = runs.select(*group, F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.when(F.col("start") == F.col("first"), "opened").otherwise("moved_in").alias("step")),
+        F.struct(F.col("end").alias("at"), F.when(F.col("end") == F.col("last"), "closed").otherwise("moved_out").alias("step")),
+    )))
+    kinds = ("opened", "moved_in", "closed", "moved_out")
+    end = F.add_months(F.lit(last_month), 1)
+    moved = steps.where(F.col("at") <= end).groupBy(*group, F.add_months("at", -1).alias("month_start")).agg(
+        *[count_where(F.col("step") == k).alias(k) for k in kinds]
+    )
+    in_order = Window.partitionBy(*group).orderBy("month_start")
+    net = F.col("opened") + F.col("moved_in") - F.col("closed") - F.col("moved_out")
+    closing = F.sum(net).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    known = moved.withColumns({"closing_accounts": closing, "until": F.coalesce(F.lead("month_start").over(in_order), end)})
+    # months without movements follow the last one that had some, while the stock lasts
+    quiet = known.where("closing_accounts > 0 and add_months(month_start, 1) < until").select(
+        *group, F.explode(F.sequence(F.add_months("month_start", 1), F.add_months("until", -1), F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+        *[F.lit(0).cast("bigint").alias(k) for k in kinds], "closing_accounts",
+    )
+    return known.drop("until").unionByName(quiet).select(
+        "month_start", *group, (F.col("closing_accounts") - net).alias("opening_accounts"), "opened", "moved_in", "closed", "moved_out", "closing_accounts",
+    )
+
+
 def balance_account_summary(accounts: DataFrame, balance: DataFrame, day: _dt.date) -> DataFrame:
     """Distinct live accounts on ``day`` per ledger account, with its chart-of-accounts row."""
     counts = (

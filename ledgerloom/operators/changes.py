@@ -146,3 +146,14 @@ def latest_state(log: DataFrame, as_of: Column | None = None) -> DataFrame:
         F.col("s.create_dttm").cast("timestamp_ntz").alias("create_dttm"),
         F.col("s.update_dttm").cast("timestamp_ntz").alias("update_dttm"),
     )
+
+
+def compact_log(log: DataFrame, before: Column) -> DataFrame:
+    """A shorter log with the same accounts at any instant from ``before`` on:
+    of each account's earlier changes only the last stays, as an insert,
+    unless it is a deletion."""
+    changes = orderable_changes(log)
+    order_key = F.struct("updated_dttm", "_op_rank", "hash", "change_lsn")
+    last = changes.where(F.col("updated_dttm") < before).groupBy("id").agg(F.max_by(F.struct(*LOG_COLUMNS), order_key).alias("s"))
+    alive = last.where(F.col("s.operation_type") != "D").select("s.*").withColumn("operation_type", F.lit("I"))
+    return changes.where(F.col("updated_dttm") >= before).select(*LOG_COLUMNS).unionByName(alive.select(*LOG_COLUMNS))

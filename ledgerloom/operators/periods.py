@@ -52,3 +52,12 @@ def merge_periods(rows: DataFrame) -> DataFrame:
     new = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     runs = rows.withColumn("_new", new).withColumn("_run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     return runs.groupBy(*values, "_run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_run")
+
+
+def overlap_periods(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Inner join of two tables with periods, each match for the time that both are valid."""
+    other = versions.withColumnsRenamed({key: "_key", "start": "_start", "end": "_end"})
+    both = (F.col(key) == F.col("_key")) & (F.col("start") < F.col("_end")) & (F.col("_start") < F.col("end"))
+    return rows.join(other, both).withColumns({
+        "start": F.greatest("start", "_start"), "end": F.least("end", "_end"),
+    }).drop("_key", "_start", "_end")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import valid_on
-from ledgerloom.operators.contacts import MASTER_SOURCE, individual_versions
+from ledgerloom.operators.contacts import KNOWN_SOURCES, MASTER_SOURCE, TYPE_FLAGS, individual_versions
+from ledgerloom.operators.periods import merge_periods, overlap_periods, periods_of
 
 CUSTOMER = "mdm_customer_rk"
 COMPARED_FLAGS = ("phone_num", "notification_flg", "atm_flg", "trust_system_flg", "duplication_flg", "main_dup_flg")
@@ -63,3 +64,18 @@ def mart_version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select(
         CUSTOMER, change.alias("change"), changed("main").alias("main_phone_changed"), changed("flags").alias("flags_changed"), phones("old"), phones("new"),
     ).where("main_phone_changed or flags_changed")
+
+
+def phone_holders(parties: DataFrame, types: DataFrame, contacts: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per number and natural person, the periods [valid_from, valid_to) in which
+    the person held it: a contact with the number was valid, led to the person
+    directly or over a bridge row valid then, and so was the person."""
+    phones = contacts.where(
+        F.col("src_cd").isin(*KNOWN_SOURCES) & F.col("contact_type_cd").isin(*[t for t, _ in TYPE_FLAGS]) & F.col("contact_desc").isNotNull()
+    )
+    held = periods_of(phones.withColumnRenamed("contact_desc", "phone_num"), ["phone_num", "counterparty_rk", "src_cd"])
+    own = held.where(F.col("src_cd") == MASTER_SOURCE).select("phone_num", F.col("counterparty_rk").alias(CUSTOMER), "start", "end")
+    bridged = overlap_periods(held.where(F.col("src_cd") != MASTER_SOURCE), periods_of(bridge, ["counterparty_rk", "uniq_counterparty_rk"]), "counterparty_rk")
+    led = own.union(bridged.select("phone_num", "uniq_counterparty_rk", "start", "end"))
+    persons = periods_of(individual_versions(parties, types), ["counterparty_rk"]).withColumnRenamed("counterparty_rk", CUSTOMER)
+    return merge_periods(overlap_periods(led, persons, CUSTOMER)).withColumnsRenamed({"start": "valid_from", "end": "valid_to"})

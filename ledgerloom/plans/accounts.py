@@ -27,6 +27,8 @@ SNAPSHOT_DAY = _dt.date(2023, 7, 1)
 LOOKUP_DAY = _dt.date(2024, 4, 1)
 # The period whose closed accounts are listed.
 CLOSE_PERIOD = (_dt.date(2023, 1, 1), _dt.date(2023, 12, 31))
+# The last month of the movement report.
+LAST_REPORT_MONTH = _dt.date(2024, 3, 1)
 DICTIONARIES = ("dict_currency", "dict_status", "dict_balance_account", "dict_bank_branch", "dict_counterparty_type_cd")
 
 LOAD_REPORT_SCHEMA = StructType([
@@ -120,6 +122,12 @@ def branch_currency_account_counts(spark: SparkSession, root: str) -> DataFrame:
     return model.branch_currency_counts(*_read(spark, root, "bank_account"), SNAPSHOT_DAY)
 
 
+def monthly_account_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly movements of live accounts per branch and currency; the report table is replaced."""
+    found = model.monthly_account_movements(*_read(spark, root, "bank_account"), LAST_REPORT_MONTH)
+    return TableStore(spark, new_workspace(spark, "account_movements"), fresh=True).replace("account_movements", found)
+
+
 def balance_account_summary(spark: SparkSession, root: str) -> DataFrame:
     accounts, balance = _read(spark, root, "bank_account", "dict_balance_account")
     return model.balance_account_summary(accounts, balance, SNAPSHOT_DAY)

@@ -16,6 +16,7 @@ from ledgerloom.functions.columns import utc_ts, wall_clock
 from ledgerloom.operators import activity
 from ledgerloom.operators.changes import (
     HISTORY_COLUMNS,
+    compact_log,
     distinct_changes,
     event_time_history as build_event_time_history,
     rejected_changes,
@@ -53,6 +54,8 @@ INCREMENTAL_CUTS = (
 )
 # History cut that the delta reports compare the whole stage against.
 DELTA_HISTORY_CUT = _dt.datetime(2024, 3, 1)
+# Changes before this instant are compacted.
+COMPACT_BEFORE = _dt.datetime(2024, 3, 1)
 # Days whose end-of-day status counts are reported.
 STATUS_DAYS = (_dt.date(2024, 1, 1), _dt.date(2024, 3, 31))
 
@@ -209,6 +212,18 @@ def apply_source_changes(spark: SparkSession, root: str) -> DataFrame:
     return visible_rows(target)
 
 
+def compact_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log with one insert per account in place of all changes before the
+    cut.  What is left out or altered is kept, as it was, in an archive table."""
+    log = _log(spark, root)
+    store = _store(spark, "compact_log")
+    compacted = store.replace("changes", compact_log(log, utc_ts(COMPACT_BEFORE)))
+    same = compacted.select(F.col("change_lsn").alias("lsn"), F.col("operation_type").alias("op"))
+    unchanged = (F.col("change_lsn") == F.col("lsn")) & F.col("operation_type").eqNullSafe(F.col("op"))
+    store.replace("archive", distinct_changes(log).join(same, unchanged, "left_anti"))
+    return compacted
+
+
 def account_lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
     return activity.lifecycle_summary(_log(spark, root))
 

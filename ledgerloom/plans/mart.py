@@ -181,3 +181,10 @@ def mart_version_diff(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, new_workspace(spark, "mart_versions"), fresh=True)
     old, new = (store.replace(f"mart_{at:%Y%m%d}", inputs.mart(as_of=at)) for at in (EARLIER_AS_OF, MART_AS_OF))
     return profiles.mart_version_diff(old, new)
+
+
+def phone_holder_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who held which phone number when, written as a table that replaces the old one."""
+    inputs = _Inputs(spark, root)
+    found = profiles.phone_holders(inputs.parties, inputs.types, inputs.contacts, inputs.bridge)
+    return TableStore(spark, new_workspace(spark, "phone_holders"), fresh=True).replace("phone_holders", found)

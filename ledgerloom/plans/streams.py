@@ -23,6 +23,7 @@ from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.streaming import changes as streams
 from ledgerloom.streaming.phone_mart import current_mart, start_phone_mart
+from ledgerloom.streaming.reports import REPORT_COLUMNS, start_reports
 
 
 def _setup(spark: SparkSession, root: str, job: str, state: str | None,
@@ -77,3 +78,10 @@ def stream_phone_mart(spark: SparkSession, root: str, state: str | None = None)
     owners = contact_owners(select_individuals(parties, types), bridge, MART_AS_OF)
     streams.run(start_phone_mart(contacts, owners, store, f"{ws}/_checkpoint", MART_AS_OF))
     return current_mart(store)
+
+
+def stream_warehouse_reports(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Versions per creation day, kept current with the reports that follow from them."""
+    log, store, ws = _setup(spark, root, "stream_reports", state)
+    streams.run(start_reports(log, store, f"{ws}/_checkpoint"))
+    return store.read("daily_versions").select(*REPORT_COLUMNS)

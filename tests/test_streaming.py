@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.changes import HISTORY_COLUMNS, event_time_history, latest_state
 from ledgerloom.operators.merge import visible_rows
+from ledgerloom.plans.oracles import reference_sql
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.streaming import changes as streams
-from tests.compare import as_multiset, diff
+from ledgerloom.streaming import reports
+from tests.compare import as_multiset, diff, run_duckdb
 
 PARTS = 4
 
@@ -97,6 +99,18 @@ def test_event_time_history_equals_batch(spark, split_log):
     assert totals.insert_counts == store.read("history").where(F.col("operation_type") == "I").count()
 
 
+def test_reports_follow_late_and_repeated_changes(spark, split_log, tables):
+    """Shuffled changes with copies, in several batches and two runs, against all at once."""
+    store, _ = _run_in_two_steps(spark, split_log, reports.start_reports)
+    got = store.read("daily_versions").select(*reports.REPORT_COLUMNS)
+    expected = run_duckdb(reference_sql()["stream_warehouse_reports"], tables["odd"])
+    assert as_multiset(got.collect()) == as_multiset(expected), diff(got.collect(), expected)
+    totals = store.read("version_totals").first()
+    assert totals.versions == sum(r[1] for r in expected) and totals.current_versions == sum(r[-1] for r in expected)
+    assert store.read("status_ratios").first().reopened_account == sum(r[-2] for r in expected)
+    assert len(store.commits("daily_versions")) == PARTS
+
+
 def test_load_time_stream_replays_nothing(spark, split_log):
     store, log = _run_in_two_steps(spark, split_log, streams.start_load_time_history)
     history = store.read("history")
