@@ -318,7 +318,16 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         "candidates",
     )
     same = docs["doc_id"].cast("long").eqNullSafe(holders["doc_id"]) & (F.xxhash64(docs["text"]) == holders["text_hash"])
-    sets = materialize(_sets_of(docs.join(holders, same, "left_semi"), size).join(shared, "id"), "sets")
+    bits = filter_bits(holders.count())
+    texts = repeated_bits(holders.select("text_hash"), lambda batch: hash_places(batch.column(0).to_numpy(), bits), bits, times=1)
+    with sent_to_tasks(docs.sparkSession, texts) as sent:  # so that hardly any other text is shuffled
+
+        @F.arrow_udf("boolean")
+        def maybe(text_hash: pa.Array) -> pa.Array:
+            return pa.array(holds(sent.value, hash_places(text_hash.to_numpy(), bits)).all(axis=1))
+
+        near = docs.where(maybe(F.xxhash64("text"))).join(holders, same, "left_semi")
+        sets = materialize(_sets_of(near, size).join(shared, "id"), "sets")
 
     looked_up = materialize(allocate(sets, segments), "looked-up")
     centres = looked_up.groupBy("hash").agg(F.max(F.struct("weight", "id"))["id"].alias("a"))
