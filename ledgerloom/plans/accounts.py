@@ -68,7 +68,7 @@ def load_account_model(store: TableStore, tables: dict[str, DataFrame]) -> list[
 
 
 def account_model_load(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(spark, new_workspace(spark, "account_model"), fresh=True)
+    store = TableStore(spark, new_workspace(spark, "account_model"))
     report = load_account_model(store, _model(spark, root))
     return literal_rows(spark, report, LOAD_REPORT_SCHEMA)
 
@@ -76,7 +76,7 @@ def account_model_load(spark: SparkSession, root: str) -> DataFrame:
 def dictionary_load(spark: SparkSession, root: str) -> DataFrame:
     """Write each dictionary as its own table, then the lookup valid on the day."""
     frames = _read(spark, root, *DICTIONARIES)
-    store = TableStore(spark, new_workspace(spark, "dictionaries"), fresh=True)
+    store = TableStore(spark, new_workspace(spark, "dictionaries"))
     written = [store.replace(name, df.select(*INPUTS[name].names)) for name, df in zip(DICTIONARIES, frames)]
     return store.replace("lookup", model.dictionary_lookup(*written, LOOKUP_DAY))
 
@@ -95,7 +95,7 @@ def account_dimension_history(spark: SparkSession, root: str) -> DataFrame:
     """The account dimension over all time, written as a table that replaces the old one."""
     frames = _read(spark, root, "bank_account", "counterparty_x_account", "counterparty", "dict_currency",
                    "dict_status", "dict_balance_account", "dict_bank_branch")
-    store = TableStore(spark, new_workspace(spark, "account_dimension"), fresh=True)
+    store = TableStore(spark, new_workspace(spark, "account_dimension"))
     return store.replace("account_dimension", model.account_dimension_history(*frames))
 
 
@@ -125,7 +125,7 @@ def branch_currency_account_counts(spark: SparkSession, root: str) -> DataFrame:
 def monthly_account_movements(spark: SparkSession, root: str) -> DataFrame:
     """Monthly movements of live accounts per branch and currency; the report table is replaced."""
     found = model.monthly_account_movements(*_read(spark, root, "bank_account"), LAST_REPORT_MONTH)
-    return TableStore(spark, new_workspace(spark, "account_movements"), fresh=True).replace("account_movements", found)
+    return TableStore(spark, new_workspace(spark, "account_movements")).replace("account_movements", found)
 
 
 def balance_account_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -150,9 +150,11 @@ def assign_ids(store: TableStore, accounts: DataFrame, log: DataFrame) -> DataFr
     return store.read("account_ids")
 
 
-def assign_account_ids(spark: SparkSession, root: str) -> DataFrame:
+def assign_account_ids(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The id of each account number.  ``state`` is the folder that keeps the id
+    map; called again with the same one, the job numbers only new accounts."""
     accounts, log = _read(spark, root, "bank_account", "account_changes")
-    return assign_ids(TableStore(spark, new_workspace(spark, "account_ids"), fresh=True), accounts, log)
+    return assign_ids(TableStore(spark, state or new_workspace(spark, "account_ids")), accounts, log)
 
 
 def account_owner_history(spark: SparkSession, root: str) -> DataFrame:

@@ -65,8 +65,8 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "account_changes")
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, new_workspace(spark, job), fresh=True)
+def _store(spark: SparkSession, job: str, state: str | None = None) -> TableStore:
+    return TableStore(spark, state or new_workspace(spark, job))
 
 
 def _publish(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
@@ -95,15 +95,18 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return history.select(*LOAD_HISTORY_COLUMNS)
 
 
-def _incremental_store(spark: SparkSession, root: str) -> TableStore:
-    store = _store(spark, "warehouse_incremental_refresh")
+def _incremental_store(spark: SparkSession, root: str, state: str | None = None) -> TableStore:
+    store = _store(spark, "warehouse_incremental_refresh", state)
     incremental_refresh(store, _log(spark, root), INCREMENTAL_CUTS)
     return store
 
 
-def warehouse_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Four scheduled refreshes; returns the history after the last."""
-    return _incremental_store(spark, root).read("history").select(*LOAD_HISTORY_COLUMNS)
+def warehouse_incremental_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Four scheduled refreshes; returns the history after the last.
+
+    ``state`` is the folder that keeps the warehouse.  Called again with the
+    same one, the job does only the refreshes that are not finished there."""
+    return _incremental_store(spark, root, state).read("history").select(*LOAD_HISTORY_COLUMNS)
 
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +134,7 @@ def operation_totals(spark: SparkSession, root: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     calendar = build_calendar(_initial_history(_log(spark, root)))
     store = _store(spark, "calendar")
-    with store.batch():  # committed only if the check passes
+    with store.load():  # committed only if the check passes
         published = store.replace("calendar", calendar)
         require_clean_key(published, ["date_key"], "calendar")
     return published

@@ -96,7 +96,7 @@ def build_phone_mart(spark: SparkSession, root: str, by_number: bool = False) ->
     """Write persons, replace the mart in one commit, then check the
     committed mart and write the results beside it."""
     inputs = _Inputs(spark, root)
-    store = TableStore(spark, new_workspace(spark, "phone_mart"), fresh=True)
+    store = TableStore(spark, new_workspace(spark, "phone_mart"))
     store.replace("persons", inputs.persons)
     mart = store.replace("mart", inputs.mart(by_number).select(*steps.MART_COLUMNS))
     store.replace("mart_checks", checks.mart_quality_checks(mart))
@@ -127,7 +127,7 @@ def unmatched_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Dropped contacts, written to a quarantine table."""
     inputs = _Inputs(spark, root)
     dropped = checks.unmatched_contacts(inputs.contacts, inputs.persons, inputs.bridge, MART_AS_OF)
-    return TableStore(spark, new_workspace(spark, "contact_quarantine"), fresh=True).replace("quarantine", dropped)
+    return TableStore(spark, new_workspace(spark, "contact_quarantine")).replace("quarantine", dropped)
 
 
 def contact_source_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -172,13 +172,13 @@ def customer_profile_mart(spark: SparkSession, root: str) -> DataFrame:
     inputs = _Inputs(spark, root)
     links, accounts = (read_table(spark, root, t) for t in ("counterparty_x_account", "bank_account"))
     found = profiles.customer_profiles(inputs.parties, inputs.types, links, accounts, inputs.mart(), REPORT_DAY)
-    return TableStore(spark, new_workspace(spark, "customer_profiles"), fresh=True).replace("customer_profiles", found)
+    return TableStore(spark, new_workspace(spark, "customer_profiles")).replace("customer_profiles", found)
 
 
 def mart_version_diff(spark: SparkSession, root: str) -> DataFrame:
     """What changed in the phone mart over half a year: both builds are written, then compared."""
     inputs = _Inputs(spark, root)
-    store = TableStore(spark, new_workspace(spark, "mart_versions"), fresh=True)
+    store = TableStore(spark, new_workspace(spark, "mart_versions"))
     old, new = (store.replace(f"mart_{at:%Y%m%d}", inputs.mart(as_of=at)) for at in (EARLIER_AS_OF, MART_AS_OF))
     return profiles.mart_version_diff(old, new)
 
@@ -187,4 +187,4 @@ def phone_holder_history(spark: SparkSession, root: str) -> DataFrame:
     """Who held which phone number when, written as a table that replaces the old one."""
     inputs = _Inputs(spark, root)
     found = profiles.phone_holders(inputs.parties, inputs.types, inputs.contacts, inputs.bridge)
-    return TableStore(spark, new_workspace(spark, "phone_holders"), fresh=True).replace("phone_holders", found)
+    return TableStore(spark, new_workspace(spark, "phone_holders")).replace("phone_holders", found)

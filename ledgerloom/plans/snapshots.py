@@ -18,13 +18,13 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history from the snapshots alone, written as the history table."""
-    store = TableStore(spark, new_workspace(spark, "snapshot_history"), fresh=True)
+    store = TableStore(spark, new_workspace(spark, "snapshot_history"))
     return store.replace("history", snap.snapshot_history(_snapshots(spark, root)))
 
 
 def snapshot_change_capture(spark: SparkSession, root: str) -> DataFrame:
     """Changes between consecutive snapshots, appended to a change log table."""
-    store = TableStore(spark, new_workspace(spark, "snapshot_changes"), fresh=True)
+    store = TableStore(spark, new_workspace(spark, "snapshot_changes"))
     return store.append("change_log", snap.snapshot_changes(_snapshots(spark, root)))
 
 

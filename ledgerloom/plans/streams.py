@@ -30,7 +30,7 @@ def _setup(spark: SparkSession, root: str, job: str, state: str | None,
            table: str = "account_changes") -> tuple[DataFrame, TableStore, str]:
     prepare(spark)
     workspace = state or new_workspace(spark, job)
-    return stream_table(spark, root, table), TableStore(spark, workspace, fresh=state is None), workspace
+    return stream_table(spark, root, table), TableStore(spark, workspace), workspace
 
 
 def stream_dedup_changes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

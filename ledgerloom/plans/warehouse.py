@@ -4,7 +4,7 @@ One refresh stages the change log, finds the delta against the committed
 history, commits the new history, rebuilds the calendar and replaces the
 four reports.  Each table is committed to a :class:`TableStore`, so a
 failed pass leaves the previous tables readable, and each table is read
-back from its committed files, which also cuts the lineage between runs.
+back from its files, which also cuts the lineage between runs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType, TimestampType
 
-from ledgerloom.functions.columns import count_where, key_bucket, utc_ts
+from ledgerloom.functions.columns import count_where, utc_ts
 from ledgerloom.operators.history import (
     LOAD_HISTORY_COLUMNS,
     calendar_dimension,
@@ -31,7 +31,7 @@ from ledgerloom.operators.reports import (
     operation_totals,
     status_ratios,
 )
-from ledgerloom.sources.store import TableStore, literal_rows
+from ledgerloom.sources.store import BUCKETS, TableStore, literal_rows
 
 ROW_COUNT_SCHEMA = StructType(
     [
@@ -42,59 +42,43 @@ ROW_COUNT_SCHEMA = StructType(
     ]
 )
 
-# History is bucketed by a hash of the account id, so a load rewrites only
-# the buckets its delta touches.  Each bucket is one folder per version,
-# written by every task that holds its rows; size the count so a bucket of
-# the full history is a few gigabytes (thousands of buckets for a history
-# of tens of terabytes).  The default suits small histories.  The count is
-# kept with the table: changing it here affects new histories only.
-HISTORY_BUCKETS = 16
-HISTORY_BUCKET_COL = "_id_bucket"
 
-
-def refresh_reports(store: TableStore, history: DataFrame, as_of: _dt.datetime, tag: str | None = None) -> None:
+def refresh_reports(store: TableStore, history: DataFrame, as_of: _dt.datetime, tag: str = "") -> None:
     """Rebuild the calendar from history, then replace the four reports;
     all five are committed together."""
-    with store.batch():
+    with store.load(tag):
         calendar = store.replace("calendar", calendar_dimension(history))
         require_clean_key(calendar, ["date_key"], "calendar")
         store.replace("current_versions", current_versions(history, as_of))
         store.replace("operation_totals", operation_totals(history))
         store.replace("daily_operations", daily_operations(history, calendar))
-        store.replace("status_ratios", status_ratios(history), tag=tag)
+        store.replace("status_ratios", status_ratios(history))
 
 
 def load_history(store: TableStore, staged: DataFrame, as_of: _dt.datetime, match: str = "any_hash",
-                 tag: str | None = None, run_no: int | None = None, buckets: int = HISTORY_BUCKETS) -> dict[str, int]:
+                 tag: str = "", run_no: int | None = None, buckets: int = BUCKETS) -> dict[str, int]:
     """Stage, delta and history steps of one refresh, committed together as
     one change with the run's row counts (when ``run_no`` is given);
     returns rows per step.
 
-    The delta test reads the whole history, but only the history buckets
-    holding an id of the delta are rewritten: their rows are closed where
-    needed and the delta appended, and every other bucket is kept as is."""
-    previous = store.read("history") if store.exists("history") else None
-    buckets = store.bucket_count("history", buckets)
-    bucket = key_bucket(F.col("id"), buckets)
-    with store.batch():
+    History is bucketed by account id, and only the buckets holding an id of
+    the delta are rewritten: their rows are closed where needed and the delta
+    appended.  A match on the (id, hash) pair reads ids and hashes of the
+    staged accounts' buckets only; ``any_hash`` asks whether a hash occurs
+    anywhere, so it reads those of the whole history."""
+    with store.load(tag):
         stage = store.replace("stage", staged)
         counts = {"stage": store.last_metrics["rows"]}
-        delta = store.replace("delta", detect_delta(stage, previous, as_of, match))
-        counts["delta"] = store.last_metrics["rows"]
-        write = {
-            "tag": tag,
-            "observe": [count_where(F.col("_closed")).alias("closed")],
-            "columns": [*LOAD_HISTORY_COLUMNS, HISTORY_BUCKET_COL],
-        }
-        if previous is None:
-            history = scd2_load(None, delta, as_of).withColumn(HISTORY_BUCKET_COL, bucket)
-            store.replace("history", history, bucket_col=HISTORY_BUCKET_COL, bucket_count=buckets, **write)
+        if match == "pair":
+            known = store.read_touched("history", stage, "id")
         else:
-            # The bucket numbers the delta touches: at most ``buckets`` values.
-            touched = [r[0] for r in delta.select(bucket.alias("b")).distinct().collect()]
-            prior = store.read("history", buckets=touched)
-            history = scd2_load(prior, delta, as_of).withColumn(HISTORY_BUCKET_COL, bucket)
-            store.patch("history", history, HISTORY_BUCKET_COL, **write)
+            known = store.read("history") if store.exists("history") else None
+        delta = store.replace("delta", detect_delta(stage, known, as_of, match))
+        counts["delta"] = store.last_metrics["rows"]
+        store.patch(
+            "history", scd2_load(store.read_touched("history", delta, "id"), delta, as_of), "id", buckets,
+            observe=[count_where(F.col("_closed")).alias("closed")], columns=LOAD_HISTORY_COLUMNS,
+        )
         counts["closed"] = store.last_metrics["closed"]
         counts["opened"] = counts["delta"]
         if run_no is not None:
@@ -114,7 +98,7 @@ def refresh_warehouse(store: TableStore, log: DataFrame, as_of: _dt.datetime, ru
 def _record_counts(store: TableStore, run_no: int, as_of: _dt.datetime, counts: dict[str, int]) -> None:
     rows = [(run_no, as_of.replace(tzinfo=_dt.timezone.utc), step, counts[step])
             for step in ("stage", "delta", "closed", "opened")]
-    store.append("row_counts", literal_rows(store.spark, rows, ROW_COUNT_SCHEMA), tag=f"run={run_no}")
+    store.append("row_counts", literal_rows(store.spark, rows, ROW_COUNT_SCHEMA))
 
 
 def incremental_refresh(store: TableStore, log: DataFrame, cuts: Sequence[_dt.datetime],

@@ -1,59 +1,37 @@
-"""A folder of versioned Parquet tables with atomic replace and append.
+"""A folder of Parquet tables that are written in loads.
 
-Parquet files cannot be updated in place, so every write goes to a new
-version folder and only becomes visible once a commit record names it.  The
-commit record is written after Spark has finished the data write, so a job
-that fails half way leaves the previous version readable, and readers never
-see a partial table.
+Spark's writer puts each load of a table in a folder of its own, and an empty
+marker file tells that the load is finished.  A job that fails half way leaves
+no marker, so readers go on with what was there before.  All tables written
+inside ``with store.load():`` share one marker and become visible together.
 
-Layout under the store root::
+* ``replace``: the newest load is the whole table.
+* ``append``: all loads together are the table.
+* ``patch``: rows lie in buckets by a hash of their key.  A load holds the whole
+  new contents of the buckets it touches, and the newest load of each bucket
+  counts.
 
-    <table>/v000001-<id>/part-*.parquet     one folder per written version
-    _commits/part-*.parquet                 one record per committed version
-
-A ``replace`` commit makes its version the whole table; an ``append``
-commit adds its version to the versions committed since the last replace.
-
-A bucketed table is written partitioned by a bucket column (a hash of its
-key).  A ``patch`` commit replaces only the buckets it wrote; every other
-bucket stays in the version folder that last wrote it.  So a load that
-touches a few keys rewrites a few buckets, not the whole table, and each
-reader still sees one consistent set of bucket folders.
-
-Inside ``with store.batch():`` the records of every table written are kept
-back and committed together, in one write, when the block ends; if the
-block fails none of them is committed.  The store assumes one writer, as a
-scheduled warehouse has.
+Earlier loads stay readable where they are.  One writer at a time is assumed,
+as a scheduled warehouse has.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
-_COMMIT_SCHEMA = StructType(
-    [
-        StructField("table", StringType(), False),
-        StructField("seq", LongType(), False),
-        StructField("path", StringType(), False),
-        StructField("mode", StringType(), False),
-        StructField("tag", StringType(), True),
-        StructField("rows", LongType(), True),
-        StructField("committed_at", TimestampType(), False),
-        StructField("bucket_col", StringType(), True),
-        StructField("buckets", StringType(), True),
-        StructField("schema_json", StringType(), True),
-        StructField("bucket_count", LongType(), True),
-    ]
-)
+from pyspark.sql.types import StructType
+
+from ledgerloom.functions.columns import key_bucket
+
+# Size the count so that a bucket of the full table is a few gigabytes
+# (thousands of buckets for tens of terabytes).  It stays with the table:
+# another number affects new tables only.
+BUCKETS = 16
+_BUCKET = "_bucket"
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
@@ -66,163 +44,126 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 
 
 class TableStore:
-    """Versioned tables under one root folder."""
+    """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """``fresh`` marks a root this run just created: it holds no tables yet."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.last_metrics: dict = {}
-        self._known: dict[str, list] | None = {} if fresh else None
-        self._pending: list[tuple] | None = None
-
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _log(self) -> dict[str, list]:
-        """Every table's commit records, read once per store object (a
-        handful of small rows) and then kept up to date by its own writes."""
-        if self._known is None:
-            known: dict[str, list] = {}
-            try:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable log is not an empty one
-                    raise
-                rows = []
-            for r in sorted(rows, key=lambda r: (r.table, r.seq)):
-                known.setdefault(r.table, []).append(r)
-            self._known = known
-        return self._known
-
-    def commits(self, name: str) -> list:
-        """The table's commit records, oldest first."""
-        return list(self._log().get(name, []))
+        self._open: str | None = None
+
+    def _path(self, *parts: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
+        return path, path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _names(self, *parts: str) -> list[str]:
+        path, fs = self._path(*parts)
+        return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _finished(self) -> dict[str, str]:
+        """Finished loads, and the one being written, with their tags."""
+        found = dict(name.partition("@")[::2] for name in self._names("_finished"))
+        return found | ({self._open: ""} if self._open else {})
+
+    def _loads(self, name: str) -> tuple[str, list[str]]:
+        """How the table is laid out, and its visible loads, oldest first."""
+        finished = self._finished()
+        for layout in self._names(name):
+            if loads := [x for x in self._names(name, layout) if x in finished]:
+                return layout, loads
+        return "", []
 
     def exists(self, name: str) -> bool:
-        return bool(self.commits(name))
-
-    def tags(self, name: str) -> set[str]:
-        return {c.tag for c in self.commits(name) if c.tag}
-
-    def bucket_count(self, name: str, default: int) -> int:
-        """How many buckets the table was created with; ``default`` for a new one.
-
-        Rows are found by their bucket, so every later write must use this
-        number whatever the setting is by then."""
-        commits = self.commits(name)
-        return (commits[-1].bucket_count or default) if commits else default
-
-    def _live_paths(self, name: str, buckets: Sequence[int] | None = None) -> list[str]:
-        commits = self.commits(name)
-        if commits and commits[-1].bucket_col:
-            live: dict[int, str] = {}
-            for c in commits:
-                written = {int(b): f"{c.path}/{c.bucket_col}={b}" for b in (c.buckets or "").split(",") if b}
-                live = written if c.mode == "replace" else {**live, **written}
-            wanted = live if buckets is None else {b: live[b] for b in buckets if b in live}
-            return [wanted[b] for b in sorted(wanted)]
-        plain: list = []
-        for c in commits:
-            plain = [c] if c.mode == "replace" else [*plain, c]
-        return [c.path for c in plain]
-
-    def read(self, name: str, schema: StructType | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The committed contents of table ``name``; for a bucketed table,
-        optionally only ``buckets`` (the bucket column itself is not stored
-        in the files)."""
-        commits = self.commits(name)
-        if not commits:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        if schema is None and commits[-1].schema_json:
-            schema = StructType.fromJson(json.loads(commits[-1].schema_json))
-        paths = self._live_paths(name, buckets)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return bool(self._loads(name)[1])
+
+    def tags(self, name: str) -> list[str]:
+        """The tags of the table's finished loads, oldest first."""
+        finished = self._finished()
+        return [finished[x] for x in self._loads(name)[1]]
 
     @contextmanager
-    def batch(self) -> Iterator[TableStore]:
-        """Commit all tables written in the block together, in one write."""
-        if self._pending is not None:
+    def load(self, tag: str = "") -> Iterator[TableStore]:
+        """Make all tables written in the block visible together when it ends,
+        or none if it fails.  Within another load, the block is part of that one."""
+        if self._open:
             yield self
             return
-        self._pending = []
-        before = {k: list(v) for k, v in self._log().items()}
+        self._open = f"{len(self._finished()) + 1:06d}-{uuid.uuid4().hex[:8]}"
         try:
             yield self
-            if self._pending:
-                literal_rows(self.spark, self._pending, _COMMIT_SCHEMA).write.mode("append").parquet(
-                    f"{self.root}/_commits"
-                )
-        except BaseException:
-            self._known = before
-            raise
+            if self._open:
+                path, fs = self._path("_finished", f"{self._open}@{tag}")
+                fs.create(path).close()
         finally:
-            self._pending = None
-
-    def _write(self, name: str, df: DataFrame, mode: str, tag: str | None,
-               observe: list[Column] | None, columns: list[str] | None = None, accept=None,
-               bucket_col: str | None = None, bucket_count: int | None = None) -> DataFrame | None:
-        commits = self.commits(name)
-        seq = (commits[-1].seq + 1) if commits else 1
-        path = f"{self._table_dir(name)}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
-        counter = Observation(f"rows_{name}_{seq}_{uuid.uuid4().hex[:6]}")
-        metrics = [F.count(F.lit(1)).alias("rows"), *(observe or [])]
-        if bucket_col:
-            metrics.append(F.array_sort(F.collect_set(bucket_col)).alias("_buckets"))
-        observed = df.observe(counter, *metrics)
-        if columns:
-            observed = observed.select(*columns)
-        if bucket_col:  # a bucket's rows meet in one task, or a few for a large one, so files stay few
-            observed = observed.hint("rebalance", F.col(bucket_col))
-        writer = observed.write.mode("errorifexists")
-        if bucket_col:
-            writer = writer.partitionBy(bucket_col)
-        writer.parquet(path)
-        self.last_metrics = dict(counter.get)
-        if accept is not None and not accept(self.last_metrics):
+            self._open = None
+
+    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table as of its last finished load; of a table in buckets, optionally only some."""
+        layout, loads = self._loads(name)
+        if not loads:
+            raise FileNotFoundError(f"table {name!r} has no finished load under {self.root}")
+        folder = f"{self.root}/{name}/{layout}"
+        if layout == "whole":
+            return self.spark.read.parquet(f"{folder}/{loads[-1]}")
+        if layout == "added":
+            return self.spark.read.parquet(*[f"{folder}/{x}" for x in loads])
+        open_ = {f"{_BUCKET}={b}" for b in (range(self._bucket_count(layout)) if buckets is None else buckets)}
+        paths = [f"{folder}/columns"]  # holds no rows, but tells the columns when no bucket has any
+        for load in reversed(loads):
+            found = open_.intersection(self._names(name, layout, load)) if open_ else set()
+            paths += [f"{folder}/{load}/{b}" for b in sorted(found)]
+            open_ -= found
+        return self.spark.read.parquet(*paths)
+
+    @staticmethod
+    def _bucket_count(layout: str) -> int:
+        return int(layout.removeprefix("buckets="))
+
+    def read_touched(self, name: str, changes: DataFrame, key: str) -> DataFrame | None:
+        """The rows of the buckets in which the keys of ``changes`` lie; None if there is no such table yet."""
+        layout, loads = self._loads(name)
+        if not loads:
             return None
-        stored = StructType([f for f in observed.schema.fields if f.name != bucket_col])
-        buckets = ",".join(str(b) for b in self.last_metrics.pop("_buckets", [])) if bucket_col else None
-        entry = (name, seq, path, mode, tag, self.last_metrics.get("rows"), _dt.datetime.now(_dt.timezone.utc),
-                 bucket_col, buckets, stored.json(), bucket_count)
-        with self.batch():
-            self._pending.append(entry)
-            self._log().setdefault(name, []).append(Row(**dict(zip(_COMMIT_SCHEMA.names, entry))))
-        return self.read(name, stored)
-
-    def replace(self, name: str, df: DataFrame, tag: str | None = None,
-                observe: list[Column] | None = None, columns: list[str] | None = None, accept=None,
-                bucket_col: str | None = None, bucket_count: int | None = None) -> DataFrame | None:
-        """Make ``df`` the whole table in one commit and return the committed table.
+        bucket = key_bucket(F.col(key), self._bucket_count(layout)).alias("b")
+        return self.read(name, [r.b for r in changes.select(bucket).distinct().collect()])  # at most one row per bucket
+
+    def _write(self, name: str, df: DataFrame, layout: str, observe: Sequence[Column], columns: Sequence[str] | None,
+               accept=None, partitions: Sequence[str] = ()) -> DataFrame | None:
+        with self.load():
+            counter = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+            columns = columns or [c for c in df.columns if c not in partitions]
+            if partitions:
+                df.select(*columns).limit(0).write.mode("ignore").parquet(f"{self.root}/{name}/{layout}/columns")
+            df = df.observe(counter, F.count(F.lit(1)).alias("rows"), *observe).select(*columns, *partitions)
+            if partitions:  # a bucket's rows meet in one task, or a few for a large one, so files stay few
+                df = df.hint("rebalance", *[F.col(c) for c in partitions])
+            df.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{self.root}/{name}/{layout}/{self._open}")
+            self.last_metrics = dict(counter.get)
+            if accept is not None and not accept(self.last_metrics):
+                self._open = None
+                return None
+            return self.read(name)
+
+    def replace(self, name: str, df: DataFrame, observe: Sequence[Column] = (), columns: Sequence[str] | None = None,
+                accept=None) -> DataFrame | None:
+        """Make ``df`` the whole table and return it as written.
 
         ``observe`` takes aggregate columns computed while writing; their
         values, and the row count, are left in ``last_metrics``.  ``columns``
         keeps only those columns, after observing.  ``accept``, given the
-        metrics, decides whether the written version is committed; when it
-        refuses, the previous version stays the table and None is returned.
-        ``bucket_col`` writes the table bucketed by that column, whose values
-        are below ``bucket_count``; the count is kept with the table.
-        """
-        return self._write(name, df, "replace", tag, observe, columns, accept, bucket_col, bucket_count)
-
-    def patch(self, name: str, df: DataFrame, bucket_col: str, tag: str | None = None,
-              observe: list[Column] | None = None, columns: list[str] | None = None) -> DataFrame:
-        """Replace, in one commit, the buckets of a bucketed table that ``df``
-        has rows for; ``df`` holds their whole new contents.  Returns the
-        whole committed table."""
-        return self._write(name, df, "patch", tag, observe, columns, None, bucket_col, self.commits(name)[-1].bucket_count)
-
-    def append(self, name: str, df: DataFrame, tag: str | None = None,
-               observe: list[Column] | None = None) -> DataFrame:
-        """Add ``df`` to the table in one commit and return the whole committed table."""
-        return self._write(name, df, "append", tag, observe)
-
-    def row_count(self, name: str) -> int | None:
-        """Rows written by the table's latest commit, counted while writing."""
-        commits = self.commits(name)
-        return commits[-1].rows if commits else None
+        metrics, decides whether the load counts; if not, the load is given
+        up, the previous one stays the table, and None is returned."""
+        return self._write(name, df, "whole", observe, columns, accept)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add ``df`` to the table and return the whole table."""
+        return self._write(name, df, "added", (), None)
+
+    def patch(self, name: str, df: DataFrame, key: str, buckets: int = BUCKETS, observe: Sequence[Column] = (),
+              columns: Sequence[str] | None = None) -> DataFrame:
+        """Replace the buckets that ``df`` has rows for, by hash of ``key``, and
+        return the whole table.  ``buckets`` is how many a new table gets."""
+        layout, loads = self._loads(name)
+        layout = layout if loads else f"buckets={buckets}"
+        df = df.withColumn(_BUCKET, key_bucket(F.col(key), self._bucket_count(layout)))
+        return self._write(name, df, layout, observe, columns, None, [_BUCKET])

@@ -32,13 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.columns import count_where, key_bucket, utc_day
+from ledgerloom.functions.columns import OPEN_TIMESTAMP, count_where, utc_day, utc_ts
 from ledgerloom.operators.changes import HISTORY_COLUMNS, LOG_COLUMNS, event_time_history, orderable_changes
 from ledgerloom.operators.history import calendar_dimension, stage_changes
 from ledgerloom.operators.merge import merge_changes
-from ledgerloom.operators.reports import daily_operations, operation_totals
-from ledgerloom.plans.warehouse import HISTORY_BUCKET_COL, HISTORY_BUCKETS, load_history, refresh_reports
-from ledgerloom.sources.store import TableStore
+from ledgerloom.operators.reports import daily_operations, operation_totals, status_ratios
+from ledgerloom.plans.warehouse import load_history, refresh_reports
+from ledgerloom.sources.store import BUCKETS, TableStore
 
 # How often a continuously running job picks up new log files.
 REFRESH_INTERVAL = "10 minutes"
@@ -77,7 +77,8 @@ def start_dedup(log_stream: DataFrame, store: TableStore, checkpoint: str, once:
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
         if tag not in store.tags("changes"):
-            store.append("changes", batch, tag=tag)
+            with store.load(tag):
+                store.append("changes", batch)
 
     return start_stream(dedup_changes(log_stream).writeStream.foreachBatch(write), checkpoint, once, "dedup_changes")
 
@@ -101,7 +102,7 @@ def start_daily_counts(log_stream: DataFrame, store: TableStore, checkpoint: str
         if store.exists("daily_counts"):
             kept = store.read("daily_counts").join(batch.select("change_day"), "change_day", "left_anti")
             batch = kept.unionByName(batch)
-        store.replace("daily_counts", batch, tag=f"batch={batch_id}")
+        store.replace("daily_counts", batch)
 
     writer = daily_counts(log_stream).writeStream.outputMode("update").foreachBatch(upsert)
     return start_stream(writer, checkpoint, once, "daily_operation_counts")
@@ -109,48 +110,44 @@ def start_daily_counts(log_stream: DataFrame, store: TableStore, checkpoint: str
 
 def start_current_state(log_stream: DataFrame, store: TableStore, checkpoint: str,
                         once: bool = True) -> StreamingQuery:
-    """Merge each batch into the store's ``state`` table (one row per id)."""
+    """Merge each batch into the store's ``state`` table (one row per id),
+    rewriting only the buckets of the ids it holds."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = store.read("state") if store.exists("state") else None
-        store.replace("state", merge_changes(state, batch), tag=f"batch={batch_id}")
+        store.patch("state", merge_changes(store.read_touched("state", batch, "id"), batch), "id")
 
     return start_stream(log_stream.writeStream.foreachBatch(merge), checkpoint, once, "current_state")
 
 
-def rechain(store: TableStore, batch: DataFrame, tag: str, buckets: int = HISTORY_BUCKETS) -> None:
-    """Commit the event-time history after adding ``batch``.
+def rechain(store: TableStore, batch: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Commit the event-time history after adding ``batch``, and return it.
 
     History is bucketed by account id.  Only the buckets holding an id of
     the batch are rebuilt, from their committed changes plus the batch,
     and every version of those ids is chained again; the other buckets
     stay as they are."""
-    buckets = store.bucket_count("history", buckets)
-    bucket = key_bucket(F.col("id"), buckets)
-    if not store.exists("history"):
-        rebuilt = event_time_history(batch)
-        store.replace("history", rebuilt.select(*HISTORY_COLUMNS).withColumn(HISTORY_BUCKET_COL, bucket),
-                      tag=tag, bucket_col=HISTORY_BUCKET_COL, bucket_count=buckets)
-        return
-    # The bucket numbers the batch touches: at most ``buckets`` values.
-    touched = [r[0] for r in orderable_changes(batch).select(bucket.alias("b")).distinct().collect()]
-    known = store.read("history", buckets=touched).select(*LOG_COLUMNS)
-    rebuilt = event_time_history(known.unionByName(batch.select(*LOG_COLUMNS)))
-    store.patch("history", rebuilt.select(*HISTORY_COLUMNS).withColumn(HISTORY_BUCKET_COL, bucket),
-                HISTORY_BUCKET_COL, tag=tag)
+    known = store.read_touched("history", orderable_changes(batch), "id")
+    changes = batch.select(*LOG_COLUMNS)
+    if known is not None:
+        changes = known.select(*LOG_COLUMNS).unionByName(changes)
+    return store.patch("history", event_time_history(changes).select(*HISTORY_COLUMNS), "id", buckets)
 
 
 def start_history_refresh(log_stream: DataFrame, store: TableStore, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
-    """Keep the store's event-time ``history`` current and refresh the
-    reports after every batch."""
+    """Keep the store's event-time ``history`` current and refresh the four
+    reports with every batch: current versions, operation totals, daily
+    operations and status ratios.  History and reports are committed together."""
     def refresh(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
-        if tag not in store.tags("history"):
-            rechain(store, batch, tag)
-        history = store.read("history")
-        store.replace("operation_totals", operation_totals(history), tag=tag)
-        calendar = calendar_dimension(history, "updated_dttm")
-        store.replace("daily_operations", daily_operations(history, calendar, "updated_dttm"), tag=tag)
+        if tag in store.tags("history"):
+            return
+        with store.load(tag):
+            history = rechain(store, batch)
+            store.replace("current_versions", history.where((F.col("valid_to_dttm") == utc_ts(OPEN_TIMESTAMP)) & (F.col("operation_type") != "D")))
+            store.replace("operation_totals", operation_totals(history))
+            calendar = calendar_dimension(history, "updated_dttm")
+            store.replace("daily_operations", daily_operations(history, calendar, "updated_dttm"))
+            store.replace("status_ratios", status_ratios(history))
 
     return start_stream(log_stream.writeStream.foreachBatch(refresh), checkpoint, once, "history_refresh")
 
@@ -163,10 +160,12 @@ def start_load_time_history(log_stream: DataFrame, store: TableStore, checkpoint
 
     def load(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch={batch_id}"
+        if tag in store.tags("history"):
+            return
         as_of = now()
-        if tag not in store.tags("history"):
-            load_history(store, stage_changes(batch), as_of, match="pair", tag=tag)
-        refresh_reports(store, store.read("history"), as_of, tag=tag)
+        with store.load(tag):
+            load_history(store, stage_changes(batch), as_of, match="pair")
+            refresh_reports(store, store.read("history"), as_of)
 
     return start_stream(log_stream.writeStream.foreachBatch(load), checkpoint, once, "load_time_history")
 

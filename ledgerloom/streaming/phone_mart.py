@@ -63,11 +63,11 @@ def start_phone_mart(contacts: DataFrame, owners: DataFrame, store: TableStore,
         if store.exists("contacts"):
             arrived = arrived.subtract(store.read("contacts").select(*steps.CONTACT_COLUMNS))
         number = F.lit(batch_id).cast("long").alias("batch")
-        with store.batch():
-            contacts = store.append("contacts", arrived.select("*", number), tag=tag)
+        with store.load(tag):
+            contacts = store.append("contacts", arrived.select("*", number))
             touched, rebuilt = rebuild_customers(contacts.drop("batch"), contacts.where(F.col("batch") == batch_id), owners, as_of)
-            store.append("touched", touched.select(F.col("owner_rk").alias(CUSTOMER), number), tag=tag)
-            store.append("mart", rebuilt.select("*", number), tag=tag)
+            store.append("touched", touched.select(F.col("owner_rk").alias(CUSTOMER), number))
+            store.append("mart", rebuilt.select("*", number))
 
     return start_stream(contacts.writeStream.foreachBatch(refresh), checkpoint, once, "phone_mart")
 

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.columns import count_where, key_bucket, utc_day
+from ledgerloom.functions.columns import count_where, utc_day
 from ledgerloom.operators.changes import orderable_changes
 from ledgerloom.operators.reports import RATIO_STATUSES, percent_of
-from ledgerloom.plans.warehouse import HISTORY_BUCKET_COL, HISTORY_BUCKETS
 from ledgerloom.session import materialize
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming.changes import dedup_changes, start_stream
@@ -65,14 +64,14 @@ def _sum_by_day(parts: DataFrame) -> DataFrame:
     return parts.groupBy("create_day").agg(*[total(c) for c in REPORT_COLUMNS[1:]])
 
 
-def write_reports(store: TableStore, daily: DataFrame, tag: str) -> None:
+def write_reports(store: TableStore, daily: DataFrame) -> None:
     """Replace the daily report and the two that follow from its sums:
     totals, current versions included, and status ratios."""
-    daily = store.replace("daily_versions", daily, tag=tag)
+    daily = store.replace("daily_versions", daily)
     totals = daily.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in REPORT_COLUMNS[1:]])
-    store.replace("version_totals", totals.select("versions", *[name for _, name in OPERATIONS], "current_versions"), tag=tag)
+    store.replace("version_totals", totals.select("versions", *[name for _, name in OPERATIONS], "current_versions"))
     shares: list[Column] = [percent_of(s, "opened").alias(f"percentage_{s}") for s in RATIO_STATUSES]
-    store.replace("status_ratios", totals.select(*shares, F.col("reopened").alias("reopened_account")), tag=tag)
+    store.replace("status_ratios", totals.select(*shares, F.col("reopened").alias("reopened_account")))
 
 
 def start_reports(log_stream: DataFrame, store: TableStore, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -86,22 +85,18 @@ def start_reports(log_stream: DataFrame, store: TableStore, checkpoint: str, onc
         changes = materialize(
             orderable_changes(batch).select("id", "status_nm", "operation_type", "updated_dttm", "_op_rank", "hash", "change_lsn", day), "new-changes"
         )
-        count = store.bucket_count("accounts", HISTORY_BUCKETS)
-        bucket = key_bucket(F.col("id"), count)
-        touched = [r[0] for r in changes.select(bucket.alias("b")).distinct().collect()]  # at most ``count``
         ids = changes.select("id").distinct()
         parts, summaries = version_counts(changes), account_summaries(changes)
-        with store.batch():
-            if store.exists("accounts"):
-                known = store.read("accounts", buckets=touched)
+        with store.load(tag):
+            known = store.read_touched("accounts", changes, "id")
+            if known is not None:
                 parts = parts.unionByName(_revised(known.join(ids, "id", "left_semi"), -1), allowMissingColumns=True)
-                store.patch("accounts", _merged(known.unionByName(summaries)).withColumn(HISTORY_BUCKET_COL, bucket), HISTORY_BUCKET_COL, tag=tag)
-            else:
-                store.replace("accounts", summaries.withColumn(HISTORY_BUCKET_COL, bucket), tag=tag, bucket_col=HISTORY_BUCKET_COL, bucket_count=count)
-            now = store.read("accounts", buckets=touched).join(ids, "id", "left_semi")
+                summaries = known.unionByName(summaries)
+            store.patch("accounts", _merged(summaries), "id")
+            now = store.read_touched("accounts", changes, "id").join(ids, "id", "left_semi")
             parts = parts.unionByName(_revised(now, 1), allowMissingColumns=True)
             if store.exists("daily_versions"):
                 parts = parts.unionByName(store.read("daily_versions"), allowMissingColumns=True)
-            write_reports(store, _sum_by_day(parts), tag)
+            write_reports(store, _sum_by_day(parts))
 
     return start_stream(dedup_changes(log_stream).writeStream.foreachBatch(refresh), checkpoint, once, "warehouse_reports")

@@ -33,10 +33,10 @@ def test_any_split_and_restart(spark, tables, seed):
     got, expected = result.collect(), mart.phone_mart(spark, tables["odd"]).collect()
     assert as_multiset(got) == as_multiset(expected), diff(got, expected)
     store = TableStore(spark, f"{folder}/state")
-    assert len(store.commits("mart")) == 3
+    assert len(store.tags("mart")) == 3
     again = streams.stream_phone_mart(spark, folder, f"{folder}/state")  # nothing new has arrived
     assert as_multiset(again.collect()) == as_multiset(expected)
-    assert len(TableStore(spark, f"{folder}/state").commits("mart")) == 3
+    assert len(TableStore(spark, f"{folder}/state").tags("mart")) == 3
 
 
 def test_only_touched_customers_are_rebuilt(spark, tables):

@@ -69,7 +69,7 @@ def test_id_assignment_rerun_assigns_nothing_twice(spark, tables):
     root = tables["odd"]
     accounts = read_table(spark, root, "bank_account")
     log = read_table(spark, root, "account_changes")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="ids-"), fresh=True)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="ids-"))
     first = account_jobs.assign_ids(store, accounts, log)
     again = account_jobs.assign_ids(store, accounts, log)
     assert again.count() == first.count() == accounts.select("account_num").distinct().count()
@@ -82,7 +82,7 @@ def test_refused_load_keeps_previous_table(spark, tables):
     accounts = read_table(spark, tables["odd"], "bank_account")
     parties = read_table(spark, tables["odd"], "counterparty")
     links = read_table(spark, tables["odd"], "counterparty_x_account")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="model-"), fresh=True)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="model-"))
     clean = {"bank_account": account_jobs.model.model_tables(accounts, parties, links)["bank_account"]}
     account_jobs.load_account_model(store, clean)
     before = store.read("bank_account").count()
@@ -95,7 +95,7 @@ def test_refused_load_keeps_previous_table(spark, tables):
 
 
 def test_failed_write_leaves_previous_version(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"), fresh=True)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.replace("t", spark.range(5))
     bad = spark.range(10).select(
         F.when(F.col("id") == 9, F.raise_error(F.lit("write fails half way"))).otherwise(F.col("id")).alias("id")
@@ -113,18 +113,18 @@ def test_incremental_refresh_resumes_after_failed_run(spark, tables, monkeypatch
     root = tempfile.mkdtemp(prefix="refresh-")
     real_load = warehouse.load_history
 
-    def failing_third_run(store, staged, as_of, match="any_hash", tag=None, run_no=None):
+    def failing_third_run(store, staged, as_of, match="any_hash", tag="", run_no=None):
         if run_no == 3:
             raise RuntimeError("run 3 fails")
         return real_load(store, staged, as_of, match, tag, run_no)
 
     monkeypatch.setattr(warehouse, "load_history", failing_third_run)
     with pytest.raises(RuntimeError):
-        warehouse.incremental_refresh(TableStore(spark, root, fresh=True), log, cuts)
+        warehouse.incremental_refresh(TableStore(spark, root), log, cuts)
     monkeypatch.setattr(warehouse, "load_history", real_load)
     resumed = TableStore(spark, root)
-    assert resumed.tags("history") == {"run=1", "run=2"}
+    assert resumed.tags("history") == ["run=1", "run=2"]
     history = warehouse.incremental_refresh(resumed, log, cuts)
-    whole = warehouse.incremental_refresh(TableStore(spark, tempfile.mkdtemp(prefix="refresh-"), fresh=True), log, cuts)
+    whole = warehouse.incremental_refresh(TableStore(spark, tempfile.mkdtemp(prefix="refresh-")), log, cuts)
     assert as_multiset(history.collect()) == as_multiset(whole.collect())
     assert resumed.read("row_counts").count() == 16

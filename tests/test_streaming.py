@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.changes import HISTORY_COLUMNS, event_time_history, latest_state
 from ledgerloom.operators.merge import visible_rows
+from ledgerloom.operators.reports import operation_totals, status_ratios
 from ledgerloom.plans.oracles import reference_sql
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table, stream_table
@@ -44,7 +45,7 @@ def _publish_part(folder: str, p: int) -> None:
 def _run_in_two_steps(spark, split_log, start):
     folder, log = split_log
     live = tempfile.mkdtemp(prefix="live-", dir=folder)
-    store = TableStore(spark, f"{live}/store", fresh=True)
+    store = TableStore(spark, f"{live}/store")
     checkpoint = f"{live}/checkpoint"
 
     def copy(p):
@@ -95,8 +96,13 @@ def test_current_state_equals_batch(spark, split_log):
 def test_event_time_history_equals_batch(spark, split_log):
     store, log = _run_in_two_steps(spark, split_log, streams.start_history_refresh)
     _same(store.read("history"), event_time_history(log).select(*HISTORY_COLUMNS))
-    totals = store.read("operation_totals").first()
-    assert totals.insert_counts == store.read("history").where(F.col("operation_type") == "I").count()
+    history = event_time_history(log)
+    for name, report in (("operation_totals", operation_totals), ("status_ratios", status_ratios)):
+        _same(store.read(name), report(history))
+    live = latest_state(log)
+    _same(store.read("current_versions").select("id"), live.select("id"))
+    assert store.read("daily_operations").agg(F.sum("full_that_day_operations")).first()[0] == history.count()
+    assert len(store.tags("history")) == len(store.tags("current_versions")) == PARTS
 
 
 def test_reports_follow_late_and_repeated_changes(spark, split_log, tables):
@@ -108,7 +114,7 @@ def test_reports_follow_late_and_repeated_changes(spark, split_log, tables):
     totals = store.read("version_totals").first()
     assert totals.versions == sum(r[1] for r in expected) and totals.current_versions == sum(r[-1] for r in expected)
     assert store.read("status_ratios").first().reopened_account == sum(r[-2] for r in expected)
-    assert len(store.commits("daily_versions")) == PARTS
+    assert len(store.tags("daily_versions")) == PARTS
 
 
 def test_load_time_stream_replays_nothing(spark, split_log):
@@ -116,3 +122,19 @@ def test_load_time_stream_replays_nothing(spark, split_log):
     history = store.read("history")
     distinct_rows = log.select("id", "change_lsn").distinct().count()
     assert history.select("id", "change_lsn").distinct().count() == distinct_rows
+    loads = history.where("id is not null").groupBy("id", "hash").agg(F.count_distinct("load_dttm").alias("n"))
+    assert loads.where("n > 1").count() == 0
+
+
+def test_closed_windows_equal_batch_counts(spark, tables):
+    """All changes in one batch, so none is late: every window that ended an hour before the last change is counted in full."""
+    folder = tempfile.mkdtemp(prefix="windows-")
+    streams.run(streams.start_windowed_counts(stream_table(spark, tables["odd"], "account_changes"), f"{folder}/out", f"{folder}/checkpoint"))
+    log = read_table(spark, tables["odd"], "account_changes").where(F.col("updated_dttm").isNotNull()).dropDuplicates(["change_lsn"])
+    end = log.agg(F.max("updated_dttm") - F.expr("interval 1 hour")).first()[0]
+    op = F.col("operation_type")
+    expected = log.groupBy(F.window("updated_dttm", "10 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("changes"), *[F.count_if(op == o).alias(o) for o in "IUD"]
+    ).where(F.col("w.end") <= F.lit(end)).select("w.start", "w.end", "changes", "I", "U", "D")
+    assert expected.count() > 10
+    _same(spark.read.parquet(f"{folder}/out"), expected)

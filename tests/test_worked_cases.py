@@ -33,7 +33,7 @@ def test_three_scheduled_loads(spark):
         ACCOUNT_CHANGES,
     )
     cuts = [_dt.datetime(2024, 1, 10), _dt.datetime(2024, 1, 20), _dt.datetime(2024, 2, 1)]
-    store = TableStore(spark, tempfile.mkdtemp(prefix="worked-"), fresh=True)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="worked-"))
     history = incremental_refresh(store, log, cuts)
 
     def naive(ts):
