@@ -51,6 +51,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.last_metrics: dict = {}
         self._open: str | None = None
+        self._schemas: dict[str, StructType] = {}  # of tables written here, so that Spark need not look into their files
 
     def _path(self, *parts: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
@@ -103,17 +104,18 @@ class TableStore:
         if not loads:
             raise FileNotFoundError(f"table {name!r} has no finished load under {self.root}")
         folder = f"{self.root}/{name}/{layout}"
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         if layout == "whole":
-            return self.spark.read.parquet(f"{folder}/{loads[-1]}")
+            return reader.parquet(f"{folder}/{loads[-1]}")
         if layout == "added":
-            return self.spark.read.parquet(*[f"{folder}/{x}" for x in loads])
+            return reader.parquet(*[f"{folder}/{x}" for x in loads])
         open_ = {f"{_BUCKET}={b}" for b in (range(self._bucket_count(layout)) if buckets is None else buckets)}
         paths = [f"{folder}/columns"]  # holds no rows, but tells the columns when no bucket has any
         for load in reversed(loads):
             found = open_.intersection(self._names(name, layout, load)) if open_ else set()
             paths += [f"{folder}/{load}/{b}" for b in sorted(found)]
             open_ -= found
-        return self.spark.read.parquet(*paths)
+        return reader.parquet(*paths)
 
     @staticmethod
     def _bucket_count(layout: str) -> int:
@@ -138,6 +140,7 @@ class TableStore:
             if partitions:  # a bucket's rows meet in one task, or a few for a large one, so files stay few
                 df = df.hint("rebalance", *[F.col(c) for c in partitions])
             df.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{self.root}/{name}/{layout}/{self._open}")
+            self._schemas[name] = StructType([f for f in df.schema if f.name not in partitions])
             self.last_metrics = dict(counter.get)
             if accept is not None and not accept(self.last_metrics):
                 self._open = None
