@@ -102,14 +102,15 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
     captures = materialize(
         warc.assemble(warc.read_records(spark, path, with_payload=False)).select(
             "capture_id", F.get_json_object("metadata.fields", "$['page-id']").cast("long").alias("page_id"),
-            F.get_json_object("metadata.fields", "$['payload-bytes']").cast("long").alias("payload_bytes"),
-            "response.payload_digest", F.col("response.kind").alias("record_type"), "response.refers_to",
+            "response.payload_bytes", "response.payload_digest", F.col("response.kind").alias("record_type"), "response.refers_to",
         ),
         "captures",
     )
-    originals = captures.where(F.col("record_type") == "response").select(F.col("capture_id").alias("refers_to"), F.col("page_id").alias("_of"))
+    originals = captures.where(F.col("record_type") == "response").select(
+        F.col("capture_id").alias("refers_to"), F.col("page_id").alias("_of"), F.col("payload_bytes").alias("_bytes")
+    )
     return captures.join(originals, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("_of").alias("refers_to")
+        "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("_of").alias("refers_to")
     )
 
 
