@@ -20,8 +20,13 @@ agree on at least one whole segment.
    No pairs within the group are emitted.
 4. What is left are pairs of sets of which one is not similar to the centre.
    Both differ from the centre in few elements, and they can only be similar
-   if they share many of these differences.  They are found through the
-   first few of them, and compared exactly.
+   if they share many of these differences.  So sets are grouped again, by
+   the first few of their differences.  Groups whose sets are all linked by
+   now are done, and in the others only sets of different components are
+   compared.
+5. Where that would still be many pairs, as in families of related templates,
+   each group gets a new centre and is split by the distance from it:
+   similar sets are about equally far from any third one.
 
 Equal sets are one set from the start, so a large group of copies costs no
 more than one document.  Sets and n-grams are known by 64-bit hashes.
@@ -47,6 +52,7 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.session import materialize
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PAIRS_PER_ROW = 8  # so many pairs for each row of a group cost less than a new centre
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -264,9 +270,9 @@ def _difference_keys(batch: pa.RecordBatch) -> np.ndarray:
     return mix(np.repeat(batch.column("a").to_numpy().view(np.uint64), sizes) + mix(apart.flatten().to_numpy().view(np.uint32)))
 
 
-def through_differences(compared: DataFrame, segments: Segments) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets compared with the same centre that may be
-    similar though one of them is not similar to the centre.
+def by_differences(compared: DataFrame, segments: Segments) -> DataFrame:
+    """Groups of sets that may be similar though one of them is not ``similar``
+    to the centre they were compared with: the group ``t``, the set ``b`` and its size ``n``.
 
     Such sets share some of their differences from the centre.  If all sets
     put theirs in the same order, the first shared one is among the first few
@@ -296,14 +302,84 @@ def through_differences(compared: DataFrame, segments: Segments) -> DataFrame:
     known = repeated_bits(similar.select("a", "apart"), lambda batch: hash_places(_difference_keys(batch), bits), bits)
     with sent_to_tasks(compared.sparkSession, known) as crowded:
         looked_up = materialize(compared.mapInArrow(first_few, "t long, b long, n int, similar boolean"), "differences")
-    looked_up = possibly_repeated(looked_up, "t", "shared-differences")
-    left = looked_up.where(~F.col("similar")).select("t", F.col("b").alias("x"), F.col("n").alias("nx"))
+    return possibly_repeated(looked_up, "t", "shared-differences")
+
+
+def open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of groups that hold several components, with the component
+    ``of`` each set, the largest one in the group (``main``) and the group's
+    ``members``.  Of groups with the same sets, one is left."""
+    rows = groups.join(labels.withColumnRenamed("id", "b"), "b", "left").select("t", "b", "n", F.coalesce("component", "b").alias("of"))
+    parts = rows.groupBy("t", "of").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("b")).alias("who"))
+    several = parts.groupBy("t").agg(
+        F.max(F.struct("members", "of"))["of"].alias("main"), F.sum("members").alias("members"), F.bit_xor("who").alias("who"), F.count(F.lit(1)).alias("parts")
+    ).where("parts > 1")
+    chosen = several.groupBy("members", "who").agg(F.min(F.struct("t", "main")).alias("group")).select("group.*", "members")
+    return materialize(rows.join(chosen, "t"), "open-groups")
+
+
+def between_components(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets of a group that are in different components.
+    One of them is outside the largest, so sets that are linked already are not paired."""
+    outside = rows.where("of != main").select("t", F.col("b").alias("x"), F.col("n").alias("nx"), F.col("of").alias("of_x"))
     sizes = (F.col("nx") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("nx") * percent)
-    return left.join(looked_up, "t").where(sizes & ((F.col("x") < F.col("b")) | (F.col("similar") & (F.col("x") != F.col("b"))))).select(
+    once = (F.col("of") == F.col("main")) | (F.col("x") < F.col("b"))
+    return outside.join(rows, "t").where((F.col("of") != F.col("of_x")) & once & sizes).select(
         F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")
     ).distinct()
 
 
+def with_centres(rows: DataFrame) -> DataFrame:
+    """Each set of a group with one from outside the largest component as the
+    centre ``a``, and the size of the ``widest`` set of the group."""
+    centres = rows.groupBy("t").agg(F.max(F.when(F.col("of") != F.col("main"), F.col("b"))).alias("a"), F.max("n").alias("widest"))
+    return materialize(rows.join(centres, "t").where("a != b").select("t", "a", "b", "n", "widest"), "new-centres")
+
+
+def split_by_distance(rows: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Smaller groups of the sets that were ``compared`` with the centre of theirs.
+
+    Similar sets differ in at most two steps' worth of elements, and so do their
+    distances from the centre.  Each group spans three steps, so both are in one."""
+    step = F.floor(F.col("widest") * (100 - percent) / (100 + percent)) + 1
+    place = F.floor(F.size("apart") / step)
+    return rows.join(compared.select("a", "b", "apart"), ["a", "b"]).select(
+        "t", "b", "n", F.explode(F.sequence(F.greatest(place - 2, F.lit(0)), place)).alias("place")
+    ).select(F.xxhash64("t", "place").alias("t"), "b", "n")
+
+
+def link_sets(looked_up: DataFrame, sets: DataFrame, segments: Segments) -> DataFrame:
+    """The ``component`` of the ``id`` of each set that is similar to another one."""
+
+    def compare_some(pairs: DataFrame) -> DataFrame:
+        """``pairs`` is a table, mostly a small one, and only its sets are shuffled."""
+        some = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+        return materialize(compare(pairs, some, segments.percent), "compared")
+
+    def components(links: DataFrame) -> DataFrame:
+        return connected_components(links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("group")), "id", "group")
+
+    centres = looked_up.groupBy("hash").agg(F.max(F.struct("weight", "id"))["id"].alias("a"))
+    stars = looked_up.join(centres, "hash").where("a != id").select("a", F.col("id").alias("b")).distinct()
+    compared = materialize(compare(stars, sets, segments.percent), "compared")
+    links = compared.where("similar").select("a", "b")
+    groups, before = by_differences(compared, segments), float("inf")
+    while True:
+        labels = components(links)
+        rows = open_groups(groups, labels)
+        n, pairs = rows.agg(F.count(F.lit(1)), F.sum(F.when(F.col("of") != F.col("main"), F.col("members").cast("double")))).first()
+        if not n:
+            return labels
+        if pairs <= _PAIRS_PER_ROW * n or pairs > before - n:  # few, or the last centres saved less than they cost
+            break
+        before, rows = pairs, with_centres(rows)
+        compared = compare_some(materialize(rows.select("a", "b").distinct(), "pairs"))
+        links = links.union(compared.where("similar").select("a", "b"))
+        groups = split_by_distance(rows, compared, segments.percent)
+    rest = compare_some(materialize(between_components(rows, segments.percent), "pairs")).where("similar").select("a", "b")
+    return labels if rest.isEmpty() else components(links.union(rest))
+
+
 def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles`` (size of its
     set), ``component_id`` (smallest ``doc_id`` it is linked with through any
@@ -330,12 +406,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         sets = materialize(_sets_of(near, size).join(shared, "id"), "sets")
 
     looked_up = materialize(allocate(sets, segments), "looked-up")
-    centres = looked_up.groupBy("hash").agg(F.max(F.struct("weight", "id"))["id"].alias("a"))
-    stars = looked_up.join(centres, "hash").where("a != id").select("a", F.col("id").alias("b")).distinct()
-    compared = materialize(compare(stars, sets, percent), "compared")
-    rest = materialize(compare(through_differences(compared, segments), sets, percent).where("similar").select("a", "b"), "links")
-    links = compared.where("similar").select("a", "b").union(rest)
-    labels = connected_components(links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("group")), "id", "group")
+    labels = link_sets(looked_up, sets, segments)
 
     of = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id"))
     labelled = materialize(

@@ -66,6 +66,33 @@ def test_families_of_edited_copies(spark, size, percent, seed):
     assert got == brute_force(rows, size, percent)
 
 
+def test_related_families_are_not_paired(spark, monkeypatch):
+    """Made-up templates: four families that share most of their text, each
+    with small edits.  Comparisons grow with the documents, not their pairs."""
+    compared = []
+    compare = similar_sets.compare
+
+    def counting(pairs, sets, percent):
+        compared.append(pairs.count())
+        return compare(pairs, sets, percent)
+
+    monkeypatch.setattr(similar_sets, "compare", counting)
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for family in range(4):
+        own = list(base)
+        own[60 * family : 60 * family + 40] = [f"f{family}x{i}" for i in range(40)]
+        for _ in range(75):
+            text = list(own)
+            text[rng.randrange(300)] = f"e{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r)[:3] for r in similar_sets.link_similar(docs, 5, 80).collect()}
+    assert got == brute_force(rows, 5, 80)
+    assert sum(compared) < 40 * len(rows), compared  # all pairs are 150 for each document
+
+
 def test_corpus(spark, data_dir):
     root = str(data_dir / "sf0.01")
     rows = [(r.doc_id, r.text) for r in read_table(spark, root, "documents").collect()]
