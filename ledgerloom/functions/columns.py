@@ -18,6 +18,9 @@ OPEN_CLOSE_DATE = _dt.date(2999, 1, 1)
 HASH_NULL_TEXT = "#$%^&"
 HASH_NULL_TIME = _dt.datetime(1990, 1, 1, 0, 0, 0)
 
+# What the hash of a change is made of, in this order.
+HASHED_COLUMNS = ("status_nm", "create_dttm", "update_dttm", "operation_type", "updated_dttm")
+
 # Operation codes of the change log, in the order they are applied when
 # several changes of one account share a capture time.
 OPERATIONS = ("I", "U", "D")

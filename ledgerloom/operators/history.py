@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import (
+    HASHED_COLUMNS,
     OPEN_TIMESTAMP,
+    change_hash,
     date_key,
     iso_weekday,
     utc_day,
@@ -41,6 +43,13 @@ def stage_changes(log: DataFrame) -> DataFrame:
     return with_hash(log).select(*STAGE_COLUMNS)
 
 
+def dealt_by_hash(changes: DataFrame) -> DataFrame:
+    """``changes`` shuffled by their hash, but without it: it is most of a row
+    and follows from the rest, so it is computed again on arrival."""
+    content = F.coalesce(change_hash(*map(F.col, HASHED_COLUMNS)), F.lit(""))  # never NULL, and so joins need no filter for that
+    return changes.drop("hash").repartition(content).withColumn("hash", content)
+
+
 def detect_delta(stage: DataFrame, history: DataFrame | None, as_of: _dt.datetime,
                  match: str = "any_hash") -> DataFrame:
     """Stage rows not yet loaded into ``history``, stamped with ``load_dttm``.
@@ -60,11 +69,19 @@ def detect_delta(stage: DataFrame, history: DataFrame | None, as_of: _dt.datetim
         return stamped.join(pairs, ["id", "hash"], "left_anti").select(*DELTA_COLUMNS)
     if match != "any_hash":
         raise ValueError(f"unknown match {match!r}")
-    ids = history.select("id").distinct().withColumn("_id_known", F.lit(True))
-    hashes = history.select("hash").distinct().withColumn("_hash_known", F.lit(True))
-    flagged = join_on_keys(join_on_keys(stamped, ids, ["id"], ["_id_known"]), hashes, ["hash"], ["_hash_known"])
-    loaded = F.coalesce(F.col("_id_known"), F.lit(False)) & F.coalesce(F.col("_hash_known"), F.lit(False))
-    return flagged.where(~loaded).select(*DELTA_COLUMNS)
+    # Nearly all loaded rows meet their own change in history, so only few are left
+    # whose id must be looked up besides.  The ids are compared by a filter, not as
+    # a key, so all three joins share one shuffle by hash.
+    known = dealt_by_hash(history.select("id", *HASHED_COLUMNS)).select(F.col("id").alias("_known_id"), F.col("hash").alias("_known_hash"))
+    same_hash = F.col("hash") == F.col("_known_hash")
+    same_id = F.coalesce(F.col("id").bitwiseXOR(F.col("_known_id")) == 0, F.lit(False))
+    others = dealt_by_hash(stamped).join(known, same_hash & same_id, "left_anti")
+    new = others.join(known, same_hash & ~same_id, "left_anti")
+    ids = history.select(F.col("id").alias("_known_id")).distinct()
+    hash_of_another = others.join(known, same_hash & ~same_id, "left_semi").drop("hash").join(
+        ids, F.col("id").eqNullSafe(F.col("_known_id")), "left_anti"
+    )
+    return new.unionByName(with_hash(hash_of_another)).select(*DELTA_COLUMNS)
 
 
 def close_versions(history: DataFrame, delta: DataFrame, as_of: _dt.datetime) -> DataFrame:
