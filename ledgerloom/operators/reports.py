@@ -32,6 +32,7 @@ def current_versions(history: DataFrame, as_of: _dt.datetime, include_deleted: b
         wall_clock(F.col("valid_from_dttm")).alias("valid_from_dttm"),
         wall_clock(F.col("valid_to_dttm")).alias("valid_to_dttm"),
         "change_lsn",
+        wall_clock(F.col("updated_dttm")).alias("updated_dttm"),
     )
 
 

@@ -111,7 +111,7 @@ def warehouse_incremental_refresh(spark: SparkSession, root: str, state: str | N
 
 def current_versions(spark: SparkSession, root: str) -> DataFrame:
     """The current-rows report the last scheduled refresh published."""
-    return _incremental_store(spark, root).read("current_versions")
+    return _incremental_store(spark, root).read("current_versions").drop("updated_dttm")
 
 
 def refresh_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,10 @@ inside ``with store.load():`` share one marker and become visible together.
   new contents of the buckets it touches, and the newest load of each bucket
   counts.
 
+The content hash of a change would be most of its bytes, and it follows from the
+rest of the row.  So files of tables with whole changes hold NULL in its place,
+and ``read`` fills it in.
+
 Earlier loads stay readable where they are.  One writer at a time is assumed,
 as a scheduled warehouse has.
 """
@@ -25,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.columns import key_bucket
+from ledgerloom.functions.columns import HASHED_COLUMNS, change_hash, key_bucket
 
 # Size the count so that a bucket of the full table is a few gigabytes
 # (thousands of buckets for tens of terabytes).  It stays with the table:
@@ -43,6 +47,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def _hash_follows(columns: Sequence[str]) -> bool:
+    """Whether a table has the hash of a change and all that it is made of."""
+    return {"hash", *HASHED_COLUMNS}.issubset(columns)
+
+
 class TableStore:
     """The tables under one root folder."""
 
@@ -100,6 +109,13 @@ class TableStore:
 
     def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
         """The table as of its last finished load; of a table in buckets, optionally only some."""
+        rows = self._stored(name, buckets)
+        if _hash_follows(rows.columns):
+            parts = [F.col(c).cast("timestamp") if c.endswith("_dttm") else F.col(c) for c in HASHED_COLUMNS]
+            rows = rows.withColumn("hash", F.coalesce("hash", change_hash(*parts)))
+        return rows
+
+    def _stored(self, name: str, buckets: Sequence[int] | None) -> DataFrame:
         layout, loads = self._loads(name)
         if not loads:
             raise FileNotFoundError(f"table {name!r} has no finished load under {self.root}")
@@ -134,12 +150,16 @@ class TableStore:
         with self.load():
             counter = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
             columns = columns or [c for c in df.columns if c not in partitions]
+            if _hash_follows(columns):
+                df = df.withColumn("hash", F.lit(None).cast("string"))
             if partitions:
                 df.select(*columns).limit(0).write.mode("ignore").parquet(f"{self.root}/{name}/{layout}/columns")
             df = df.observe(counter, F.count(F.lit(1)).alias("rows"), *observe).select(*columns, *partitions)
             if partitions:  # a bucket's rows meet in one task, or a few for a large one, so files stay few
                 df = df.hint("rebalance", *[F.col(c) for c in partitions])
-            df.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{self.root}/{name}/{layout}/{self._open}")
+            df.write.mode("errorifexists").partitionBy(*partitions).parquet(
+                f"{self.root}/{name}/{layout}/{self._open}", compression="zstd"
+            )
             self._schemas[name] = StructType([f for f in df.schema if f.name not in partitions])
             self.last_metrics = dict(counter.get)
             if accept is not None and not accept(self.last_metrics):

@@ -67,3 +67,13 @@ def test_a_hash_of_another_account_counts_only_for_known_accounts(spark, log):
     history = _loaded(first.unionByName(log.where("change_lsn = 3")))
     same_content = first.withColumn("id", F.explode(F.expr("array(1L, 900L)")))  # account 1 is known, 900 is not
     assert [r.id for r in detect_delta(stage_changes(same_content), history, AS_OF).collect()] == [900]
+
+
+@pytest.mark.parametrize("rows", [stage_changes, lambda log: current_versions(_loaded(log), AS_OF)], ids=["stage", "current"])
+def test_files_hold_no_hashes_but_tables_have_them(spark, log, rows):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="hashes-"))
+    table = store.replace("changes", rows(log.where(F.col("operation_type") == "U")))
+    assert spark.read.parquet(table.inputFiles()[0]).where("hash is not null").isEmpty()
+    expected = with_hash(log.where("operation_type = 'U'")).select("change_lsn", "hash")
+    assert table.select("change_lsn", "hash").exceptAll(expected).isEmpty() and table.count() == expected.count()
+    assert set(HASHED_COLUMNS) < set(table.columns) and set(LOG_COLUMNS) < set(table.columns)
