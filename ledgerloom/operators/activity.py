@@ -27,7 +27,7 @@ from ledgerloom.operators.changes import (
     with_previous,
     with_running_count,
 )
-from ledgerloom.operators.sequence import running_max, running_sum
+from ledgerloom.operators.sequence import running_extremes, running_sum
 from ledgerloom.session import materialize
 
 # The statuses the account source writes, spelled exactly.
@@ -157,7 +157,7 @@ def _time_levels(time: str, bit: int, keep: str) -> Column:
 def late_changes(log: DataFrame) -> DataFrame:
     """Changes that arrived after a later-captured change of their account.
 
-    Running maximums in and against the order of arrival find the late
+    The latest time before and the earliest after each arrival find the late
     changes, the ones that overtook any, and the largest lead.  All other
     changes, which are most, are done.
 
@@ -173,9 +173,9 @@ def late_changes(log: DataFrame) -> DataFrame:
     micros = F.unix_micros("updated_dttm") + F.lit(FIRST_TIME)
     changes = distinct_changes(log).where(F.col("updated_dttm").isNotNull()).select("id", "updated_dttm", "change_lsn", micros.alias("t"))
     lsn = F.col("change_lsn")
-    ranked = running_max(changes, ["id"], [(lsn, False)], F.shiftright(lsn, LSN_BUCKET_SHIFT), F.col("t"), "latest_before")
-    ranked = running_max(ranked, ["id"], [(-lsn, False)], F.shiftright(-lsn, LSN_BUCKET_SHIFT), -F.col("t"), "earliest_after")
-    ranked = ranked.withColumn("earliest_after", -F.col("earliest_after"))
+    ranked = running_extremes(
+        changes, ["id"], [(lsn, False)], F.shiftright(lsn, LSN_BUCKET_SHIFT), F.col("t"), "latest_before", "earliest_after"
+    )
     late, overtook = F.col("latest_before") > F.col("t"), F.col("earliest_after") < F.col("t")
     marked = materialize(ranked.where(late | overtook), "late-changes")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import (
+    HASHED_COLUMNS,
     OPEN_TIMESTAMP,
     change_hash,
     operation_rank,
@@ -25,6 +26,10 @@ from ledgerloom.operators.sequence import neighbor, running_sum
 LOG_COLUMNS = ("id", "status_nm", "create_dttm", "update_dttm", "operation_type", "updated_dttm", "change_lsn")
 HISTORY_COLUMNS = (*LOG_COLUMNS, "hash", "valid_from_dttm", "valid_to_dttm", "deleted_flg", "deleted_dttm")
 
+# The hash is most of a change's bytes and follows from the rest, so it is
+# computed where the rows are needed instead of travelling with them.
+HASH_LATE = {"hash": lambda: change_hash(*map(F.col, HASHED_COLUMNS))}
+
 # Capture-time bucket that splits one account's changes over many tasks.
 CAPTURE_BUCKET = "hour"
 
@@ -38,13 +43,7 @@ def distinct_changes(log: DataFrame) -> DataFrame:
 
 def with_hash(log: DataFrame) -> DataFrame:
     """The log with its content hash (see :func:`change_hash`)."""
-    return log.withColumn(
-        "hash",
-        change_hash(
-            F.col("status_nm"), F.col("create_dttm"), F.col("update_dttm"),
-            F.col("operation_type"), F.col("updated_dttm"),
-        ),
-    )
+    return log.withColumn("hash", change_hash(*map(F.col, HASHED_COLUMNS)))
 
 
 def rejection_reason() -> Column:
@@ -90,12 +89,12 @@ def capture_bucket() -> Column:
 
 def with_previous(changes: DataFrame, values: list[str], name: str = "prev") -> DataFrame:
     """Attach the previous change of the same account in event order."""
-    return neighbor(changes, ["id"], event_order(), capture_bucket(), values, name, "previous")
+    return neighbor(changes, ["id"], event_order(), capture_bucket(), values, name, "previous", late=HASH_LATE)
 
 
 def with_next(changes: DataFrame, values: list[str], name: str = "next") -> DataFrame:
     """Attach the next change of the same account in event order."""
-    return neighbor(changes, ["id"], event_order(), capture_bucket(), values, name, "next")
+    return neighbor(changes, ["id"], event_order(), capture_bucket(), values, name, "next", late=HASH_LATE)
 
 
 def with_running_count(changes: DataFrame, cond: Column, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ partitioning; only the small summary moves again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,17 +87,23 @@ def _bucket_edges(staged: DataFrame, w_in, last: bool) -> Column:
 
 
 def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], bucket: Column,
-             values: Sequence[str], name: str, direction: str = "previous") -> DataFrame:
+             values: Sequence[str], name: str, direction: str = "previous",
+             late: Mapping[str, Callable[[], Column]] | None = None) -> DataFrame:
     """Add struct column ``name`` with ``values`` of the previous (or next) row
     of the same key in ``order``; NULL for the first (or last) row.
 
     ``bucket`` must be non-decreasing along ``order``.  With ties in the whole
     order, the rows tied must agree on ``values`` for the result to be
     deterministic.
+
+    ``late`` names wide columns that follow from others of their row.  They are
+    left out when the rows are shuffled and computed afterwards.
     """
     previous = direction == "previous"
     payload = F.struct(*[F.col(v) for v in values])
     staged = _stage(df, keys, bucket)
+    if late:
+        staged = staged.drop(*late).repartition(_KEY, _BUCKET).withColumns({c: make() for c, make in late.items()})
     w_in = Window.partitionBy(_KEY, _BUCKET).orderBy(*_sort_exprs(order))
     staged = staged.withColumns({
         "_seq_inner": (F.lag if previous else F.lead)(payload).over(w_in),
@@ -140,26 +146,40 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm],
     )
 
 
-def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], bucket: Column,
-                value: Column, name: str) -> DataFrame:
-    """Add ``name``: the largest ``value`` over the rows of the same key that
-    come strictly before this row in ``order``; NULL for the first row."""
+def running_extremes(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], bucket: Column,
+                     value: Column, before: str, after: str) -> DataFrame:
+    """Add ``before``, the largest ``value`` over the rows of the same key that
+    come strictly before this row in ``order`` (NULL for the first row), and
+    ``after``, the smallest over those strictly after it (NULL for the last).
+
+    Both come from one window, so the rows are shuffled once for the two."""
+    earlier, later = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
     staged = _stage(df, keys, bucket).withColumn("_seq_value", value)
     w_in = Window.partitionBy(_KEY, _BUCKET).orderBy(*_sort_exprs(order))
+    summary = staged.groupBy(_KEY, _BUCKET).agg(F.max("_seq_value").alias("_seq_top"), F.min("_seq_value").alias("_seq_low"))
+    w_b = Window.partitionBy(_KEY).orderBy(_bucket_sort(order))
+    summary = summary.select(
+        _KEY, _BUCKET,
+        F.max("_seq_top").over(w_b.rowsBetween(*earlier)).alias("_seq_before"),
+        F.min("_seq_low").over(w_b.rowsBetween(*later)).alias("_seq_after"),
+    )
     staged = staged.withColumns({
-        "_seq_inner": F.max("_seq_value").over(w_in.rowsBetween(Window.unboundedPreceding, -1)),
-        "_seq_upto": F.max("_seq_value").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_seq_edge_row": _bucket_edges(staged, w_in, last=True),
+        "_seq_max": F.max("_seq_value").over(w_in.rowsBetween(*earlier)),
+        "_seq_min": F.min("_seq_value").over(w_in.rowsBetween(*later)),
     })
-    summary = staged.where("_seq_edge_row").select(_KEY, _BUCKET, F.col("_seq_upto").alias("_seq_top"))
-    w_b = Window.partitionBy(_KEY).orderBy(_bucket_sort(order)).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(_KEY, _BUCKET, F.max("_seq_top").over(w_b).alias("_seq_before"))
-    joined = _join_back(staged, summary, ["_seq_before"])
-    return joined.withColumn(name, F.greatest("_seq_before", "_seq_inner")).drop(
-        "_seq_inner", "_seq_before", "_seq_value", "_seq_upto", "_seq_edge_row"
+    joined = _join_back(staged, summary, ["_seq_before", "_seq_after"])
+    return joined.withColumns({before: F.greatest("_seq_before", "_seq_max"), after: F.least("_seq_after", "_seq_min")}).drop(
+        "_seq_max", "_seq_min", "_seq_before", "_seq_after", "_seq_value"
     )
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm], bucket: Column,
+                value: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` over the rows of the same key that
+    come strictly before this row in ``order``; NULL for the first row."""
+    return running_extremes(df, keys, order, bucket, value, name, "_seq_later").drop("_seq_later")
+
+
 def group_max_join(df: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the largest non-NULL ``value`` among rows of the same key.
 

@@ -69,6 +69,16 @@ def test_a_hash_of_another_account_counts_only_for_known_accounts(spark, log):
     assert [r.id for r in detect_delta(stage_changes(same_content), history, AS_OF).collect()] == [900]
 
 
+def test_hashes_are_not_shuffled_to_build_the_history(log, no_broadcast):
+    shuffled = _shuffled_columns(event_time_history(log))
+    assert "change_lsn" in shuffled and "hash" not in shuffled
+
+
+def test_late_changes_need_one_shuffle_for_both_directions(log, no_broadcast):
+    """Two of the sort orders would need the log dealt out once more."""
+    assert _plan(late_changes(log)).count("Exchange hashpartitioning") <= 12
+
+
 @pytest.mark.parametrize("rows", [stage_changes, lambda log: current_versions(_loaded(log), AS_OF)], ids=["stage", "current"])
 def test_files_hold_no_hashes_but_tables_have_them(spark, log, rows):
     store = TableStore(spark, tempfile.mkdtemp(prefix="hashes-"))
