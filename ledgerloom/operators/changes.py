@@ -37,8 +37,12 @@ CAPTURE_BUCKET = "hour"
 def distinct_changes(log: DataFrame) -> DataFrame:
     """One row per ``change_lsn``.  Repeated deliveries are identical rows,
     so a distinct over the log's columns removes them with a hash
-    aggregate (all columns are grouping keys, no per-group buffers)."""
-    return log.select(*LOG_COLUMNS).distinct()
+    aggregate (all columns are grouping keys, no per-group buffers).
+
+    The rows are dealt out first.  Hardly any are repeated, so an aggregate
+    before that would hold all rows of a file split in one task's memory and
+    save nothing."""
+    return log.select(*LOG_COLUMNS).repartition("change_lsn").distinct()
 
 
 def with_hash(log: DataFrame) -> DataFrame:

@@ -74,6 +74,11 @@ def test_hashes_are_not_shuffled_to_build_the_history(log, no_broadcast):
     assert "change_lsn" in shuffled and "hash" not in shuffled
 
 
+def test_changes_are_dealt_out_before_copies_are_dropped(log):
+    operators = re.findall(r"^\(\d+\) (\w+)", _plan(distinct_changes(log)), flags=re.M)
+    assert operators.index("Exchange") < operators.index("HashAggregate")
+
+
 def test_late_changes_need_one_shuffle_for_both_directions(log, no_broadcast):
     """Two of the sort orders would need the log dealt out once more."""
     assert _plan(late_changes(log)).count("Exchange hashpartitioning") <= 12
