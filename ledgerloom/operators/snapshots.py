@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import OPEN_TIMESTAMP
-from ledgerloom.operators.changes import orderable_changes
+from ledgerloom.operators.changes import orderable_changes, with_hash
 
 ROW_COLUMNS = ("id", "status_nm", "create_dttm", "update_dttm")
 
@@ -109,8 +109,8 @@ def states_at_snapshots(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     state holds until the id's next snapshot with a change.  So the log is
     aggregated once, with no range join against the snapshots."""
     size = snapshots.select("snapshot_dttm").distinct().count()
-    changes = next_snapshot(orderable_changes(log), snapshots).where(F.col("_k0") <= size)
-    order_key = F.struct("updated_dttm", "_op_rank", "hash", "change_lsn")
+    changes = with_hash(next_snapshot(orderable_changes(log).drop("hash"), snapshots).where(F.col("_k0") <= size))
+    order_key = F.struct("updated_dttm", "_op_rank", F.unhex("hash"), "change_lsn")  # bytes sort like their digits, in half the space
     state = F.struct("operation_type", "status_nm", "create_dttm", "update_dttm")
     per_bucket = changes.groupBy("id", "_k0").agg(F.max_by(state, order_key).alias("s"))
     w = Window.partitionBy("id").orderBy("_k0")

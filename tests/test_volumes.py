@@ -74,6 +74,11 @@ def test_hashes_are_not_shuffled_to_build_the_history(log, no_broadcast):
     assert "change_lsn" in shuffled and "hash" not in shuffled
 
 
+def test_hashes_are_not_shuffled_to_place_changes_between_snapshots(spark, log, no_broadcast):
+    taken = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01 00:00:00' AS snapshot_dttm")
+    assert "hash" not in _shuffled_columns(states_at_snapshots(log, taken))
+
+
 def test_changes_are_dealt_out_before_copies_are_dropped(log):
     operators = re.findall(r"^\(\d+\) (\w+)", _plan(distinct_changes(log)), flags=re.M)
     assert operators.index("Exchange") < operators.index("HashAggregate")
