@@ -25,6 +25,8 @@ partitioning; only the small summary moves again.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,10 +60,13 @@ def key_struct(keys: Sequence[str]) -> Column:
 def join_on_keys(df: DataFrame, summary: DataFrame, keys: Sequence[str], cols: Sequence[str],
                  how: str = "left") -> DataFrame:
     """Join ``summary`` (one row per key) onto ``df``, adding ``cols``;
-    NULL keys match NULL keys."""
-    left = df.withColumn(_JOIN_KEY, key_struct(keys))
-    right = summary.select(key_struct(keys).alias(_JOIN_KEY), *cols)
-    return left.join(right, _JOIN_KEY, how).drop(_JOIN_KEY)
+    NULL keys match NULL keys.
+
+    The keys are compared where they are, so the rows of ``df`` are not
+    shuffled with a second copy of them."""
+    right = summary.select(*[F.col(k).alias(f"{_JOIN_KEY}_{i}") for i, k in enumerate(keys)], *cols)
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"{_JOIN_KEY}_{i}")) for i, k in enumerate(keys)))
+    return df.join(right, same, how).select(*df.columns, *cols)
 
 
 def _stage(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
