@@ -69,6 +69,11 @@ FEATURE_COLUMNS = (
     "trust_system_flg", "good_flg", *[f for _, f in TYPE_FLAGS], *[f for _, f in SOURCE_FLAGS],
     "date_weight_flg", "contact_quality_code", "src_cd",
 )
+# The features that the indicator columns follow from, and the recency flag.
+PLAIN_COLUMNS = (
+    "counterparty_rk", "effective_from_date", "effective_to_date", "phone_type_cd", "phone_num",
+    "trust_system_flg", "date_weight_flg", "contact_quality_code", "src_cd",
+)
 CONTACT_COLUMNS = (
     "counterparty_rk", "effective_from_date", "effective_to_date", "contact_type_cd", "contact_desc",
     "trust_system_flg", "contact_quality_code", "src_cd",
@@ -106,28 +111,32 @@ def select_individuals(parties: DataFrame, types: DataFrame) -> DataFrame:
     return individual_versions(parties, types).select(*PERSON_COLUMNS)
 
 
+def with_indicators(contacts: DataFrame) -> DataFrame:
+    """The feature columns of contacts that have ``PLAIN_COLUMNS``: the
+    indicators follow from type, source and quality."""
+    typ, src = F.col("phone_type_cd"), F.col("src_cd")
+    return contacts.withColumns({
+        "good_flg": flag(F.col("contact_quality_code").rlike(f"(?i){GOOD_QUALITY_PATTERN}")),
+        **{name: flag(typ == code) for code, name in TYPE_FLAGS},
+        **{name: flag(src == code) for code, name in SOURCE_FLAGS},
+    }).select(*FEATURE_COLUMNS)
+
+
 def contact_features(contacts: DataFrame) -> DataFrame:
     """Contacts of the five known systems with their indicator columns and
     the recency flag (latest start date among rows with the same number)."""
-    kept = contacts.where(F.col("src_cd").isin(*KNOWN_SOURCES))
-    typ, src = F.col("contact_type_cd"), F.col("src_cd")
-    features = kept.select(
+    kept = contacts.where(F.col("src_cd").isin(*KNOWN_SOURCES)).select(
         "counterparty_rk",
         "effective_from_date",
         "effective_to_date",
-        typ.alias("phone_type_cd"),
+        F.col("contact_type_cd").alias("phone_type_cd"),
         F.col("contact_desc").alias("phone_num"),
         F.col("trust_system_flg").cast("int").alias("trust_system_flg"),
-        flag(F.col("contact_quality_code").rlike(f"(?i){GOOD_QUALITY_PATTERN}")).alias("good_flg"),
-        *[flag(typ == code).alias(name) for code, name in TYPE_FLAGS],
-        *[flag(src == code).alias(name) for code, name in SOURCE_FLAGS],
         "contact_quality_code",
         "src_cd",
     )
-    latest = group_max_join(features, ["phone_num"], F.col("effective_from_date"), "_latest_from")
-    return latest.withColumn(
-        "date_weight_flg", flag(F.col("effective_from_date") == F.col("_latest_from"))
-    ).select(*FEATURE_COLUMNS)
+    latest = group_max_join(kept, ["phone_num"], F.col("effective_from_date"), "_latest_from")
+    return with_indicators(latest.withColumn("date_weight_flg", flag(F.col("effective_from_date") == F.col("_latest_from"))))
 
 
 def current_person_keys(persons: DataFrame, as_of: _dt.datetime) -> DataFrame:
@@ -170,8 +179,11 @@ def owned_contacts(contacts: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def attach_owners(features: DataFrame, owners: DataFrame) -> DataFrame:
-    """Contact features under the key of their owner, rows equal in all columns once."""
-    return owned_contacts(features, owners).withColumn("counterparty_rk", F.col("owner_rk")).select(*FEATURE_COLUMNS).distinct()
+    """Contact features under the key of their owner, rows equal in all columns once.
+
+    Indicators are left out while rows are shuffled and compared, and added afterwards."""
+    owned = owned_contacts(features.select(*PLAIN_COLUMNS), owners).withColumn("counterparty_rk", F.col("owner_rk"))
+    return with_indicators(owned.select(*PLAIN_COLUMNS).distinct())
 
 
 def resolve_contacts(features: DataFrame, persons: DataFrame, bridge: DataFrame,

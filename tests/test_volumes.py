@@ -1,5 +1,6 @@
 """What jobs shuffle, write and hold in memory: the hash of a change follows
-from its other columns, so it neither travels nor lies in files."""
+from its other columns, so it neither travels nor lies in files.  The
+indicators of a contact do not travel either."""
 
 from __future__ import annotations
 
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import HASHED_COLUMNS
 from ledgerloom.operators.activity import late_changes
 from ledgerloom.operators.changes import LOG_COLUMNS, distinct_changes, event_time_history, with_hash
+from ledgerloom.operators.contacts import SOURCE_FLAGS, TYPE_FLAGS, contact_features, resolve_contacts, select_individuals
 from ledgerloom.operators.history import detect_delta, open_versions, stage_changes
 from ledgerloom.operators.reports import current_versions
 from ledgerloom.operators.snapshots import states_at_snapshots
 from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.tables import read_table
 from tests.test_plans import _plan
 
 AS_OF = _dt.datetime(2024, 4, 1)
@@ -97,3 +100,14 @@ def test_files_hold_no_hashes_but_tables_have_them(spark, log, rows):
     expected = with_hash(log.where("operation_type = 'U'")).select("change_lsn", "hash")
     assert table.select("change_lsn", "hash").exceptAll(expected).isEmpty() and table.count() == expected.count()
     assert set(HASHED_COLUMNS) < set(table.columns) and set(LOG_COLUMNS) < set(table.columns)
+
+
+def test_contacts_are_shuffled_without_what_follows_from_their_columns(spark, tables, no_broadcast):
+    parties, types, contacts, bridge = (
+        read_table(spark, tables["odd"], t)
+        for t in ("counterparty", "dict_counterparty_type_cd", "counterparty_contact", "counterparty_x_uniq_counterparty")
+    )
+    resolved = resolve_contacts(contact_features(contacts), select_individuals(parties, types), bridge, AS_OF)
+    shuffled = _shuffled_columns(resolved)
+    assert "contact_desc" in shuffled or "phone_num" in shuffled
+    assert not {"_join_key", "good_flg", *(name for _, name in TYPE_FLAGS + SOURCE_FLAGS)} & shuffled
