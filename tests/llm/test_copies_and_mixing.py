@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from ledgerloom.llm import exact_copies, jobs, mixing, similar_sets
 from ledgerloom.sources.tables import read_table
 
@@ -46,6 +48,14 @@ def test_odd_rows_keep_one_of_each_text(spark):
     assert exact_copies.drop_copies(frame(spark).limit(0)).count() == 0
 
 
+def test_few_documents_are_compared_with_a_list(spark):
+    docs = spark.range(-1, 10_000).select(F.when(F.col("id") >= 0, F.col("id")).alias("doc_id"))  # one without a number
+    gone = docs.where("doc_id is null or doc_id % 100 = 0")
+    listed, others = exact_copies.split_by_list(docs, F.xxhash64("doc_id"), gone.select(F.xxhash64("doc_id")))
+    assert listed.exceptAll(gone).count() < 1000 and gone.exceptAll(listed).isEmpty()
+    assert listed.count() + others.count() == docs.count()
+
+
 def test_targets_share_the_excess(spark):
     sizes = {"a": 10, "b": 1000, "c": 500, None: 0}
     weights = {"a": 5.0, "b": 2.0, "c": 1.0, None: 5.0}
