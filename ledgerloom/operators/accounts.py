@@ -137,7 +137,8 @@ def account_dimension_history(accounts: DataFrame, links: DataFrame, parties: Da
     attributes, owner and labels is among them.
 
     Each join cuts the account's periods where the joined attribute changes;
-    in the end, periods that differ in nothing shown are merged again."""
+    in the end, periods that differ in nothing shown are merged again.  They are
+    dealt out by account before, so that no task joins and merges at once."""
     live = ~F.col("deleted_flg")
     rows = periods_of(accounts.where(live), [
         "account_num", "account_type", "account_open_date", "currency_cd", "status_cd", "second_order_account_num", "bank_cd",
@@ -150,7 +151,7 @@ def account_dimension_history(accounts: DataFrame, links: DataFrame, parties: Da
     masters = parties.where(F.col("src_cd") == MASTER_SOURCE)
     rows = join_periods(rows, periods_of(links, ["account_num", "counterparty_rk"]), "account_num")
     rows = join_periods(rows, periods_of(masters, ["counterparty_rk", "counterparty_name"]), "counterparty_rk")
-    return merge_periods(rows).select(
+    return merge_periods(rows.repartition("account_num")).select(
         "account_num", "account_type", "account_open_date", "counterparty_rk", "counterparty_name",
         "currency_abc_cd", "status_name", "balance_name", "bank_name", F.col("start").alias("valid_from"), F.col("end").alias("valid_to"),
     )

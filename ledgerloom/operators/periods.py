@@ -45,13 +45,19 @@ def join_periods(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
 
 def merge_periods(rows: DataFrame) -> DataFrame:
     """One row for each combination of values and unbroken run of dates:
-    periods that overlap or meet become one.  NULL equals NULL."""
+    periods that overlap or meet become one.  NULL equals NULL.
+
+    The last row of each run, in order, knows the whole run.  So the rows are
+    sorted once and need no aggregate, which would hold them in memory again."""
     values = [c for c in rows.columns if c not in ("start", "end")]
     in_order = Window.partitionBy(*values).orderBy("start", "end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
-    runs = rows.withColumn("_new", new).withColumn("_run", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy(*values, "_run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_run")
+    runs = rows.withColumns({"_new": F.coalesce(F.col("start") > reached, F.lit(True)), "_reached": F.max("end").over(so_far)})
+    runs = runs.withColumns({
+        "_begun": F.max(F.when(F.col("_new"), F.col("start"))).over(so_far), "_last": F.coalesce(F.lead("_new").over(in_order), F.lit(True)),
+    })
+    return runs.where("_last").select(*values, F.col("_begun").alias("start"), F.col("_reached").alias("end"))
 
 
 def overlap_periods(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:

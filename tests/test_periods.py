@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import accounts as model
 from ledgerloom.operators import matching
+from ledgerloom.operators.periods import merge_periods
 from ledgerloom.plans import accounts
 from ledgerloom.sources.tables import read_table
 from tests.compare import as_multiset, diff
@@ -40,3 +41,14 @@ def test_a_hot_number_does_not_pair_its_holders(spark):
     assert found.where("counterparty_rk = uniq_counterparty_rk + 5000 and shared_numbers = 1 and candidates = 1").count() == found.count() == n
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_merging_sorts_once_and_keeps_no_rows_in_an_aggregate(spark):
+    day = lambda n: _dt.date(2024, 1, 1) + _dt.timedelta(n)
+    periods = [("a", 0, 9), ("a", 2, 4), ("a", 9, 12), ("a", 13, 14), ("a", 13, 14), ("b", 12, 13), (None, 0, 1), (None, 1, 2)]
+    rows = spark.createDataFrame([(v, day(s), day(e)) for v, s, e in periods], "value string, start date, end date")
+    merged = merge_periods(rows)
+    expected = [("a", day(0), day(12)), ("a", day(13), day(14)), ("b", day(12), day(13)), (None, day(0), day(2))]
+    assert as_multiset(merged.collect()) == as_multiset(spark.createDataFrame(expected, merged.schema).collect())
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan
