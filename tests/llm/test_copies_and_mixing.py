@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import exact_copies, jobs, mixing, similar_sets
@@ -96,3 +97,15 @@ def test_columns_may_have_any_name(spark):
     for result in (exact_copies.drop_copies(docs), mixing.mix_sources(docs, mixing.cycled_weights((1,))), similar_sets.drop_similar(docs)):
         assert result.columns == docs.columns
         assert all(r._id == f"_id{r.doc_id}" and r.mix == f"mix{r.doc_id}" for r in result.collect())
+
+
+def test_filters_take_long_texts_a_few_at_a_time(spark):
+    """Places in a filter take far more memory than the rows, so they are never found for a large batch at once."""
+    docs = spark.range(400, numPartitions=1).select(F.repeat(F.lpad(F.col("id").cast("string"), 10, "x"), 2000).alias("text"))
+
+    def places(batch):
+        assert batch.nbytes < 2 << 20
+        return np.array([[int(t.as_py()[:10].strip("x")) // 2] for t in batch.column(0)])
+
+    bits = exact_copies.repeated_bits(docs, places, 1 << 10)
+    assert np.flatnonzero(np.unpackbits(bits)).tolist() == list(range(200))
