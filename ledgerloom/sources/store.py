@@ -146,7 +146,7 @@ class TableStore:
         return self.read(name, [r.b for r in changes.select(bucket).distinct().collect()])  # at most one row per bucket
 
     def _write(self, name: str, df: DataFrame, layout: str, observe: Sequence[Column], columns: Sequence[str] | None,
-               accept=None, partitions: Sequence[str] = ()) -> DataFrame | None:
+               accept=None, partitions: Sequence[str] = (), key: str | None = None) -> DataFrame | None:
         with self.load():
             counter = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
             columns = columns or [c for c in df.columns if c not in partitions]
@@ -156,7 +156,7 @@ class TableStore:
                 df.select(*columns).limit(0).write.mode("ignore").parquet(f"{self.root}/{name}/{layout}/columns")
             df = df.observe(counter, F.count(F.lit(1)).alias("rows"), *observe).select(*columns, *partitions)
             if partitions:  # a bucket's rows meet in one task, or a few for a large one, so files stay few
-                df = df.hint("rebalance", *[F.col(c) for c in partitions])
+                df = df.hint("rebalance", *[F.col(c) for c in partitions]).sortWithinPartitions(*partitions, key)
             df.write.mode("errorifexists").partitionBy(*partitions).parquet(
                 f"{self.root}/{name}/{layout}/{self._open}", compression="zstd"
             )
@@ -189,4 +189,4 @@ class TableStore:
         layout, loads = self._loads(name)
         layout = layout if loads else f"buckets={buckets}"
         df = df.withColumn(_BUCKET, key_bucket(F.col(key), self._bucket_count(layout)))
-        return self._write(name, df, layout, observe, columns, None, [_BUCKET])
+        return self._write(name, df, layout, observe, columns, None, [_BUCKET], key)

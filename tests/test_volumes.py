@@ -5,6 +5,7 @@ indicators of a contact do not travel either."""
 from __future__ import annotations
 
 import datetime as _dt
+import random
 import re
 import tempfile
 
@@ -16,6 +17,7 @@ from ledgerloom.operators.activity import late_changes
 from ledgerloom.operators.changes import LOG_COLUMNS, distinct_changes, event_time_history, with_hash
 from ledgerloom.operators.contacts import SOURCE_FLAGS, TYPE_FLAGS, contact_features, resolve_contacts, select_individuals
 from ledgerloom.operators.history import detect_delta, open_versions, stage_changes
+from ledgerloom.operators.overlaps import overlapping_pairs
 from ledgerloom.operators.reports import current_versions
 from ledgerloom.operators.snapshots import states_at_snapshots
 from ledgerloom.sources.store import TableStore
@@ -111,3 +113,28 @@ def test_contacts_are_shuffled_without_what_follows_from_their_columns(spark, ta
     shuffled = _shuffled_columns(resolved)
     assert "contact_desc" in shuffled or "phone_num" in shuffled
     assert not {"_join_key", "good_flg", *(name for _, name in TYPE_FLAGS + SOURCE_FLAGS)} & shuffled
+
+
+def test_versions_are_read_once_to_count_overlaps(spark, log, no_broadcast):
+    plan = _plan(overlapping_pairs(log, ["id"], "create_dttm", "updated_dttm"))
+    assert plan.count("FileScan parquet") + plan.count("Scan parquet") == 2  # in the tree, and in its details
+    assert plan.count("Exchange hashpartitioning") + plan.count(") Exchange\n") == 2
+
+
+def test_overlaps_equal_counting_pairs(spark):
+    """Made-up intervals of a few accounts, one without an id, with repeats, missing ends and empty intervals."""
+    rng = random.Random(3)
+    start = _dt.datetime(2024, 1, 1)
+    rows = [
+        (rng.choice([1, 2, None]), start + _dt.timedelta(hours=rng.randrange(90)), rng.choice([None, *(start + _dt.timedelta(hours=h) for h in range(90))]))
+        for _ in range(120)
+    ]
+    rows += rows[:30]
+    expected = {}
+    for key in (1, 2, None):
+        own = [(s, e) for k, s, e in rows if k == key]
+        proper = [(s, e) for s, e in own if e is not None and s < e]
+        pairs = sum(a[0] < b[1] and b[0] < a[1] for i, a in enumerate(proper) for b in proper[:i])
+        expected[key] = (pairs, len(own))
+    found = overlapping_pairs(spark.createDataFrame(rows, "id long, s timestamp_ntz, e timestamp_ntz"), ["id"], "s", "e")
+    assert {r.id: (r.overlapping_pairs, r.versions) for r in found.collect()} == expected
