@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.exact_copies import MAX_BITS, hash_places, holds, possibly_repeated, repeated_bits
+from ledgerloom.llm.exact_copies import MAX_BITS, hash_places, holds, possibly_repeated, repeated_bits, split_by_list
 from ledgerloom.llm.words import _CODES, buffers, mix, pieces
 from ledgerloom.session import materialize
 
@@ -120,6 +120,10 @@ def _runs(at: np.ndarray, text: np.ndarray, start: np.ndarray, length: int) -> t
     return text[at[cut]], start[at[cut]], start[at[last]] + length
 
 
+def _by_text(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
 def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Spans of bytes that stand earlier: ``doc_id``, ``text_hash``, ``start`` and
     ``end``; they may overlap.  Documents without repeats have no rows."""
@@ -150,14 +154,14 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     inner = found.where("content is not null")
     first = inner.groupBy("content").agg(F.min("doc_id").alias("low"), F.min("anchor").alias("anchor"))
     first = materialize(first, "first-stretches")
-    edges = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    open_ = first.join(edges, "anchor", "left_semi").select("content", "low")
-    judged = inner.drop("anchor").join(first.select("content", "low"), "content")
-    whole = judged.where("doc_id > low").select("doc_id", "text_hash", "start", "end")
-    parts = (
-        inner.drop("anchor").join(open_, "content").where("doc_id = low").groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    edges = first.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("open"))
+    judged = materialize(
+        inner.drop("anchor").join(first.join(edges, "anchor").select("content", "low", "open"), "content")
+        .where("doc_id > low or open").select("doc_id", "text_hash", "start", "end", (F.col("doc_id") > F.col("low")).alias("later")),
+        "judged-stretches",
     )
+    whole = judged.where("later").drop("later")
+    parts = materialize(_by_text(judged.where("not later")), "stretches-to-search")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, size=_PIECE):
@@ -174,7 +178,7 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 ["doc_id", "text_hash", "start", "content"],
             )
 
-    again = texts.join(parts, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spans")
+    again = split_by_list(texts, F.col("text_hash"), parts.select("text_hash"))[0].join(parts, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spans")
     singles = materialize(again.mapInArrow(strings, "doc_id long, text_hash long, start long, content long"), "strings")
     singles = possibly_repeated(singles, "content", "repeated-strings")
     earliest = singles.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("content", "low")
@@ -188,10 +192,12 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ``n_spans`` (removed runs), ``kept`` (the bytes that are left) and
     ``kept_sha256``."""
     last = F.lit(2**63 - 1)
-    spans = find_repeats(docs, length).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = materialize(_by_text(find_repeats(docs, length)), "repeated-spans")
     spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans")
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("_hash_of", F.xxhash64("text"))
-    joined = texts.join(spans, (F.coalesce("doc_id", last) == spans["_id"]) & (F.col("_hash_of") == spans["_hash"]), "left")
+    listed, others = split_by_list(texts, F.col("_hash_of"), spans.select("_hash"))
+    joined = listed.join(spans, (F.coalesce("doc_id", last) == spans["_id"]) & (F.col("_hash_of") == spans["_hash"]), "left")
+    joined = joined.unionByName(others, allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -52,3 +52,18 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in repeated_passages.cut_repeats(docs).collect())
     assert got == [(0, 400, 400), (2, 400, 398), (2, 400, 398), (3, 1, 0)]
     assert repeated_passages.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_without_repeats_stay_where_they_are(spark, tmp_path, capsys):
+    """Only those that may have a repeat are dealt out to meet their spans."""
+    path = str(tmp_path / "docs")
+    spark.range(300).selectExpr("id AS doc_id", "repeat(sha2(string(id), 256), if(id % 100 = 0, 4, 1)) AS text").write.parquet(path)
+    result = repeated_passages.cut_repeats(spark.read.parquet(path))
+    assert result.where("n_removed > 0").count() == 3 and result.count() == 300
+    capsys.readouterr()
+    result.explain()
+    lines = capsys.readouterr().out.splitlines()
+    union = next(i for i, line in enumerate(lines) if "Union" in line)
+    at = lines[union].index("Union")
+    last = max(i for i, line in enumerate(lines) if i > union and line[at : at + 3] == "+- ")
+    assert "Scan" in "".join(lines[last:]) and "Exchange" not in "".join(lines[last:])
